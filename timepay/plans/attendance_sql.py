@@ -89,7 +89,7 @@ FROM facts2
 """
 
 # Monthly report: rounded-basis credit, calendar and holiday counts.
-MONTHLY_ATTENDANCE_REPORT_SQL = "WITH " + KEPT_ROWS_CTE + "," + EXPORT_FACTS_CTE + r""",
+MONTHLY_REPORT_CTE = KEPT_ROWS_CTE + "," + EXPORT_FACTS_CTE + r""",
 hdays AS (
     SELECT DISTINCT holiday_date FROM public_holidays WHERE holiday_date IS NOT NULL
 ),
@@ -125,7 +125,8 @@ cal AS (
     FROM (SELECT DISTINCT period FROM tallies) p,
          LATERAL (SELECT unnest(generate_series(p.period, last_day(p.period), INTERVAL 1 DAY)) AS d) g
     GROUP BY p.period
-)
+),
+report AS (
 SELECT t.employee_name, t.period, c.days_in_month, c.sundays,
        CAST(c.days_in_month - c.sundays AS INTEGER) AS working_days,
        CAST(coalesce(h.mf_holidays, 0) AS INTEGER) AS mf_holidays,
@@ -136,4 +137,7 @@ SELECT t.employee_name, t.period, c.days_in_month, c.sundays,
        CAST(t.ot_hours_all AS BIGINT) AS ot_hours_all, CAST(t.ot_hours_paid AS BIGINT) AS ot_hours_paid,
        CAST(t.absences AS BIGINT) AS absences
 FROM tallies t JOIN cal c USING (period) LEFT JOIN hcount h USING (period)
+)
 """
+
+MONTHLY_ATTENDANCE_REPORT_SQL = "WITH " + MONTHLY_REPORT_CTE + "SELECT * FROM report\n"

@@ -190,3 +190,21 @@ def payroll_exceptions(spark: SparkSession, root: str) -> DataFrame:
     no_master = (report.join(names, "employee_name", "left_anti")
                  .withColumn("reason", F.lit("no_master_row")))
     return no_attendance.unionByName(no_master).select("employee_name", "period", "reason")
+
+
+def payslips_render(spark: SparkSession, root: str, layout: str = "both",
+                    company: str = "Company") -> DataFrame:
+    """An HTML payslip for every payroll row in the chosen layout."""
+    from timepay.operators.payslips import render_payslips
+
+    return render_payslips(payroll(spark, root, keep_extra=True), layout, company)
+
+
+def payslip_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Each period's payslips grouped three at a time in master order."""
+    from timepay.operators.payslips import payslip_batches as batches
+
+    t = Tables(spark, root)
+    seqs = staff_current(t.staff).select("employee_name", "seq")
+    rows = payroll(spark, root).select("employee_name", "period").join(seqs, "employee_name")
+    return batches(rows)
