@@ -69,17 +69,42 @@ def month_owners(clean: DataFrame) -> DataFrame:
             .agg(F.max_by("upload_id", F.struct("uploaded_at", "upload_id")).alias("upload_id")))
 
 
+def upload_month_index(punches: DataFrame) -> DataFrame:
+    """Distinct (upload, employee-month) pairs with ``has_bad``: the upload holds a malformed date.
+
+    One small pre-pass over the punches (partial aggregation on the map
+    side) from which both the rejected uploads and the month owners follow.
+    """
+    checked = check_dates(punches).withColumn("period", C.period_of_date("day"))
+    return (checked.groupBy("upload_id", "uploaded_at", "employee_name", "period")
+            .agg(F.max("date_bad").alias("has_bad")))
+
+
+def owners_from_index(index: DataFrame) -> DataFrame:
+    """Newest accepted upload per employee-month, from ``upload_month_index``."""
+    bad = (index.groupBy("upload_id").agg(F.max("has_bad").alias("_bad"))
+           .where("_bad").select("upload_id"))
+    clean = (index.join(bad, "upload_id", "left_anti")
+             .where(F.col("employee_name").isNotNull() & F.col("period").isNotNull()))
+    return month_owners(clean)
+
+
 def kept_rows(punches: DataFrame) -> DataFrame:
     """The punch rows that stored daily facts are built from.
 
-    The join to the owners is keyed on (employee_name, period, upload_id), so
-    a clock name shared by many people is spread over all its uploads rather
-    than sent to one task.
+    The owners (newest accepted upload per employee-month) come from a small
+    pre-pass; the semi-join to them also drops rejected uploads, blank dates
+    and nameless rows, because none of those has an owner.  It is keyed on
+    (employee_name, period, upload_id), so a clock name shared by many
+    people is spread over all its uploads rather than sent to one task.
+    Copies are removed first, so the date parsing after it runs on the
+    shuffled, evenly sized partitions.
     """
-    clean = clean_rows(punches)
-    owners = broadcast_if_small(month_owners(clean))
-    kept = clean.join(owners, [*EMPLOYEE_MONTH, "upload_id"], "left_semi")
-    return drop_copies(kept)
+    index = upload_month_index(punches).cache()
+    owners = broadcast_if_small(owners_from_index(index))
+    rows = (check_dates(drop_copies(punches))
+            .withColumn("period", C.period_of_date("day")))
+    return rows.join(owners, [*EMPLOYEE_MONTH, "upload_id"], "left_semi")
 
 
 def drop_copies(rows: DataFrame) -> DataFrame:
@@ -137,9 +162,7 @@ def export_facts(kept: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFra
     cin, cout = _impute_punches(F.col("clock_in"), F.col("clock_out"), True, policy)
     att = C.hours_from_duration(F.col("work_time"))
     return (kept
-            .withColumn("clock_in", cin)
-            .withColumn("clock_out", cout)
-            .withColumn("att_hours", att)
+            .withColumns({"clock_in": cin, "clock_out": cout, "att_hours": att})
             .select(
                 "upload_id", "row_no", "employee_name",
                 F.col("day").alias("work_date"),
@@ -178,9 +201,7 @@ def dashboard_facts(kept: DataFrame, holidays: DataFrame,
     hdays = F.broadcast(holiday_date_set(holidays).select(
         F.col("holiday_date").alias("day"), F.lit(True).alias("is_holiday")))
     df = (kept
-          .withColumn("clock_in", cin)
-          .withColumn("clock_out", cout)
-          .withColumn("work_time", work_time)
+          .withColumns({"clock_in": cin, "clock_out": cout, "work_time": work_time})
           .withColumn("att_hours", C.hours_from_duration(F.col("work_time")))
           .withColumn("att_rounded", C.round_even_int(F.col("att_hours")))
           .join(hdays, "day", "left")

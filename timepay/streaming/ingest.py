@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from timepay.functions import columns as C
 from timepay.operators import attendance as A
+from timepay.sources.sinks import write_daily_facts
 from timepay.sources.tables import PUNCHES
 
 OWNER_ORDER = ["uploaded_at", "upload_id"]
@@ -118,10 +119,7 @@ class UploadStream:
                       .select(*A.EXPORT_COLUMNS))
             staged = stored.unionByName(staged)
         staged.write.mode("overwrite").parquet(staged_path)
-        (self.spark.read.parquet(staged_path)
-         .repartition("year", "month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year", "month").parquet(self.facts_dir))
+        write_daily_facts(self.spark.read.parquet(staged_path), self.facts_dir)
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, facts_dir: str, state_dir: str,
