@@ -205,6 +205,8 @@ def manual_payslips(spark: SparkSession, root: str, layout: str = "both",
                     company: str = "Company") -> DataFrame:
     """Payslips for the hand-entered pay lines."""
     t = Tables(spark, root)
-    entries = t.manual_slips.select("entry_id", "basic_salary", "bra")
+    zero = F.lit(0).cast("decimal(18,2)")
+    entries = t.manual_slips.select("entry_id", F.coalesce("basic_salary", zero).alias("basic_salary"),
+                                    F.coalesce("bra", zero).alias("bra"))
     pay = compute_manual_payroll(t.manual_slips).join(entries, "entry_id", "left")
     return render_manual_payslips(pay, layout, company)
