@@ -76,21 +76,27 @@ def _dashboard(spark: SparkSession, root: str, row_numbers: bool = False) -> Dat
     return A.dashboard_facts(A.kept_rows(t.punches), t.public_holidays, with_row_numbers=row_numbers)
 
 
+def _exact_sum(c: str) -> F.Column:
+    """Sum of two-place hours in decimal, so the total (and any ranking on it)
+    does not depend on the order rows are added in."""
+    return F.sum(F.col(c).cast("decimal(18,2)")).cast("double").alias(c)
+
+
 def late_early_summary(spark: SparkSession, root: str) -> DataFrame:
     """Monthly lateness and early leaving per clock name."""
     d = _dashboard(spark, root)
     return d.groupBy("employee_name", "period").agg(
         F.count_if(F.col("late_hours") > 0).alias("late_days"),
-        F.sum("late_hours").alias("late_hours"),
+        _exact_sum("late_hours"),
         F.count_if(F.col("early_hours") > 0).alias("early_days"),
-        F.sum("early_hours").alias("early_hours"))
+        _exact_sum("early_hours"))
 
 
 def late_arrival_ranking(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ``top`` clock names with the most late hours in each month."""
     d = _dashboard(spark, root)
     per_name = (d.groupBy("employee_name", "period")
-                .agg(F.sum("late_hours").alias("late_hours"),
+                .agg(_exact_sum("late_hours"),
                      F.count_if(F.col("late_hours") > 0).alias("late_days"))
                 .where(F.col("late_hours") > 0))
     ranked = top_k_per_group(per_name, ["period"],

@@ -66,3 +66,100 @@ PERIOD_PAYROLL_SQL = "WITH " + PAYROLL_CTE + r"""
 SELECT employee_name, employee_type, period, gross, advance, loan, epf_8, net
 FROM payroll WHERE period = DATE '2024-01-01'
 """
+
+EMPLOYEE_MONTH_PAY_SQL = "WITH " + PAYROLL_CTE + r"""
+SELECT * FROM payroll
+WHERE period = DATE '2024-06-01'
+  AND employee_name = (SELECT arg_min(employee_name, seq) FROM staff)
+"""
+
+EMPLOYEE_YEAR_SUMMARY_SQL = "WITH " + PAYROLL_CTE + r"""
+SELECT employee_name, CAST(year(period) AS INTEGER) AS year, count(*) AS months,
+       CAST(coalesce(sum(gross), 0) AS DECIMAL(18,4)) AS gross,
+       CAST(coalesce(sum(net), 0) AS DECIMAL(18,4)) AS net,
+       CAST(coalesce(sum(advance), 0) AS DECIMAL(18,2)) AS advance,
+       CAST(coalesce(sum(loan), 0) AS DECIMAL(18,2)) AS loan,
+       CAST(coalesce(sum(epf_8), 0) AS DECIMAL(18,2)) AS epf_8,
+       CAST(coalesce(sum(epf_12), 0) AS DECIMAL(18,2)) AS epf_12,
+       CAST(coalesce(sum(etf_3), 0) AS DECIMAL(18,2)) AS etf_3,
+       count(*) FILTER (WHERE gross IS NULL OR net IS NULL) AS null_months
+FROM payroll GROUP BY employee_name, year(period)
+"""
+
+PAYROLL_RECONCILIATION_SQL = "WITH " + PAYROLL_CTE + r"""
+SELECT p.employee_name, p.period, p.gross,
+       CAST(coalesce(c.basic_salary, 0) + coalesce(c.bra, 0) + coalesce(c.other_allowances, 0)
+            + coalesce(c.meal_allowance, 0) + coalesce(c.attendance_bonus, 0) AS DECIMAL(18,2)) AS contract_gross,
+       CAST(p.gross - (coalesce(c.basic_salary, 0) + coalesce(c.bra, 0) + coalesce(c.other_allowances, 0)
+            + coalesce(c.meal_allowance, 0) + coalesce(c.attendance_bonus, 0)) AS DECIMAL(18,4)) AS difference
+FROM payroll p JOIN cur c USING (employee_name)
+"""
+
+PAYROLL_BY_DEPARTMENT_SQL = "WITH " + PAYROLL_CTE + r"""
+SELECT p.period, c.department, count(*) AS employees,
+       CAST(coalesce(sum(p.gross), 0) AS DECIMAL(18,4)) AS gross,
+       CAST(coalesce(sum(p.net), 0) AS DECIMAL(18,4)) AS net,
+       CAST(coalesce(sum(p.epf_8), 0) AS DECIMAL(18,2)) AS epf_8,
+       CAST(coalesce(sum(p.epf_12), 0) AS DECIMAL(18,2)) AS epf_12,
+       CAST(coalesce(sum(p.etf_3), 0) AS DECIMAL(18,2)) AS etf_3
+FROM payroll p JOIN cur c USING (employee_name) GROUP BY p.period, c.department
+"""
+
+OVERTIME_BY_DEPARTMENT_SQL = "WITH " + PAYROLL_CTE + r"""
+SELECT p.period, c.department, CAST(coalesce(sum(p.ot_hours_paid), 0) AS BIGINT) AS ot_hours,
+       CAST(coalesce(sum(p.ot_pay), 0) AS DECIMAL(18,4)) AS ot_pay,
+       count(*) FILTER (WHERE p.ot_hours_paid > 0) AS employees_with_ot
+FROM payroll p JOIN cur c USING (employee_name) GROUP BY p.period, c.department
+"""
+
+ABSENCE_BY_DEPARTMENT_SQL = "WITH " + PAYROLL_CTE + r""",
+rows_per AS (SELECT employee_name, period, count(*) AS n FROM facts2 GROUP BY employee_name, period)
+SELECT r.period, c.department, CAST(sum(r.absences) AS BIGINT) AS absences,
+       CAST(sum(x.n) AS BIGINT) AS attendance_rows,
+       CASE WHEN sum(x.n) > 0 THEN CAST(sum(r.absences) AS DOUBLE) / sum(x.n) END AS absence_share
+FROM report r JOIN cur c USING (employee_name) JOIN rows_per x USING (employee_name, period)
+GROUP BY r.period, c.department
+"""
+
+BONUS_ELIGIBILITY_SQL = "WITH " + PAYROLL_CTE + r"""
+SELECT employee_name, period, CAST(threshold AS INTEGER) AS threshold, weekday_full,
+       weekday_full >= threshold AS eligible, attendance_bonus AS bonus_offered,
+       CAST(CASE WHEN weekday_full >= threshold THEN attendance_bonus ELSE 0 END AS DECIMAL(18,2)) AS bonus
+FROM pay WHERE NOT fixed
+"""
+
+STATUTORY_REMITTANCE_SQL = "WITH " + PAYROLL_CTE + r"""
+SELECT period, count(*) AS employees,
+       count(*) FILTER (WHERE epf_no IS NOT NULL AND trim(epf_no) <> '') AS with_epf_no,
+       CAST(coalesce(sum(salary_for_epf), 0) AS DECIMAL(18,2)) AS salary_for_epf,
+       CAST(coalesce(sum(epf_8), 0) AS DECIMAL(18,2)) AS epf_8,
+       CAST(coalesce(sum(epf_12), 0) AS DECIMAL(18,2)) AS epf_12,
+       CAST(coalesce(sum(epf_8), 0) + coalesce(sum(epf_12), 0) AS DECIMAL(18,2)) AS epf_total,
+       CAST(coalesce(sum(etf_3), 0) AS DECIMAL(18,2)) AS etf_3
+FROM payroll GROUP BY period
+"""
+
+NEGATIVE_NET_PAY_SQL = "WITH " + PAYROLL_CTE + r"""
+SELECT employee_name, period, gross, advance, loan, epf_8, net FROM payroll WHERE net < 0
+"""
+
+PAYROLL_EXCEPTIONS_SQL = "WITH " + PAYROLL_CTE + r""",
+periods AS (SELECT DISTINCT period FROM report),
+names AS (SELECT DISTINCT employee_name FROM staff)
+SELECT n.employee_name, p.period, 'no_attendance' AS reason
+FROM names n JOIN periods p ON true
+WHERE NOT EXISTS (SELECT 1 FROM report r WHERE r.employee_name = n.employee_name AND r.period = p.period)
+UNION ALL
+SELECT r.employee_name, r.period, 'no_master_row' FROM report r
+WHERE r.employee_name NOT IN (SELECT employee_name FROM names)
+"""
+
+PAYSLIP_BATCHES_SQL = "WITH " + PAYROLL_CTE + r""",
+numbered AS (
+    SELECT p.period, p.employee_name,
+           row_number() OVER (PARTITION BY p.period ORDER BY c.seq) AS n
+    FROM payroll p JOIN cur c USING (employee_name)
+)
+SELECT period, CAST((n - 1) // 3 AS INTEGER) AS batch, list(employee_name ORDER BY n) AS employee_names
+FROM numbered GROUP BY period, (n - 1) // 3
+"""
