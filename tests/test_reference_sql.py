@@ -27,6 +27,9 @@ CASES = [
     ("upload_date_rejects", attendance_jobs.upload_date_rejects, attendance_sql.UPLOAD_DATE_REJECTS_SQL),
     ("roster", attendance_jobs.roster, attendance_sql.ROSTER_SQL),
     ("unmatched_clock_names", attendance_jobs.unmatched_clock_names, attendance_sql.UNMATCHED_CLOCK_NAMES_SQL),
+    ("attendance_quality_report", attendance_jobs.attendance_quality_report,
+     attendance_sql.ATTENDANCE_QUALITY_REPORT_SQL),
+    ("filter_options", attendance_jobs.filter_options, attendance_sql.FILTER_OPTIONS_SQL),
     ("payroll_run", payroll_jobs.payroll_run, payroll_sql.PAYROLL_RUN_SQL),
     ("period_payroll", payroll_jobs.period_payroll, payroll_sql.PERIOD_PAYROLL_SQL),
     ("employee_month_pay", payroll_jobs.employee_month_pay, payroll_sql.EMPLOYEE_MONTH_PAY_SQL),

@@ -110,11 +110,13 @@ def kept_rows(punches: DataFrame) -> DataFrame:
 def drop_copies(rows: DataFrame) -> DataFrame:
     """Count a row delivered twice once.
 
-    Copies share (upload_id, row_no) and are equal in every column, so a
-    distinct over all columns removes them.  It runs as a hash aggregate with
-    map-side combining, where a keyed ``dropDuplicates`` would sort.
+    Copies share (upload_id, row_no) and are equal in every column.  Rows are
+    hash-partitioned on that key, which already satisfies the distinct over
+    all columns, so the de-duplication runs as a hash aggregate inside the
+    shuffled partitions: one evenly spread shuffle, no sort, and none of the
+    hashing work lands on the scan tasks.
     """
-    return rows.distinct()
+    return rows.repartition(*DELIVERY_KEY).distinct()
 
 
 def _impute_punches(clock_in: Column, clock_out: Column, fill_first: bool,

@@ -29,21 +29,20 @@ def quality_report(punches: DataFrame, staff: DataFrame) -> DataFrame:
     a later accepted upload also holds, so the stored facts drop them.
     """
     raw = punches.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_raw_rows"))
-    checked = A.drop_copies(A.check_dates(punches))
-    rejected = broadcast_if_small(A.rejected_uploads(checked).withColumn("_rejected", F.lit(True)))
+    index = A.upload_month_index(punches).cache()
+    verdicts = broadcast_if_small(index.groupBy("upload_id").agg(F.max("has_bad").alias("_rejected")))
+    owners = broadcast_if_small(A.owners_from_index(index).withColumnRenamed("upload_id", "_owner"))
     names = broadcast_if_small(staff.select("employee_name").distinct()
                                .withColumn("_known", F.lit(True)))
-    rows = (checked.join(rejected, "upload_id", "left")
-            .join(names, "employee_name", "left")
-            .withColumn("period", C.period_of_date("day")))
-    clean = rows.where(F.col("_rejected").isNull() & ~F.col("date_blank")
-                       & F.col("employee_name").isNotNull())
-    owners = broadcast_if_small(A.month_owners(clean).withColumnRenamed("upload_id", "_owner"))
-    rows = rows.join(owners, A.EMPLOYEE_MONTH, "left")
+    rows = (A.check_dates(A.drop_copies(punches))
+            .withColumn("period", C.period_of_date("day"))
+            .join(verdicts, "upload_id", "left")
+            .join(owners, A.EMPLOYEE_MONTH, "left")
+            .join(names, "employee_name", "left"))
     wt = F.trim("work_time")
     bad_work_time = ~C.is_blank("work_time") & ~wt.rlike(C.DURATION_PATTERN)
-    superseded = (F.col("_rejected").isNull() & ~F.col("date_blank")
-                  & F.col("employee_name").isNotNull() & (F.col("_owner") != F.col("upload_id")))
+    clean = ~F.col("_rejected") & ~F.col("date_blank") & F.col("employee_name").isNotNull()
+    superseded = clean & (F.col("_owner") != F.col("upload_id"))
     per_upload = rows.groupBy("upload_id").agg(
         F.max("uploaded_at").alias("uploaded_at"),
         F.count(F.lit(1)).alias("rows"),
@@ -52,7 +51,7 @@ def quality_report(punches: DataFrame, staff: DataFrame) -> DataFrame:
         F.count_if(C.is_blank("clock_in")).alias("missing_clock_in"),
         F.count_if(C.is_blank("clock_out")).alias("missing_clock_out"),
         F.count_if(F.col("employee_name").isNotNull() & F.col("_known").isNull()).alias("unknown_names"),
-        F.max(F.col("_rejected").isNotNull()).alias("_is_rejected"),
+        F.max("_rejected").alias("_is_rejected"),
         F.count_if(superseded).alias("superseded_rows"))
     return (per_upload.join(raw, "upload_id")
             .select("upload_id", "uploaded_at", "rows",

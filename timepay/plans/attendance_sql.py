@@ -366,3 +366,46 @@ SELECT n.clock_name, n.rows, l.suggested_name
 FROM names n LEFT JOIN loose l ON l.fold = lower(trim(n.clock_name))
 WHERE n.clock_name NOT IN (SELECT employee_name FROM staff)
 """
+
+ATTENDANCE_QUALITY_REPORT_SQL = "WITH " + KEPT_ROWS_CTE + r""",
+raw AS (SELECT upload_id, count(*) AS raw_rows FROM punches GROUP BY upload_id),
+dist AS (
+    SELECT * FROM checked
+    QUALIFY row_number() OVER (PARTITION BY upload_id, row_no ORDER BY upload_id) = 1
+),
+flags AS (
+    SELECT d.*, CAST(date_trunc('month', d.day) AS DATE) AS period,
+           d.upload_id IN (SELECT upload_id FROM rejected) AS is_rejected
+    FROM dist d
+),
+owner_all AS (SELECT employee_name, period, upload_id AS owner FROM owner)
+SELECT f.upload_id, max(f.uploaded_at) AS uploaded_at, count(*) AS rows,
+       max(r.raw_rows) - count(*) AS repeated_deliveries,
+       count(*) FILTER (WHERE f.employee_name IS NULL) AS blank_names,
+       count(*) FILTER (WHERE NOT (f.work_time IS NULL OR trim(f.work_time) IN ('', 'nan', 'NaN'))
+                          AND NOT regexp_full_match(trim(f.work_time), '\s*([+-]?\d+)\s*:\s*([+-]?\d+)\s*'))
+           AS bad_work_time,
+       count(*) FILTER (WHERE f.clock_in IS NULL OR trim(f.clock_in) IN ('', 'nan', 'NaN')) AS missing_clock_in,
+       count(*) FILTER (WHERE f.clock_out IS NULL OR trim(f.clock_out) IN ('', 'nan', 'NaN')) AS missing_clock_out,
+       count(*) FILTER (WHERE f.employee_name IS NOT NULL
+                          AND f.employee_name NOT IN (SELECT employee_name FROM staff)) AS unknown_names,
+       NOT bool_or(f.is_rejected) AS accepted,
+       count(*) FILTER (WHERE NOT f.is_rejected AND NOT f.date_blank AND f.employee_name IS NOT NULL
+                          AND o.owner <> f.upload_id) AS superseded_rows
+FROM flags f JOIN raw r USING (upload_id)
+LEFT JOIN owner_all o ON o.employee_name = f.employee_name AND o.period = f.period
+GROUP BY f.upload_id
+"""
+
+FILTER_OPTIONS_SQL = "WITH " + KEPT_ROWS_CTE + r""",
+opts AS (
+    SELECT DISTINCT 'year' AS kind, CAST(year(day) AS VARCHAR) AS value, year(day) AS n FROM kept
+    UNION ALL
+    SELECT DISTINCT 'employee_type', employee_type, NULL FROM staff WHERE employee_type IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT 'department', department, NULL FROM staff WHERE department IS NOT NULL
+)
+SELECT kind, value,
+       CAST(row_number() OVER (PARTITION BY kind ORDER BY n, value COLLATE "C") AS INTEGER) AS position
+FROM opts
+"""
