@@ -34,7 +34,7 @@ def position_in_group(
     """1-based position of each row in its group, ordered by ``order_cols``.
 
     The last order column must be integral and unique within the rows that
-    share the other columns.  Rows are split into buckets of at most
+    share the other columns, and no key may be null.  Rows are split into buckets of at most
     ``bucket_size`` consecutive values of it, each bucket is numbered in its
     own task, and bucket offsets come from a running sum over the small
     table of bucket counts.  A group of any size therefore never lands in
@@ -46,7 +46,11 @@ def position_in_group(
     keyed = df.withColumn(bucket, F.floor(F.col(last) / F.lit(bucket_size)))
     bucket_keys = group_cols + lead + [bucket]
 
-    counts = keyed.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias("_bucket_rows"))
+    local = Window.partitionBy(*bucket_keys).orderBy(F.col(last).asc_nulls_first())
+    numbered = keyed.withColumn("_local_position", F.row_number().over(local))
+    # Bucket sizes come from the numbered rows, whose partitioning by the
+    # bucket keys already satisfies this aggregation: no second pass upstream.
+    counts = numbered.groupBy(*bucket_keys).agg(F.max("_local_position").alias("_bucket_rows"))
     before = (Window.partitionBy(*group_cols)
               .orderBy(*[F.col(c).asc_nulls_first() for c in lead + [bucket]])
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -54,8 +58,6 @@ def position_in_group(
         *bucket_keys,
         F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_bucket_offset"),
     )
-    local = Window.partitionBy(*bucket_keys).orderBy(F.col(last).asc_nulls_first())
-    numbered = keyed.withColumn("_local_position", F.row_number().over(local))
     return (numbered.join(offsets, bucket_keys, "inner")
             .withColumn(out_col, (F.col("_bucket_offset") + F.col("_local_position")).cast("int"))
             .drop(bucket, "_bucket_offset", "_local_position"))
