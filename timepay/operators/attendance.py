@@ -288,3 +288,19 @@ def monthly_attendance(kept: DataFrame, holidays: DataFrame,
 
     tallies = monthly_tallies(payroll_day_inputs(kept, holidays, policy))
     return with_calendar(tallies, holidays, policy)
+
+
+def filter_attendance(facts: DataFrame, employees: list[str] | None = None,
+                      period: str | None = None, include_sundays: bool = True) -> DataFrame:
+    """Daily facts of chosen names and one month ('yyyy-mm-01'), optionally without Sundays.
+
+    Dropping Sundays also changes every total built on the result.
+    """
+    out = facts
+    if employees is not None:
+        out = out.where(F.col("employee_name").isin(list(employees)) if employees else F.lit(False))
+    if period is not None:
+        out = out.where(C.period_of_date("work_date") == F.to_date(F.lit(period)))
+    if not include_sundays:
+        out = out.where(~C.is_sunday("work_date"))
+    return out

@@ -109,3 +109,8 @@ def global_position(df: DataFrame, order: Sequence[Column], out_col: str) -> Dat
     return (ordered.join(F.broadcast(offsets), "_part")
             .withColumn(out_col, (F.col("_offset") + F.col("_index") + 1).cast("int"))
             .drop("_row_id", "_part", "_index", "_offset"))
+
+
+def append(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Union of all rows, aligned by column name; columns missing on one side are null."""
+    return a.unionByName(b, allowMissingColumns=True)
