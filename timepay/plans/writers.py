@@ -38,7 +38,7 @@ def write_payroll_run(spark: SparkSession, root: str, payroll_dir: str, skipped_
 
 def write_period_payslips(spark: SparkSession, root: str, folder: str, layout: str = "both",
                           company: str = "Company") -> None:
-    """Render every payslip and write one text file per period."""
+    """Render every payslip and write them as text, one folder per period."""
     sinks.write_payslips(payroll_jobs.payslips_render(spark, root, layout, company), folder)
 
 

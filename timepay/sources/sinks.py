@@ -52,9 +52,17 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 
 def write_payslips(slips: DataFrame, folder: str) -> None:
-    """One text file of slips per period under ``folder``/period=YYYY-MM-DD/."""
-    (slips.select("period", "slip_html").repartition("period")
-     .sortWithinPartitions("period")
+    """Slips as text under ``folder``/period=YYYY-MM-DD/, one line per slip.
+
+    Rows are range-partitioned on (period, employee_name), so a period with
+    many employees is written by several tasks, each a contiguous run of
+    names; reading the period folder returns the slips in name order.
+    """
+    n = int(slips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (slips.select("period", "employee_name", "slip_html")
+     .repartitionByRange(n, "period", "employee_name")
+     .sortWithinPartitions("period", "employee_name")
+     .select("period", "slip_html")
      .write.mode("overwrite").partitionBy("period").text(folder))
 
 
