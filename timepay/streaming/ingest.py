@@ -49,11 +49,12 @@ class UploadStream:
     """Maintains daily facts and monthly tallies from a stream of upload files."""
 
     def __init__(self, spark: SparkSession, facts_dir: str, state_dir: str,
-                 holidays: DataFrame):
+                 holidays: DataFrame, compact_every: int = 20):
         self.spark = spark
         self.facts_dir = facts_dir
         self.state_dir = state_dir
         self.holidays = holidays
+        self.compact_every = compact_every
 
     def _state(self, name: str) -> str:
         return os.path.join(self.state_dir, name)
@@ -64,6 +65,51 @@ class UploadStream:
             return None
         return self.spark.read.parquet(path).where(F.col("batch_id") < batch_id)
 
+    def _snapshots(self) -> list[int]:
+        """Batch ids that have an owners snapshot (the owners up to that batch)."""
+        path = self._state("owners_snapshot")
+        if not path_exists(self.spark, path):
+            return []
+        jvm = self.spark.sparkContext._jvm
+        fs_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = fs_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        done = fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+        ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(fs_path)
+               if st.isDirectory() and st.getPath().getName().startswith("upto=")]
+        return sorted(ids) if done else []
+
+    def _prior_owners(self, batch_id: int) -> DataFrame | None:
+        """Owner per employee-month after all batches before ``batch_id``.
+
+        Reads the newest snapshot taken before this batch plus the owner
+        changes of the batches after it, so the work per batch stays bounded
+        however long the stream runs.
+        """
+        earlier = self._earlier("owners", batch_id)
+        if earlier is None:
+            return None
+        snaps = [b for b in self._snapshots() if b < batch_id]
+        parts = earlier
+        if snaps:
+            last = snaps[-1]
+            snap = (self.spark.read.parquet(self._state("owners_snapshot"))
+                    .where(F.col("upto") == last).drop("upto"))
+            parts = earlier.where(F.col("batch_id") > last).drop("batch_id").unionByName(snap)
+        return (parts.groupBy(*A.EMPLOYEE_MONTH)
+                .agg(F.max(F.struct(*OWNER_ORDER)).alias("_prior")))
+
+    def _compact(self, batch_id: int) -> None:
+        """Every ``compact_every`` batches, store the owners up to this batch."""
+        if self.compact_every <= 0 or batch_id % self.compact_every != 0:
+            return
+        merged = self._prior_owners(batch_id + 1)
+        if merged is None:
+            return
+        (merged.select(*A.EMPLOYEE_MONTH, "_prior.uploaded_at", "_prior.upload_id")
+         .withColumn("upto", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("upto").parquet(self._state("owners_snapshot")))
+
     def _write_partition(self, df: DataFrame, name: str, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -83,10 +129,8 @@ class UploadStream:
         candidates = A.month_owners(clean).join(
             clean.select("upload_id", "uploaded_at").distinct(), "upload_id")
 
-        earlier = self._earlier("owners", batch_id)
-        if earlier is not None:
-            prior = (earlier.groupBy(*A.EMPLOYEE_MONTH)
-                     .agg(F.max(F.struct(*OWNER_ORDER)).alias("_prior")))
+        prior = self._prior_owners(batch_id)
+        if prior is not None:
             candidates = (candidates.join(prior, A.EMPLOYEE_MONTH, "left")
                           .where(F.col("_prior").isNull()
                                  | (F.struct(*OWNER_ORDER) > F.col("_prior")))
@@ -102,6 +146,7 @@ class UploadStream:
         self._write_partition(tallies, "tallies", batch_id)
 
         self._replace_facts(A.export_facts(new_rows), changed, batch_id)
+        self._compact(batch_id)
         clean.unpersist()
         changed.unpersist()
 
@@ -124,12 +169,12 @@ class UploadStream:
 
 def start_ingest(spark: SparkSession, landing_dir: str, facts_dir: str, state_dir: str,
                  checkpoint_dir: str, holidays: DataFrame, files_per_batch: int = 8,
-                 available_now: bool = True):
+                 available_now: bool = True, compact_every: int = 20):
     """Start the streaming query over upload files in ``landing_dir``; returns the query."""
     stream = (spark.readStream.schema(PUNCHES)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
-    sink = UploadStream(spark, facts_dir, state_dir, holidays)
+    sink = UploadStream(spark, facts_dir, state_dir, holidays, compact_every)
     writer = (stream.writeStream.foreachBatch(sink.process)
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
