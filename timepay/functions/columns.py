@@ -47,12 +47,16 @@ def parse_iso_date(c: str | Column) -> Column:
 
 
 def duration_minutes(c: str | Column) -> Column:
-    """Minutes in an H:MM duration, or null when the text is not integer:integer."""
+    """Minutes in an H:MM duration, or null when the text is not integer:integer.
+
+    One regular-expression match per row: the hour group is empty exactly
+    when the text does not match, and the minutes are then the part after
+    the colon (a cast that accepts the sign and surrounding spaces).
+    """
     c = col_or(c)
-    ok = c.rlike(DURATION_PATTERN)
-    h = F.regexp_extract(c, DURATION_PATTERN, 1).try_cast("bigint")
-    m = F.regexp_extract(c, DURATION_PATTERN, 2).try_cast("bigint")
-    return F.when(ok, h * 60 + m)
+    hour = F.regexp_extract(c, DURATION_PATTERN, 1)
+    minute = F.split_part(c, F.lit(":"), F.lit(2))
+    return F.when(hour != "", hour.try_cast("bigint") * 60 + minute.try_cast("bigint"))
 
 
 def hours_from_duration(c: str | Column) -> Column:
@@ -62,11 +66,14 @@ def hours_from_duration(c: str | Column) -> Column:
 
 
 def clock_minutes(c: str | Column) -> Column:
-    """Minutes after midnight of an H:MM clock time, or null when invalid."""
+    """Minutes after midnight of an H:MM clock time, or null when invalid.
+
+    One regular-expression match per row, as in ``duration_minutes``.
+    """
     c = col_or(c)
-    h = F.regexp_extract(c, CLOCK_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(c, CLOCK_PATTERN, 2).try_cast("int")
-    return F.when(c.rlike(CLOCK_PATTERN), h * 60 + m)
+    hour = F.regexp_extract(c, CLOCK_PATTERN, 1)
+    minute = F.split_part(c, F.lit(":"), F.lit(2))
+    return F.when(hour != "", hour.try_cast("int") * 60 + minute.try_cast("int"))
 
 
 def round_even_int(c: Column) -> Column:
