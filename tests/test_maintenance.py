@@ -1,4 +1,7 @@
-"""Batch edits of deductions, loans, holidays and the master; ranking helpers."""
+"""Batch edits of deductions, loans, holidays and the master; ranking helpers.
+
+All names, dates and amounts below are made up for the tests.
+"""
 
 import datetime as dt
 import random
