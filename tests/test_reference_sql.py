@@ -69,6 +69,7 @@ CASES = [
     ("company_total_cost", master_jobs.company_total_cost, master_sql.COMPANY_TOTAL_COST_SQL),
     ("contract_cost_trend", master_jobs.contract_cost_trend, master_sql.CONTRACT_COST_TREND_SQL),
     ("manual_payroll", master_jobs.manual_payroll, master_sql.MANUAL_PAYROLL_SQL),
+    ("staff_upsert", master_jobs.staff_upsert, master_sql.STAFF_UPSERT_SQL),
 ]
 
 

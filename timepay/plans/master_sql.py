@@ -259,20 +259,21 @@ FROM by_group
 """
 
 CONTRACT_COST_TREND_SQL = "WITH " + COST_CTE.split("june AS")[0] + r"""
-months AS (
-    SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS period
-),
 ded AS (
     SELECT employee_name, make_date(year, list_position([""" + MONTHS + r"""], month), 1) AS period,
            seq, coalesce(advance, 0) AS advance, coalesce(loan, 0) AS loan
     FROM pay_deductions WHERE list_position([""" + MONTHS + r"""], month) IS NOT NULL
 ),
+per_month AS (
+    SELECT v.employee_name, v.department, v.contract_gross, v.epf_8, v.etf_3,
+           CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS period
+    FROM vals v WHERE v.department IS NOT NULL
+),
 cost AS (
-    SELECT m.period, v.department, v.contract_gross, v.epf_8, v.etf_3,
+    SELECT m.period, m.department, m.contract_gross, m.epf_8, m.etf_3,
            coalesce(d.advance, 0) AS advance, coalesce(d.loan, 0) AS loan
-    FROM months m JOIN vals v ON true
-    LEFT JOIN ded d ON d.employee_name = v.employee_name AND d.period = m.period
-    WHERE v.department IS NOT NULL
+    FROM per_month m
+    LEFT JOIN ded d ON d.employee_name = m.employee_name AND d.period = m.period
 )
 SELECT period, department,
        CAST(sum(contract_gross) AS DECIMAL(18,2)) AS contract_gross,
@@ -354,3 +355,57 @@ SELECT employee_name, count(*) AS rows, min(seq) AS kept_seq,
                        attendance_bonus, other_allowances, meal_allowance, department)) > 1 AS differs
 FROM staff GROUP BY employee_name HAVING count(*) >= 2
 """
+
+_MONEY = ("basic_salary", "bra", "normal_rate", "sunday_rate", "attendance_bonus",
+          "other_allowances", "meal_allowance")
+
+
+def _staff_upsert_sql() -> str:
+    negative = " OR ".join(f"coalesce({c} < 0, false)" for c in _MONEY)
+    latest = ",\n           ".join(
+        f"arg_max({c}, change_id) FILTER (WHERE {c} IS NOT NULL) AS n_{c}"
+        for c in ("employee_type", "epf_no", *_MONEY, "department"))
+    money = ",\n           ".join(f"coalesce(l.n_{c}, c.{c}, t.{c}) AS {c}" for c in _MONEY)
+    return r"""
+WITH ok AS (
+    SELECT * FROM staff_changes
+    WHERE (employee_type IS NULL OR employee_type IN (SELECT type_name FROM staff_types))
+      AND NOT (""" + negative + r""")
+),
+latest AS (
+    SELECT employee_name,
+           """ + latest + r"""
+    FROM ok GROUP BY employee_name
+),
+cur AS (SELECT * FROM staff QUALIFY row_number() OVER (PARTITION BY employee_name ORDER BY seq) = 1),
+typed AS (
+    SELECT l.*, coalesce(l.n_employee_type, c.employee_type, 'Floor Staff (Unit K)') AS resolved
+    FROM latest l LEFT JOIN cur c USING (employee_name)
+),
+changed AS (
+    SELECT l.employee_name, l.resolved AS employee_type, coalesce(l.n_epf_no, c.epf_no) AS epf_no,
+           """ + money + r""",
+           coalesce(l.n_department, c.department) AS department
+    FROM typed l LEFT JOIN cur c USING (employee_name)
+    LEFT JOIN staff_types t ON t.type_name = l.resolved
+),
+merged AS (
+    SELECT employee_name, employee_type, epf_no, """ + ", ".join(_MONEY) + r""", department
+    FROM staff WHERE employee_name NOT IN (SELECT employee_name FROM latest)
+    UNION ALL
+    SELECT employee_name, employee_type, epf_no, """ + ", ".join(_MONEY) + r""", department FROM changed
+)
+SELECT employee_name, employee_type, epf_no, basic_salary, bra,
+       CAST(basic_salary + bra AS DECIMAL(18,2)) AS salary_for_epf, normal_rate,
+       CAST(ceil(normal_rate / 8) AS DECIMAL(18,2)) AS normal_hourly,
+       CAST(ceil(ceil(normal_rate / 8) * 1.5) AS DECIMAL(18,2)) AS ot_hourly,
+       sunday_rate, attendance_bonus, other_allowances, meal_allowance,
+       CAST(round_even((basic_salary + bra) * 0.08, 2) AS DECIMAL(18,2)) AS epf_8,
+       CAST(round_even((basic_salary + bra) * 0.12, 2) AS DECIMAL(18,2)) AS epf_12,
+       CAST(round_even((basic_salary + bra) * 0.03, 2) AS DECIMAL(18,2)) AS etf_3,
+       department
+FROM merged
+"""
+
+
+STAFF_UPSERT_SQL = _staff_upsert_sql()

@@ -144,11 +144,14 @@ SELECT employee_name, period, gross, advance, loan, epf_8, net FROM payroll WHER
 """
 
 PAYROLL_EXCEPTIONS_SQL = "WITH " + PAYROLL_CTE + r""",
-periods AS (SELECT DISTINCT period FROM report),
+months AS (SELECT list(DISTINCT period) AS all_periods FROM report),
+seen AS (SELECT employee_name, list(period) AS periods FROM report GROUP BY employee_name),
 names AS (SELECT DISTINCT employee_name FROM staff)
-SELECT n.employee_name, p.period, 'no_attendance' AS reason
-FROM names n JOIN periods p ON true
-WHERE NOT EXISTS (SELECT 1 FROM report r WHERE r.employee_name = n.employee_name AND r.period = p.period)
+SELECT employee_name, period, 'no_attendance' AS reason FROM (
+    SELECT n.employee_name,
+           unnest(list_filter((SELECT all_periods FROM months),
+                              lambda p: NOT list_contains(coalesce(s.periods, []), p))) AS period
+    FROM names n LEFT JOIN seen s USING (employee_name))
 UNION ALL
 SELECT r.employee_name, r.period, 'no_master_row' FROM report r
 WHERE r.employee_name NOT IN (SELECT employee_name FROM names)

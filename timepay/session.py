@@ -20,15 +20,20 @@ SESSION_SETTINGS = {
 }
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is set."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    Jobs that need scratch space on a cluster put it here, never in a
+    machine-local folder; an unset folder is an error.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    path = configured or tempfile.mkdtemp(prefix="timepay-checkpoint-")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    if not configured:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir() or configured
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
@@ -42,4 +47,7 @@ def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,
     builder = builder.config("spark.driver.memory", os.environ.get("TIMEPAY_DRIVER_MEMORY", "8g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        # One machine: a local folder is the shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="timepay-checkpoint-"))
     return spark
