@@ -63,3 +63,14 @@ def test_payslip_folders_one_per_period(spark, data_dir, scratch):
     for d in dirs:
         assert any(f.startswith("part-") for f in os.listdir(os.path.join(folder, d)))
     assert spark.read.text(folder).count() == slips.count()
+
+
+def test_payroll_from_stored_facts_equals_payroll_from_punches(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "odd")
+    facts_dir = os.path.join(scratch, "facts")
+    writers.export_daily_facts(spark, root, facts_dir, os.path.join(scratch, "rejects"))
+    stored = writers.payroll_from_stored_facts(spark, root, facts_dir)
+    assert _rows(stored) == _rows(payroll_jobs.payroll_run(spark, root))
+    june = writers.payroll_from_stored_facts(spark, root, facts_dir, ["2024-06-01"])
+    want = payroll_jobs.payroll_run(spark, root).where(F.col("period") == "2024-06-01")
+    assert _rows(june) == _rows(want)

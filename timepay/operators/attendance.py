@@ -304,3 +304,32 @@ def filter_attendance(facts: DataFrame, employees: list[str] | None = None,
     if not include_sundays:
         out = out.where(~C.is_sunday("work_date"))
     return out
+
+
+def day_inputs_from_facts(facts: DataFrame, holidays: DataFrame,
+                          policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The per-day inputs of the monthly tallies, from stored daily facts.
+
+    Stored hours, rounded hours and OT are trusted (missing ones are filled
+    in first); the day credit is always recomputed from rounded hours.
+    """
+    from timepay.operators.backfill import backfill_daily
+
+    hdays = F.broadcast(holiday_date_set(holidays).select(
+        F.col("holiday_date").alias("work_date"), F.lit(True).alias("is_holiday")))
+    full = backfill_daily(facts, policy)
+    return (full.join(hdays, "work_date", "left")
+            .select("employee_name", C.period_of_date("work_date").alias("period"),
+                    F.col("work_date").alias("day"), "att_rounded", "ot_hours",
+                    C.is_sunday("work_date").alias("sunday"),
+                    (F.col("absent") & F.col("is_holiday").isNull()).alias("absence"),
+                    F.col("day_credit").alias("credit")))
+
+
+def monthly_attendance_from_facts(facts: DataFrame, holidays: DataFrame,
+                                  policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Monthly attendance report from the stored daily facts table."""
+    from timepay.operators.calendar import with_calendar
+
+    tallies = monthly_tallies(day_inputs_from_facts(facts, holidays, policy))
+    return with_calendar(tallies, holidays, policy)

@@ -46,3 +46,19 @@ def write_month_files(spark: SparkSession, root: str, month: str, folder: str) -
     """Write the month's extract as one CSV per employee-month; returns the file names."""
     extract = attendance_jobs.month_export_extract(spark, root, month)
     return sinks.write_month_extract(extract, folder)
+
+
+def payroll_from_stored_facts(spark: SparkSession, root: str, facts_dir: str,
+                              periods: list[str] | None = None):
+    """Payroll from the stored daily facts instead of the raw punches.
+
+    This is the monthly run once facts are written: only the folders of the
+    chosen months ('yyyy-mm-01') are read, and the punches are not touched.
+    """
+    from timepay.operators.payroll import run_payroll
+    from timepay.sources.csv_files import read_daily
+
+    t = Tables(spark, root)
+    facts = read_daily(spark, facts_dir, periods)
+    monthly = A.monthly_attendance_from_facts(facts, t.public_holidays)
+    return run_payroll(monthly, t.staff, t.staff_types, t.pay_deductions)
