@@ -6,7 +6,7 @@
     python -m timepay export-facts --tables /data/tables --facts /data/facts --rejects /data/rejects
     python -m timepay payroll --tables /data/tables --out /data/payroll --skipped /data/skipped
     python -m timepay payroll --tables /data/tables --facts /data/facts --month 2024-06-01 \
-        --out /data/payroll --skipped /data/skipped
+        --out /data/payroll
     python -m timepay payslips --tables /data/tables --out /data/slips --layout both --company "Acme"
     python -m timepay month-extract --tables /data/tables --month 2025-06-01 --out /data/extract
     python -m timepay stream --tables /data/tables --landing /data/landing --facts /data/facts \
@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     pr = sub.add_parser("payroll", help="write payroll by period and the people skipped")
     pr.add_argument("--tables", required=True)
     pr.add_argument("--out", required=True)
-    pr.add_argument("--skipped", required=True)
+    pr.add_argument("--skipped", help="also write the people skipped (reads the punches)")
     pr.add_argument("--facts", help="read stored daily facts instead of the punches")
     pr.add_argument("--month", action="append", help="limit to these months (yyyy-mm-01)")
     ps = sub.add_parser("payslips", help="write one slip file per period")
@@ -102,13 +102,16 @@ def main(argv: list[str] | None = None) -> int:
             df.show(args.show or 20, truncate=False)
     elif args.command == "export-facts":
         writers.export_daily_facts(spark, args.tables, args.facts, args.rejects)
-    elif args.command == "payroll" and args.facts:
-        from timepay.sources.sinks import write_payroll
-
-        write_payroll(writers.payroll_from_stored_facts(spark, args.tables, args.facts, args.month),
-                      args.out)
     elif args.command == "payroll":
-        writers.write_payroll_run(spark, args.tables, args.out, args.skipped)
+        from timepay.sources.sinks import write_payroll, write_rejects
+
+        if args.facts:
+            pay = writers.payroll_from_stored_facts(spark, args.tables, args.facts, args.month)
+        else:
+            pay = payroll_jobs.payroll_run(spark, args.tables)
+        write_payroll(pay, args.out)
+        if args.skipped:
+            write_rejects(payroll_jobs.payroll_exceptions(spark, args.tables), args.skipped)
     elif args.command == "payslips":
         writers.write_period_payslips(spark, args.tables, args.out, args.layout, args.company)
     elif args.command == "month-extract":
