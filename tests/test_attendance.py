@@ -1,7 +1,6 @@
 """Kept rows and monthly tallies against a brute-force model on hand-built uploads."""
 
 import datetime as dt
-from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -115,3 +114,11 @@ def test_month_calendar_threshold(spark):
 def test_shared_name_spreads_over_uploads(spark):
     plan = A.kept_rows(_punches(spark))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_month_limited_rows_keep_whole_upload_rejection(spark):
+    punches = _punches(spark)
+    jan = A.kept_rows(punches, ["2024-01-01"]).select("upload_id", "row_no").collect()
+    want = [k for k in _model_kept() if k[0] != 5 and k != (4, 2)]
+    assert sorted(tuple(r) for r in jan) == want
+    assert all(r.upload_id != 3 for r in jan)

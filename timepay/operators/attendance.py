@@ -89,7 +89,7 @@ def owners_from_index(index: DataFrame) -> DataFrame:
     return month_owners(clean)
 
 
-def kept_rows(punches: DataFrame) -> DataFrame:
+def kept_rows(punches: DataFrame, periods: list[str] | None = None) -> DataFrame:
     """The punch rows that stored daily facts are built from.
 
     The owners (newest accepted upload per employee-month) come from a small
@@ -99,11 +99,20 @@ def kept_rows(punches: DataFrame) -> DataFrame:
     people is spread over all its uploads rather than sent to one task.
     Copies are removed first, so the date parsing after it runs on the
     shuffled, evenly sized partitions.
+
+    ``periods`` ('yyyy-mm-01') limits the result to those months.  Rejection
+    still looks at every row: a malformed date has no month, so those rows
+    stay in the pre-pass whatever months are chosen.
     """
-    index = upload_month_index(punches).cache()
-    owners = broadcast_if_small(owners_from_index(index))
+    index = upload_month_index(punches)
+    if periods is not None:
+        chosen = [F.to_date(F.lit(p)) for p in periods]
+        index = index.where(F.col("period").isNull() | F.col("period").isin(*chosen))
+    owners = broadcast_if_small(owners_from_index(index.cache()))
     rows = (check_dates(drop_copies(punches))
             .withColumn("period", C.period_of_date("day")))
+    if periods is not None:
+        rows = rows.where(F.col("period").isin(*[F.to_date(F.lit(p)) for p in periods]))
     return rows.join(owners, [*EMPLOYEE_MONTH, "upload_id"], "left_semi")
 
 

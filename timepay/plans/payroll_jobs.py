@@ -20,14 +20,14 @@ D2 = "decimal(18,2)"
 
 
 def payroll(spark: SparkSession, root: str, cutoff: str | None = None,
-            keep_extra: bool = False) -> DataFrame:
+            keep_extra: bool = False, periods: list[str] | None = None) -> DataFrame:
     """Pay for every payable employee-month; ``cutoff`` limits punches to uploads
-    that had arrived by then."""
+    that had arrived by then, ``periods`` ('yyyy-mm-01') to those months."""
     t = Tables(spark, root)
     punches = t.punches
     if cutoff is not None:
         punches = punches.where(F.col("uploaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
-    monthly = A.monthly_attendance(A.kept_rows(punches), t.public_holidays)
+    monthly = A.monthly_attendance(A.kept_rows(punches, periods), t.public_holidays)
     return run_payroll(monthly, t.staff, t.staff_types, t.pay_deductions, keep_extra=keep_extra)
 
 
@@ -38,8 +38,8 @@ def payroll_run(spark: SparkSession, root: str) -> DataFrame:
 
 def period_payroll(spark: SparkSession, root: str, month: str = "2024-01-01") -> DataFrame:
     """Every payable employee's net pay for one month."""
-    period = F.trunc(F.to_date(F.lit(month)), "month")
-    return (payroll(spark, root).where(F.col("period") == period)
+    first_day = month[:7] + "-01"
+    return (payroll(spark, root, periods=[first_day])
             .select("employee_name", "employee_type", "period", "gross", "advance", "loan",
                     "epf_8", "net"))
 
@@ -48,8 +48,7 @@ def employee_month_pay(spark: SparkSession, root: str, employee: str | None = No
                        month: str = "2024-06-01") -> DataFrame:
     """The payroll row of one employee and month (default: the first master name)."""
     t = Tables(spark, root)
-    period = F.trunc(F.to_date(F.lit(month)), "month")
-    rows = payroll(spark, root).where(F.col("period") == period)
+    rows = payroll(spark, root, periods=[month[:7] + "-01"])
     if employee is None:
         first = t.staff.agg(F.min_by("employee_name", "seq").alias("employee_name"))
         return rows.join(F.broadcast(first), "employee_name", "left_semi").select(*PAYROLL_COLUMNS)
