@@ -82,8 +82,8 @@ def upload_month_index(punches: DataFrame) -> DataFrame:
 
 def owners_from_index(index: DataFrame) -> DataFrame:
     """Newest accepted upload per employee-month, from ``upload_month_index``."""
-    bad = (index.groupBy("upload_id").agg(F.max("has_bad").alias("_bad"))
-           .where("_bad").select("upload_id"))
+    bad = broadcast_if_small(index.groupBy("upload_id").agg(F.max("has_bad").alias("_bad"))
+                             .where("_bad").select("upload_id"))
     clean = (index.join(bad, "upload_id", "left_anti")
              .where(F.col("employee_name").isNotNull() & F.col("period").isNotNull()))
     return month_owners(clean)
