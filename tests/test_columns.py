@@ -45,8 +45,8 @@ def test_punch_metrics(spark):
 def test_imputation_modes(spark):
     rows = [(None, None), (" ", " "), (None, "18:04"), ("09:03", None), ("nan", "NaN"), ("", "17:05")]
     df = spark.createDataFrame(rows, "i string, o string")
-    export = df.select(*A._impute_punches(F.col("i"), F.col("o"), True, A.DEFAULT_POLICY)).collect()
-    dash = df.select(*A._impute_punches(F.col("i"), F.col("o"), False, A.DEFAULT_POLICY)).collect()
+    export = df.select(*A.impute_punches(F.col("i"), F.col("o"), True, A.DEFAULT_POLICY)).collect()
+    dash = df.select(*A.impute_punches(F.col("i"), F.col("o"), False, A.DEFAULT_POLICY)).collect()
     assert [tuple(r) for r in export] == [
         ("08:00", "17:00"), ("00:00", "00:00"), ("08:00", "18:04"), ("09:03", "17:00"),
         ("08:00", "17:00"), ("08:00", "17:05")]

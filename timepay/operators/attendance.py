@@ -128,9 +128,17 @@ def drop_copies(rows: DataFrame) -> DataFrame:
     return rows.repartition(*DELIVERY_KEY).distinct()
 
 
-def _impute_punches(clock_in: Column, clock_out: Column, fill_first: bool,
-                    policy: PayPolicy) -> tuple[Column, Column]:
-    """Missing clock times: both missing gives 00:00/00:00, else shift start/end."""
+def impute_punches(clock_in: Column, clock_out: Column, fill_first: bool,
+                   policy: PayPolicy = DEFAULT_POLICY) -> tuple[Column, Column]:
+    """Clock-in and clock-out with missing times filled in.
+
+    Missing means null or, after trimming, empty, 'nan' or 'NaN'.  Both
+    missing gives 00:00/00:00; otherwise a missing clock-in is the shift
+    start and a missing clock-out the shift end.  With ``fill_first`` (the
+    stored facts), values that are exactly null, empty, 'nan' or 'NaN' are
+    first replaced by the shift times, so only space-only values still
+    count as missing.
+    """
     start, end = F.lit(policy.shift_start_text), F.lit(policy.shift_end_text)
     if fill_first:
         clock_in = F.when(clock_in.isNull() | clock_in.isin(*C.BLANK_TOKENS), start).otherwise(clock_in)
@@ -170,7 +178,7 @@ def early_hours(clock_out: Column, policy: PayPolicy = DEFAULT_POLICY) -> Column
 
 def export_facts(kept: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Stored daily facts: one narrow projection, day credit on exact hours."""
-    cin, cout = _impute_punches(F.col("clock_in"), F.col("clock_out"), True, policy)
+    cin, cout = impute_punches(F.col("clock_in"), F.col("clock_out"), True, policy)
     att = C.hours_from_duration(F.col("work_time"))
     return (kept
             .withColumns({"clock_in": cin, "clock_out": cout, "att_hours": att})
@@ -207,7 +215,7 @@ def dashboard_facts(kept: DataFrame, holidays: DataFrame,
     Day credit uses rounded hours here, as payroll does.  Status is
     'holiday' on a public holiday, else 'absent' when flagged, else 'present'.
     """
-    cin, cout = _impute_punches(F.col("clock_in"), F.col("clock_out"), False, policy)
+    cin, cout = impute_punches(F.col("clock_in"), F.col("clock_out"), False, policy)
     work_time = F.coalesce(F.col("work_time"), F.lit("0:00"))
     hdays = F.broadcast(holiday_date_set(holidays).select(
         F.col("holiday_date").alias("day"), F.lit(True).alias("is_holiday")))
@@ -249,7 +257,7 @@ def payroll_day_inputs(kept: DataFrame, holidays: DataFrame,
     hdays = F.broadcast(holiday_date_set(holidays).select(
         F.col("holiday_date").alias("day"), F.lit(True).alias("is_holiday")))
     att = C.hours_from_duration(F.col("work_time"))
-    cin, cout = _impute_punches(F.col("clock_in"), F.col("clock_out"), True, policy)
+    cin, cout = impute_punches(F.col("clock_in"), F.col("clock_out"), True, policy)
     return (kept
             .join(hdays, "day", "left")
             .select(

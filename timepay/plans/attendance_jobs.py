@@ -49,7 +49,7 @@ def correction_diff(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     clean = A.drop_copies(A.clean_rows(t.punches))
     att_rounded = C.round_even_int(C.hours_from_duration(F.col("work_time")))
-    out_c = A._impute_punches(F.col("clock_in"), F.col("clock_out"), True, A.DEFAULT_POLICY)[1]
+    out_c = A.impute_punches(F.col("clock_in"), F.col("clock_out"), True, A.DEFAULT_POLICY)[1]
     per_upload = (clean.groupBy("employee_name", "period", "upload_id", "uploaded_at")
                   .agg(F.count(F.lit(1)).alias("rows"),
                        F.count_if(att_rounded > 6.5).alias("full_days"),
