@@ -43,6 +43,7 @@ CASES = [
     ("negative_net_pay", payroll_jobs.negative_net_pay, payroll_sql.NEGATIVE_NET_PAY_SQL),
     ("payroll_exceptions", payroll_jobs.payroll_exceptions, payroll_sql.PAYROLL_EXCEPTIONS_SQL),
     ("payslip_batches", payroll_jobs.payslip_batches, payroll_sql.PAYSLIP_BATCHES_SQL),
+    ("payroll_adjustments", payroll_jobs.payroll_adjustments, payroll_sql.PAYROLL_ADJUSTMENTS_SQL),
     ("staff_current", master_jobs.staff_current, master_sql.STAFF_CURRENT_SQL),
     ("pay_rates", master_jobs.pay_rates, master_sql.PAY_RATES_SQL),
     ("staff_selection", master_jobs.staff_selection, master_sql.STAFF_SELECTION_SQL),

@@ -4,6 +4,8 @@ Built on the monthly report statement; the tables are registered as views
 under their own names.
 """
 
+import re
+
 from timepay.plans.attendance_sql import MONTHLY_REPORT_CTE
 
 PAYROLL_CTE = MONTHLY_REPORT_CTE + r""",
@@ -166,3 +168,26 @@ numbered AS (
 SELECT period, CAST((n - 1) // 3 AS INTEGER) AS batch, list(employee_name ORDER BY n) AS employee_names
 FROM numbered GROUP BY period, (n - 1) // 3
 """
+
+
+def _renamed(cte: str, prefix: str) -> str:
+    """The same steps under prefixed step names, so two runs can sit in one statement."""
+    for name in re.findall(r"^(\w+) AS \(", cte, re.M):
+        cte = re.sub(rf"\b{name}\b", prefix + name, cte)
+    return cte
+
+
+# Payroll from the uploads that had arrived by the cutoff, against payroll from all uploads.
+PAYROLL_ADJUSTMENTS_SQL = (
+    "WITH "
+    + _renamed(PAYROLL_CTE.replace(
+        "FROM punches",
+        "FROM (SELECT * FROM punches WHERE uploaded_at <= TIMESTAMP '2025-01-01 00:00:00')"), "b_")
+    + ", " + PAYROLL_CTE + r"""
+SELECT coalesce(a.employee_name, b.employee_name) AS employee_name,
+       coalesce(a.period, b.period) AS period,
+       b.gross AS gross_before, a.gross AS gross_after, b.net AS net_before, a.net AS net_after,
+       CAST(a.net - b.net AS DECIMAL(18,4)) AS net_change
+FROM b_payroll b FULL OUTER JOIN payroll a ON a.employee_name = b.employee_name AND a.period = b.period
+WHERE b.gross IS DISTINCT FROM a.gross OR b.net IS DISTINCT FROM a.net
+""")
