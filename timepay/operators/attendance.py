@@ -116,16 +116,23 @@ def kept_rows(punches: DataFrame, periods: list[str] | None = None) -> DataFrame
     return rows.join(owners, [*EMPLOYEE_MONTH, "upload_id"], "left_semi")
 
 
+ROW_BUCKET = "_row_bucket"
+ROW_BUCKET_SIZE = 65536
+
+
 def drop_copies(rows: DataFrame) -> DataFrame:
     """Count a row delivered twice once.
 
-    Copies share (upload_id, row_no) and are equal in every column.  Rows are
-    hash-partitioned on that key, which already satisfies the distinct over
-    all columns, so the de-duplication runs as a hash aggregate inside the
-    shuffled partitions: one evenly spread shuffle, no sort, and none of the
-    hashing work lands on the scan tasks.
+    Copies share (upload_id, row_no) and are equal in every column.  Rows
+    are hash-partitioned on the upload and a bucket of 65,536 consecutive row
+    numbers (``_row_bucket``, kept on the output), which already satisfies the
+    distinct over all columns: the de-duplication runs as a hash aggregate
+    inside the shuffled partitions, no task holds more than one bucket of a
+    key, and the row numbering per employee-month later reuses this
+    partitioning instead of shuffling again.
     """
-    return rows.repartition(*DELIVERY_KEY).distinct()
+    bucketed = rows.withColumn(ROW_BUCKET, F.floor(F.col("row_no") / F.lit(ROW_BUCKET_SIZE)))
+    return bucketed.repartition("upload_id", ROW_BUCKET).distinct()
 
 
 def impute_punches(clock_in: Column, clock_out: Column, fill_first: bool,
@@ -215,6 +222,8 @@ def dashboard_facts(kept: DataFrame, holidays: DataFrame,
     Day credit uses rounded hours here, as payroll does.  Status is
     'holiday' on a public holiday, else 'absent' when flagged, else 'present'.
     """
+    if ROW_BUCKET not in kept.columns:
+        kept = kept.withColumn(ROW_BUCKET, F.floor(F.col("row_no") / F.lit(ROW_BUCKET_SIZE)))
     cin, cout = impute_punches(F.col("clock_in"), F.col("clock_out"), False, policy)
     work_time = F.coalesce(F.col("work_time"), F.lit("0:00"))
     hdays = F.broadcast(holiday_date_set(holidays).select(
@@ -226,7 +235,7 @@ def dashboard_facts(kept: DataFrame, holidays: DataFrame,
           .join(hdays, "day", "left")
           .withColumn("absent", C.is_absent("absent")))
     df = df.select(
-        "upload_id", "row_no", "uploaded_at", "period", "employee_name",
+        "upload_id", "row_no", "uploaded_at", "period", "employee_name", ROW_BUCKET,
         F.col("day").alias("work_date"),
         C.day_name("day").alias("day_name"),
         "work_time", "clock_in", "clock_out", "absent", "att_hours", "att_rounded",
@@ -240,8 +249,8 @@ def dashboard_facts(kept: DataFrame, holidays: DataFrame,
     )
     if with_row_numbers:
         df = position_in_group(df, EMPLOYEE_MONTH, ["uploaded_at", "upload_id", "row_no"],
-                               "row_in_month")
-    return df
+                               "row_in_month", ROW_BUCKET_SIZE, bucket_col=ROW_BUCKET)
+    return df.drop(ROW_BUCKET)
 
 
 DASHBOARD_COLUMNS = [

@@ -30,6 +30,7 @@ def position_in_group(
     order_cols: Sequence[str],
     out_col: str,
     bucket_size: int = 65536,
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """1-based position of each row in its group, ordered by ``order_cols``.
 
@@ -39,11 +40,18 @@ def position_in_group(
     own task, and bucket offsets come from a running sum over the small
     table of bucket counts.  A group of any size therefore never lands in
     one task, unlike a plain ``row_number`` over the group.
+
+    ``bucket_col`` names a column that already holds ``floor(last /
+    bucket_size)``; when the rows are partitioned on it, the numbering needs
+    no new shuffle.
     """
     group_cols = list(group_cols)
     *lead, last = list(order_cols)
-    bucket = "_position_bucket"
-    keyed = df.withColumn(bucket, F.floor(F.col(last) / F.lit(bucket_size)))
+    if bucket_col is None:
+        bucket = "_position_bucket"
+        keyed = df.withColumn(bucket, F.floor(F.col(last) / F.lit(bucket_size)))
+    else:
+        bucket, keyed = bucket_col, df
     bucket_keys = group_cols + lead + [bucket]
 
     local = Window.partitionBy(*bucket_keys).orderBy(F.col(last).asc_nulls_first())
@@ -58,9 +66,10 @@ def position_in_group(
         *bucket_keys,
         F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)).alias("_bucket_offset"),
     )
-    return (numbered.join(offsets, bucket_keys, "inner")
-            .withColumn(out_col, (F.col("_bucket_offset") + F.col("_local_position")).cast("int"))
-            .drop(bucket, "_bucket_offset", "_local_position"))
+    out = (numbered.join(offsets, bucket_keys, "inner")
+           .withColumn(out_col, (F.col("_bucket_offset") + F.col("_local_position")).cast("int"))
+           .drop("_bucket_offset", "_local_position"))
+    return out if bucket_col is not None else out.drop(bucket)
 
 
 def top_k_per_group(
