@@ -71,6 +71,7 @@ CASES = [
     ("contract_cost_trend", master_jobs.contract_cost_trend, master_sql.CONTRACT_COST_TREND_SQL),
     ("manual_payroll", master_jobs.manual_payroll, master_sql.MANUAL_PAYROLL_SQL),
     ("staff_upsert", master_jobs.staff_upsert, master_sql.STAFF_UPSERT_SQL),
+    ("staff_upsert_rejects", master_jobs.staff_upsert_rejects, master_sql.STAFF_UPSERT_REJECTS_SQL),
 ]
 
 

@@ -409,3 +409,16 @@ FROM merged
 
 
 STAFF_UPSERT_SQL = _staff_upsert_sql()
+
+STAFF_UPSERT_REJECTS_SQL = r"""
+SELECT change_id, employee_name, reason FROM (
+    SELECT change_id, employee_name,
+           concat_ws(',',
+               CASE WHEN employee_type IS NOT NULL
+                         AND employee_type NOT IN (SELECT type_name FROM staff_types)
+                    THEN 'unknown_type' END,
+               CASE WHEN """ + " OR ".join(f"coalesce({c} < 0, false)" for c in _MONEY) + r"""
+                    THEN 'negative_amount' END) AS reason
+    FROM staff_changes)
+WHERE reason <> ''
+"""
