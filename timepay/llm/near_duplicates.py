@@ -1,15 +1,15 @@
 """Near duplicates: documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
-Every document's shingles are dealt by hash to the segments of a bit sketch, where each shingle
-flips one bit.  The sketches of two documents then differ in at most as many segments as the sets
-differ in shingles.  Similar documents differ in few shingles for their size, so by the pigeonhole
-principle they agree on one of the first few segments.  Documents are joined on those segments,
-within bands of similar size, and each pair found is verified on the whole sets.
+Two parity sketches stand for a document's set.  In the first, shingles are dealt to segments and each segment
+holds the exclusive or of its shingles' hashes.  The segments of two documents then differ in at most as many
+places as the sets differ in shingles.  Similar documents differ in few shingles for their size, so by the
+pigeonhole principle they agree on one of the first few segments, and documents are joined on those, within
+bands of similar size.  In the second, each shingle flips one bit.  Its Hamming distance is never above the
+number of differing shingles, which clears most of the pairs found.  The rest are verified on the whole sets.
 
-Groups of copies are not expanded into pairs.  Equal sets are merged first.  Then each document is
-compared with the first of every group it shares a segment with, and components are formed.  Only
-documents of different components that still share a segment are compared with each other, so no link
-between components is lost.
+Groups of copies are not expanded into pairs.  Each document is compared with the first of every group it
+shares a segment with, and components are formed.  Only documents of different components that still share a
+segment are compared with each other, so no link between components is lost.
 
 Null, empty and blank texts have no shingles and link with nothing.  A text of fewer than five words
 counts as one shingle.
@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 #: Two documents link when 100 * shared shingles >= PERCENT * all their shingles.
 PERCENT = 80
 #: Each size band reaches from its lowest size to this many times it.
-BAND_RATIO = 1.5
+BAND_RATIO = 2
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -71,28 +71,52 @@ def sketch_keys(shingles: np.ndarray) -> np.ndarray:
     """The join keys of one set: for each of its bands, the segments that a linked document must share one of.
 
     Sets of a and b shingles that link differ in at most (a + b) / 9 of them, and so in at most a quarter
-    of the smaller size and two ninths of the larger.  Of all segments in one fixed order, the first
-    ``differing + 1`` of either document therefore hold one on which both agree.  Segments without a bit
-    come last in that order, since they tell little.
+    of either size.  Of all segments in one fixed order, the first ``differing + 1`` of either document
+    therefore hold one on which both agree.  Empty segments come last in that order, since they tell little.
     """
     size = len(shingles)
     keys = []
     for band in bands_of(size) if size else []:
-        segments = int(0.45 * BAND_RATIO ** (band + 1)) + 2
-        differing = (100 - PERCENT) * size // PERCENT
+        segments = int(0.3 * BAND_RATIO ** (band + 1)) + 2
+        wanted = (100 - PERCENT) * size // PERCENT + 1
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-        flips = np.uint64(1) << (shingles & np.uint64(63))
-        bits = np.bitwise_xor.reduceat(flips, first)
-        filled = np.flatnonzero(bits)[: differing + 1]
-        chosen, word = segment[first][filled], bits[filled]
-        if len(filled) <= differing:
-            blank = np.setdiff1d(np.arange(segments, dtype=np.uint64), chosen)[: differing + 1 - len(filled)]
-            chosen, word = np.append(chosen, blank), np.append(word, np.zeros(len(blank), np.uint64))
-        keys.append(mix(mix(word) + chosen * np.uint64(64) + np.uint64(band)))
+        content, chosen = np.bitwise_xor.reduceat(mix(shingles), first)[:wanted], segment[first][:wanted]
+        if len(chosen) < wanted:
+            empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), chosen)[: wanted - len(chosen)]
+            chosen, content = np.append(chosen, empty), np.append(content, np.zeros(len(empty), np.uint64))
+        keys.append(mix(content + chosen * np.uint64(64) + np.uint64(band)))
     return np.concatenate(keys) if keys else shingles
 
 
+def bit_sketch(shingles: np.ndarray, band: int) -> bytes:
+    """A sketch with about as many bits as the band's largest sets have shingles; each shingle flips one."""
+    size = int(BAND_RATIO ** (band + 1)) // 8 + 1
+    flips = np.bincount((shingles & np.uint64(0xFFFFFFFF)).astype(np.int64) * (8 * size) >> 32, minlength=8 * size)
+    return np.packbits(flips & 1).tobytes()
+
+
+def outlines(sets: list[np.ndarray]) -> dict[str, pa.Array]:
+    """Small descriptions of sets: size, a hash of the whole, and a bit sketch for each band."""
+    bands = [bands_of(len(s)) if len(s) else [] for s in sets]
+    return {
+        "n_shingles": pa.array([len(s) for s in sets], pa.int32()),
+        "digest": pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
+        "sketches": pa.array([[bit_sketch(s, b) for b in of] for s, of in zip(sets, bands)], pa.list_(pa.binary())),
+    }
+
+
+def may_link(a: dict, b: dict) -> bool:
+    """Whether two outlines leave a link possible: the Hamming distance must not exceed the allowed difference."""
+    total = a["n_shingles"] + b["n_shingles"]
+    for one in a["sketches"]:
+        for two in b["sketches"]:
+            if len(one) == len(two):
+                apart = (int.from_bytes(one) ^ int.from_bytes(two)).bit_count()
+                return (100 + PERCENT) * apart <= (100 - PERCENT) * total
+    return False
+
+
 def similar(a: bytes, b: bytes) -> bool:
     """Whether two stored shingle sets link."""
     one, two = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
@@ -100,47 +124,63 @@ def similar(a: bytes, b: bytes) -> bool:
     return 100 * both >= PERCENT * (len(one) + len(two) - both)
 
 
-def _keys_and_sizes(docs: DataFrame) -> DataFrame:
-    """One row (key, doc_id) for each sketch key, and one with ``n_shingles`` for each document."""
+OUTLINE = "n_shingles int, digest long, sketches array<binary>"
+
+
+def _keys_and_outlines(docs: DataFrame) -> DataFrame:
+    """One row (key, doc_id) for each sketch key, and one with the outline of each document."""
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 ids, sets = piece.column("doc_id").to_numpy(), shingle_sets(piece.column("text"))
                 each = [sketch_keys(s) for s in sets]
                 joined = np.concatenate([mix(ids.view(np.uint64)), *each]).view(np.int64)
+                blank = len(joined) - len(sets)
+                whole = {name: pa.concat_arrays([values, pa.nulls(blank, values.type)]) for name, values in outlines(sets).items()}
                 owners = np.append(ids, np.repeat(ids, [len(k) for k in each]))
-                sizes = pa.array([len(s) for s in sets], pa.int32())
-                sizes = pa.concat_arrays([sizes, pa.nulls(len(joined) - len(sets), pa.int32())])
-                yield pa.record_batch({"key": pa.array(joined), "doc_id": pa.array(owners), "n_shingles": sizes})
+                yield pa.record_batch({"key": pa.array(joined), "doc_id": pa.array(owners), **whole})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(keys, "key long, doc_id long, n_shingles int")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, f"key long, doc_id long, {OUTLINE}")
 
 
-def _stored_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingle sets of the wanted documents, as bytes."""
+def _candidates(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may link by their outlines; ``same`` marks equal sets."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
-                whole = pa.array([s.tobytes() for s in shingle_sets(piece.column("text"))], pa.binary())
-                yield pa.record_batch({"doc_id": piece.column("doc_id"), "shingles": whole})
+            one, two = batch.column("one").to_pylist(), batch.column("two").to_pylist()
+            same = pa.array([x["digest"] == y["digest"] for x, y in zip(one, two)], pa.bool_())
+            keep = pa.array([may_link(x, y) for x, y in zip(one, two)], pa.bool_())
+            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "same": same}).filter(keep)
 
-    some = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    return stored(some.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+    outline = F.struct("n_shingles", "digest", "sketches")
+    one, two = (documents.select(F.col("doc_id").alias(side), outline.alias(name)) for side, name in (("a", "one"), ("b", "two")))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(possible, "a long, b long, same boolean")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, documents: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    found = stored(_candidates(pairs, documents), "candidates")
+    open_pairs = found.where("not same").select("a", "b")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                whole = pa.array([s.tobytes() for s in shingle_sets(piece.column("text"))], pa.binary())
+                yield pa.record_batch({"doc_id": piece.column("doc_id"), "shingles": whole})
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = batch.column("one").to_pylist(), batch.column("two").to_pylist()
             yield batch.select(["a", "b"]).filter(pa.array([similar(*sides) for sides in zip(one, two)], pa.bool_()))
 
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("two"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verified, "a long, b long")
+    wanted = open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    whole = stored(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+    one, two = (whole.select(F.col("doc_id").alias(side), F.col("shingles").alias(name)) for side, name in (("a", "one"), ("b", "two")))
+    checked = open_pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verified, "a long, b long")
+    return stored(checked.union(found.where("same").select("a", "b")), "links")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -149,15 +189,14 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     ``docs`` needs doc_id, an integer that no two rows share, and text; other columns are not read.
     """
     same_key = Window.partitionBy("key").orderBy("doc_id")
-    rows = _keys_and_sizes(docs).select(
+    rows = _keys_and_outlines(docs).select(
         "*", F.first("doc_id").over(same_key).alias("first"), F.lead("doc_id").over(same_key).alias("next"))
     rows = stored(rows.where("n_shingles is not null or first <> doc_id or next is not null").drop("next"), "shared-keys")
-    sizes = rows.where("n_shingles is not null").select("doc_id", "n_shingles")
-    shared = rows.where("n_shingles is null")
+    documents = rows.where("n_shingles is not null").select("doc_id", "n_shingles", "digest", "sketches")
+    shared = rows.where("n_shingles is null").select("key", "doc_id", "first")
 
-    sets = _stored_sets(docs, shared.select("doc_id").distinct())
     to_first = shared.where("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(_linked(to_first, sets), "links")
+    links = _linked(to_first, documents, docs)
     found = connected_components(links)
 
     placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
@@ -167,9 +206,10 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "first"))) for side in "ab")
     across = left.join(right, "key").where(
         "component_a < component_b and doc_id_a <> first_a and doc_id_b <> first_b").select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-    links = links.union(_linked(across.distinct(), sets))
-    found = connected_components(links.union(found.toDF("a", "b")))
-    return sizes.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    more = _linked(across.distinct(), documents, docs)
+    if not more.isEmpty():
+        found = connected_components(more.union(found.toDF("a", "b")))
+    return documents.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n_shingles").cast("long"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
