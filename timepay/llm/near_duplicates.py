@@ -7,9 +7,12 @@ pigeonhole principle they agree on one of the first few segments, and documents
 bands of similar size.  In the second, each shingle flips one bit.  Its Hamming distance is never above the
 number of differing shingles, which clears most of the pairs found.  The rest are verified on the whole sets.
 
-Groups of copies are not expanded into pairs.  Each document is compared with the first of every group it
+Groups of copies are not expanded into pairs.  Of equal sets, only the first takes part.  Each document is compared with the first of every group it
 shares a segment with, and components are formed.  Only documents of different components that still share a
-segment are compared with each other, so no link between components is lost.
+segment are compared with each other, so no link between components is lost.  Passages that many documents
+quote would bring all of these together; segments that hold nothing else therefore come late in the order in
+which documents take their first few.  A sample of the documents shows which shingles are common.  Any order
+gives the same links, so the sample bears on the amount of work alone.
 
 Null, empty and blank texts have no shingles and link with nothing.  A text of fewer than five words
 counts as one shingle.
@@ -21,11 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepay.llm.components import connected_components
-from timepay.llm.storage import stored
+from timepay.llm.storage import sample_by_hash, stored
 from timepay.llm.words import mix, pieces, texts_of, window_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -34,6 +37,11 @@ PERCENT = 80
 #: Each size band reaches from its lowest size to this many times it.
 BAND_RATIO = 2
 
+#: Documents, on average, whose shingles are counted to find common ones, and in how many of them a common one occurs.
+SAMPLE_DOCUMENTS, COMMON_FROM = 5000, 4
+#: The most frequent common shingles that are kept, 8 bytes each.
+COMMON_SHINGLES = 100_000
+
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; A-Z are folded to lower case."""
@@ -67,21 +75,24 @@ def bands_of(size: int) -> list[int]:
     return [band, band - 1] if band and smallest_partner < BAND_RATIO**band else [band]
 
 
-def sketch_keys(shingles: np.ndarray) -> np.ndarray:
+def sketch_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     """The join keys of one set: for each of its bands, the segments that a linked document must share one of.
 
     Sets of a and b shingles that link differ in at most (a + b) / 9 of them, and so in at most a quarter
     of either size.  Of all segments in one fixed order, the first ``differing + 1`` of either document
-    therefore hold one on which both agree.  Empty segments come last in that order, since they tell little.
+    therefore hold one on which both agree.  Segments with common shingles alone come late in that order, and
+    empty ones last, since they tell little.
     """
     size = len(shingles)
     keys = []
+    usual = np.isin(shingles, common, assume_unique=True) if size else shingles
     for band in bands_of(size) if size else []:
-        segments = int(0.3 * BAND_RATIO ** (band + 1)) + 2
+        segments = int(0.5 * BAND_RATIO ** (band + 1)) + 2
         wanted = (100 - PERCENT) * size // PERCENT + 1
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
-        content, chosen = np.bitwise_xor.reduceat(mix(shingles), first)[:wanted], segment[first][:wanted]
+        order = np.argsort(np.logical_and.reduceat(usual, first), kind="stable")[:wanted]
+        content, chosen = np.bitwise_xor.reduceat(mix(shingles), first)[order], segment[first][order]
         if len(chosen) < wanted:
             empty = np.setdiff1d(np.arange(segments, dtype=np.uint64), chosen)[: wanted - len(chosen)]
             chosen, content = np.append(chosen, empty), np.append(content, np.zeros(len(empty), np.uint64))
@@ -89,32 +100,29 @@ def sketch_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else shingles
 
 
-def bit_sketch(shingles: np.ndarray, band: int) -> bytes:
+def bit_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
     """A sketch with about as many bits as the band's largest sets have shingles; each shingle flips one."""
-    size = int(BAND_RATIO ** (band + 1)) // 8 + 1
-    flips = np.bincount((shingles & np.uint64(0xFFFFFFFF)).astype(np.int64) * (8 * size) >> 32, minlength=8 * size)
-    return np.packbits(flips & 1).tobytes()
+    bits = 64 * max(1, int(BAND_RATIO ** (band + 1)) // 64)
+    flips = np.bincount((shingles & np.uint64(0xFFFFFFFF)).astype(np.int64) * bits >> 32, minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
 
 
 def outlines(sets: list[np.ndarray]) -> dict[str, pa.Array]:
     """Small descriptions of sets: size, a hash of the whole, and a bit sketch for each band."""
-    bands = [bands_of(len(s)) if len(s) else [] for s in sets]
+    sketches = [[bit_sketch(s, band) for band in bands_of(len(s))] if len(s) else [] for s in sets]
+    digests = [mix(s).sum(dtype=np.uint64) for s in sets]
     return {
         "n_shingles": pa.array([len(s) for s in sets], pa.int32()),
-        "digest": pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-        "sketches": pa.array([[bit_sketch(s, b) for b in of] for s, of in zip(sets, bands)], pa.list_(pa.binary())),
+        "digest": pa.array(np.array(digests, np.uint64).view(np.int64)),
+        "sketches": pa.array(sketches, pa.list_(pa.list_(pa.int64()))),
     }
 
 
-def may_link(a: dict, b: dict) -> bool:
+def may_link(a: str, b: str) -> Column:
     """Whether two outlines leave a link possible: the Hamming distance must not exceed the allowed difference."""
-    total = a["n_shingles"] + b["n_shingles"]
-    for one in a["sketches"]:
-        for two in b["sketches"]:
-            if len(one) == len(two):
-                apart = (int.from_bytes(one) ^ int.from_bytes(two)).bit_count()
-                return (100 + PERCENT) * apart <= (100 - PERCENT) * total
-    return False
+    apart = "aggregate(zip_with(x, y, (p, q) -> bit_count(p ^ q)), 0, (total, n) -> total + n)"
+    near = f"{100 + PERCENT} * {apart} <= {100 - PERCENT} * ({a}.n_shingles + {b}.n_shingles)"
+    return F.expr(f"exists({a}.sketches, x -> exists({b}.sketches, y -> size(x) = size(y) and {near}))")
 
 
 def similar(a: bytes, b: bytes) -> bool:
@@ -124,17 +132,33 @@ def similar(a: bytes, b: bytes) -> bool:
     return 100 * both >= PERCENT * (len(one) + len(two) - both)
 
 
-OUTLINE = "n_shingles int, digest long, sketches array<binary>"
+OUTLINE = "n_shingles int, digest long, sketches array<array<long>>"
+
+
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """Shingles that several documents of a sample have, the most frequent COMMON_SHINGLES at most, in order."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                values, count = np.unique(np.concatenate(shingle_sets(piece.column("text"))), return_counts=True)
+                yield pa.record_batch({"shingle": pa.array(values.view(np.int64)), "count": pa.array(count)})
+
+    sample = sample_by_hash(docs.select("doc_id", "text"), "doc_id", SAMPLE_DOCUMENTS)
+    counts = sample.mapInArrow(each, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
+    often = counts.where(F.col("count") >= COMMON_FROM).orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES)
+    return np.sort(often.select("shingle").toArrow().column("shingle").to_numpy().view(np.uint64))
 
 
 def _keys_and_outlines(docs: DataFrame) -> DataFrame:
     """One row (key, doc_id) for each sketch key, and one with the outline of each document."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 ids, sets = piece.column("doc_id").to_numpy(), shingle_sets(piece.column("text"))
-                each = [sketch_keys(s) for s in sets]
+                each = [sketch_keys(s, common.value) for s in sets]
                 joined = np.concatenate([mix(ids.view(np.uint64)), *each]).view(np.int64)
                 blank = len(joined) - len(sets)
                 whole = {name: pa.concat_arrays([values, pa.nulls(blank, values.type)]) for name, values in outlines(sets).items()}
@@ -144,25 +168,9 @@ def _keys_and_outlines(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, f"key long, doc_id long, {OUTLINE}")
 
 
-def _candidates(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (a, b) that may link by their outlines; ``same`` marks equal sets."""
-
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = batch.column("one").to_pylist(), batch.column("two").to_pylist()
-            same = pa.array([x["digest"] == y["digest"] for x, y in zip(one, two)], pa.bool_())
-            keep = pa.array([may_link(x, y) for x, y in zip(one, two)], pa.bool_())
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "same": same}).filter(keep)
-
-    outline = F.struct("n_shingles", "digest", "sketches")
-    one, two = (documents.select(F.col("doc_id").alias(side), outline.alias(name)) for side, name in (("a", "one"), ("b", "two")))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(possible, "a long, b long, same boolean")
-
-
-def _linked(pairs: DataFrame, documents: DataFrame, docs: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    found = stored(_candidates(pairs, documents), "candidates")
-    open_pairs = found.where("not same").select("a", "b")
+    pairs = stored(pairs.distinct(), "candidates")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,12 +183,12 @@ def _linked(pairs: DataFrame, documents: DataFrame, docs: DataFrame) -> DataFram
             one, two = batch.column("one").to_pylist(), batch.column("two").to_pylist()
             yield batch.select(["a", "b"]).filter(pa.array([similar(*sides) for sides in zip(one, two)], pa.bool_()))
 
-    wanted = open_pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
     whole = stored(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
     one, two = (whole.select(F.col("doc_id").alias(side), F.col("shingles").alias(name)) for side, name in (("a", "one"), ("b", "two")))
-    checked = open_pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verified, "a long, b long")
-    return stored(checked.union(found.where("same").select("a", "b")), "links")
+    checked = pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verified, "a long, b long")
+    return stored(checked, "links")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -188,25 +196,28 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id, an integer that no two rows share, and text; other columns are not read.
     """
-    same_key = Window.partitionBy("key").orderBy("doc_id")
-    rows = _keys_and_outlines(docs).select(
-        "*", F.first("doc_id").over(same_key).alias("first"), F.lead("doc_id").over(same_key).alias("next"))
-    rows = stored(rows.where("n_shingles is not null or first <> doc_id or next is not null").drop("next"), "shared-keys")
+    rows = _keys_and_outlines(docs).withColumn("documents", F.count("*").over(Window.partitionBy("key")))
+    rows = stored(rows.where("n_shingles is not null or documents > 1").drop("documents"), "shared-keys")
     documents = rows.where("n_shingles is not null").select("doc_id", "n_shingles", "digest", "sketches")
-    shared = rows.where("n_shingles is null").select("key", "doc_id", "first")
-
-    to_first = shared.where("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _linked(to_first, documents, docs)
+    sets = documents.where("n_shingles > 0").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n_shingles", "sketches"), "doc_id").alias("set"))
+    equal = documents.join(sets, "digest").where("set.doc_id <> doc_id").select(F.col("set.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    outline = sets.select("set.doc_id", "set")
+    shared = rows.where("n_shingles is null").select("key", "doc_id").join(outline.select("doc_id"), "doc_id", "left_semi")
+
+    firsts = shared.groupBy("key").agg(F.min("doc_id").alias("a"))
+    to_first = shared.join(firsts, "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    one, two = (outline.toDF(side, name) for side, name in (("a", "one"), ("b", "two")))
+    links = _linked(to_first.join(one, "a").join(two, "b").where(may_link("one", "two")).select("a", "b"), docs).union(equal)
     found = connected_components(links)
 
-    placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "first", F.coalesce("component", "doc_id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = stored(placed.join(split.select("key"), "key"), "apart")
-    left, right = (apart.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "component", "first"))) for side in "ab")
-    across = left.join(right, "key").where(
-        "component_a < component_b and doc_id_a <> first_a and doc_id_b <> first_b").select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-    more = _linked(across.distinct(), documents, docs)
+    placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("first"))
+    apart = placed.join(split.where("low <> high").select("key", "first"), "key").where("doc_id <> first")
+    apart = stored(apart.join(outline, "doc_id").select("key", "component", "set"), "apart")
+    left, right = (apart.select("key", F.col("component").alias(f"component_{side}"), F.col("set").alias(side)) for side in "ab")
+    across = left.join(right, (left.key == right.key) & F.expr("component_a < component_b") & may_link("a", "b"))
+    across = across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    more = _linked(across, docs)
     if not more.isEmpty():
         found = connected_components(more.union(found.toDF("a", "b")))
     return documents.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
