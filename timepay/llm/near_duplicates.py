@@ -101,8 +101,8 @@ def sketch_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def bit_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
-    """A sketch with about as many bits as the band's largest sets have shingles; each shingle flips one."""
-    bits = 64 * max(1, int(BAND_RATIO ** (band + 1)) // 64)
+    """A sketch with about four bits for each shingle of the band's largest sets; each shingle flips one."""
+    bits = 64 * max(1, 4 * int(BAND_RATIO ** (band + 1)) // 64)
     flips = np.bincount((shingles & np.uint64(0xFFFFFFFF)).astype(np.int64) * bits >> 32, minlength=bits)
     return np.packbits(flips & 1).view(np.int64)
 
