@@ -22,6 +22,8 @@ from timepay.llm.storage import stored
 
 WEIGHTS = [5, 2, 1]
 MAX_EPOCHS = 3
+#: Parts into which each source's rows are dealt when they meet the plan, since one source can hold much of all.
+PARTS = 32
 #: Buckets of the histogram of keys; a source's rows spread evenly over them.
 BUCKETS = 4096
 
@@ -94,25 +96,26 @@ def _keyed(docs: DataFrame) -> DataFrame:
                        sampling_key(F.col("doc_id"), F.col("text"), quality_weight(F.col("text"))).alias("key"))
 
 
-def _uses(key: Column) -> Column:
-    return F.col("epochs") + F.when(key <= F.col("last_key"), 1).otherwise(0)
+def _with_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add to rows (row, source, key) what the plan says of their source, and how often they are used."""
+    plan = plan.withColumnRenamed("source", "of").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.pmod(F.hash("key"), F.lit(PARTS)) == F.col("part"))
+    uses = F.col("epochs") + F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
+    return rows.join(plan, same).withColumn("uses", uses.cast("int"))
 
 
 def mixed_words(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, size, source_size, target, taken (words used, repeats counted) and uses."""
     keyed = stored(_keyed(docs), "sampling-keys")
-    joined = keyed.alias("k").join(_plan(keyed).alias("p"), F.col("k.source").eqNullSafe(F.col("p.source")))
-    uses = _uses(F.col("key"))
-    return joined.select("doc_id", "size", "source_size", "target", (F.col("size") * uses).alias("taken"), uses.alias("uses"))
+    return _with_plan(keyed, _plan(keyed)).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("uses")).alias("taken"), "uses")
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """The documents as the mix uses them: each row as often as it is taken, with all its columns."""
-    plan = _plan(stored(_keyed(docs), "sampling-keys")).select(F.col("source").alias("of"), "epochs", "last_key")
     key = sampling_key(F.col("doc_id"), F.col("text"), quality_weight(F.col("text")))
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col("source").alias("its"), key.alias("key"))
-    chosen = whole.join(plan, F.col("its").eqNullSafe(F.col("of"))).select("doc", _uses(F.col("key")).cast("int").alias("uses"))
-    return chosen.where("uses > 0").select("doc", F.explode(F.expr("sequence(1, uses)"))).select("doc.*")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "source", key.alias("key"))
+    chosen = _with_plan(whole, _plan(stored(_keyed(docs), "sampling-keys"))).where("uses > 0")
+    return chosen.select("doc", F.explode(F.expr("sequence(1, uses)"))).select("doc.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
