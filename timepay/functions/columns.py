@@ -46,8 +46,12 @@ def parse_iso_date(c: str | Column) -> Column:
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
 
 
+#: Durations from here on are taken for typing errors: a million hours are more than a century.
+MOST_HOURS = 1_000_000
+
+
 def duration_minutes(c: str | Column) -> Column:
-    """Minutes in an H:MM duration, or null when the text is not integer:integer.
+    """Minutes in an H:MM duration, or null when the text is not integer:integer or too large.
 
     One regular-expression match per row: the hour group is empty exactly
     when the text does not match, and the minutes are then the part after
@@ -56,13 +60,14 @@ def duration_minutes(c: str | Column) -> Column:
     c = col_or(c)
     hour = F.regexp_extract(c, DURATION_PATTERN, 1)
     minute = F.split_part(c, F.lit(":"), F.lit(2))
-    return F.when(hour != "", hour.try_cast("bigint") * 60 + minute.try_cast("bigint"))
+    minutes = F.try_add(F.try_multiply(hour.try_cast("bigint"), F.lit(60)), minute.try_cast("bigint"))
+    return F.when(hour != "", minutes)
 
 
 def hours_from_duration(c: str | Column) -> Column:
-    """Worked hours to two places, half-even; 0 when the text does not parse."""
-    mins = duration_minutes(c)
-    return F.coalesce(F.bround(mins.cast("double") / 60.0, 2), F.lit(0.0))
+    """Worked hours to two places, half-even; 0 when the text does not parse or names MOST_HOURS or more."""
+    hours = F.bround(duration_minutes(c).cast("double") / 60.0, 2)
+    return F.coalesce(F.when(F.abs(hours) < MOST_HOURS, hours), F.lit(0.0))
 
 
 def clock_minutes(c: str | Column) -> Column:
@@ -73,7 +78,7 @@ def clock_minutes(c: str | Column) -> Column:
     c = col_or(c)
     hour = F.regexp_extract(c, CLOCK_PATTERN, 1)
     minute = F.split_part(c, F.lit(":"), F.lit(2))
-    return F.when(hour != "", hour.try_cast("int") * 60 + minute.try_cast("int"))
+    return F.when(hour != "", F.try_add(F.try_multiply(hour.try_cast("int"), F.lit(60)), minute.try_cast("int")))
 
 
 def round_even_int(c: Column) -> Column:

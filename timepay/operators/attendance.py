@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepay.functions import columns as C
-from timepay.operators.joins import broadcast_if_small, position_in_group
+from timepay.operators.joins import position_in_group
 from timepay.policy import DEFAULT_POLICY, PayPolicy
 
 DELIVERY_KEY = ["upload_id", "row_no"]
@@ -47,8 +47,7 @@ def rejected_uploads(checked: DataFrame) -> DataFrame:
 def accepted_punches(punches: DataFrame) -> DataFrame:
     """Raw punches of accepted uploads, with ``day`` parsed; nothing else dropped."""
     checked = check_dates(punches)
-    bad = broadcast_if_small(rejected_uploads(checked))
-    return checked.join(bad, "upload_id", "left_anti")
+    return checked.join(rejected_uploads(checked), "upload_id", "left_anti")
 
 
 def clean_rows(punches: DataFrame) -> DataFrame:
@@ -82,8 +81,7 @@ def upload_month_index(punches: DataFrame) -> DataFrame:
 
 def owners_from_index(index: DataFrame) -> DataFrame:
     """Newest accepted upload per employee-month, from ``upload_month_index``."""
-    bad = broadcast_if_small(index.groupBy("upload_id").agg(F.max("has_bad").alias("_bad"))
-                             .where("_bad").select("upload_id"))
+    bad = index.groupBy("upload_id").agg(F.max("has_bad").alias("_bad")).where("_bad").select("upload_id")
     clean = (index.join(bad, "upload_id", "left_anti")
              .where(F.col("employee_name").isNotNull() & F.col("period").isNotNull()))
     return month_owners(clean)
@@ -97,8 +95,9 @@ def kept_rows(punches: DataFrame, periods: list[str] | None = None) -> DataFrame
     and nameless rows, because none of those has an owner.  It is keyed on
     (employee_name, period, upload_id), so a clock name shared by many
     people is spread over all its uploads rather than sent to one task.
-    Copies are removed first, so the date parsing after it runs on the
-    shuffled, evenly sized partitions.
+    Rows without an owner and columns that no fact needs are gone before copies
+    are removed, which shuffles the rest.  Nothing is cached, so every run sees
+    the uploads that are there when it starts.
 
     ``periods`` ('yyyy-mm-01') limits the result to those months.  Rejection
     still looks at every row: a malformed date has no month, so those rows
@@ -108,12 +107,11 @@ def kept_rows(punches: DataFrame, periods: list[str] | None = None) -> DataFrame
     if periods is not None:
         chosen = [F.to_date(F.lit(p)) for p in periods]
         index = index.where(F.col("period").isNull() | F.col("period").isin(*chosen))
-    owners = broadcast_if_small(owners_from_index(index.cache()))
-    rows = (check_dates(drop_copies(punches))
-            .withColumn("period", C.period_of_date("day")))
+    owners = owners_from_index(index)
+    rows = check_dates(punches.drop("terminal")).withColumn("period", C.period_of_date("day"))
     if periods is not None:
         rows = rows.where(F.col("period").isin(*[F.to_date(F.lit(p)) for p in periods]))
-    return rows.join(owners, [*EMPLOYEE_MONTH, "upload_id"], "left_semi")
+    return drop_copies(rows.join(owners, [*EMPLOYEE_MONTH, "upload_id"], "left_semi"))
 
 
 ROW_BUCKET = "_row_bucket"

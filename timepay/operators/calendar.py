@@ -92,7 +92,7 @@ def add_holidays(holidays: DataFrame, edits: DataFrame) -> DataFrame:
                     F.lit(1).alias("origin"), "order_id"))
     stored = holidays.select("holiday_date", "holiday_name", "year", "month",
                              F.lit(0).alias("origin"), F.col("seq").alias("order_id"))
-    order = [F.col("holiday_date").asc_nulls_last(), F.col("origin"), F.col("order_id")]
+    order = [F.col("holiday_date").isNull(), F.col("holiday_date"), F.col("origin"), F.col("order_id")]
     return global_position(stored.unionByName(adds), order, "position").drop("origin", "order_id")
 
 

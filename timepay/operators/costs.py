@@ -52,14 +52,20 @@ def contract_cost(staff: DataFrame, deductions: DataFrame, period: str,
             .join(month_deductions(deductions, period), "employee_name", "left")
             .withColumn("advance", _z("advance"))
             .withColumn("loan", _z("loan")))
-    order = [F.col("department").asc_nulls_last(), F.col("employee_name"), F.col("seq"),
-             F.col("deduction_seq").asc_nulls_first()]
+    order = [F.col("department").isNull(), F.col("department"), F.col("employee_name"), F.col("seq"),
+             F.col("deduction_seq")]
     ranked = global_position(rows, order, "report_rank")
     return ranked.select("seq", "deduction_seq", "employee_name", "employee_type", "department",
                          "contract_gross", "advance", "loan", "epf_8", "epf_12", "etf_3",
                          "report_rank")
 
 
+def with_groups(staff: DataFrame) -> DataFrame:
+    """The master with the group of each row in ``department``: the employee type if no row has a department."""
+    has_departments = staff.agg(F.coalesce(F.max(F.col("department").isNotNull()), F.lit(False))).scalar()
+    return staff.withColumn("department", F.when(has_departments, F.col("department")).otherwise(F.col("employee_type")))
+
+
 def _group_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         *[F.sum(c).cast(D2 if c in ("contract_gross", "advance", "loan") else D4).alias(c)
@@ -80,8 +86,10 @@ def cost_by_department(staff: DataFrame, deductions: DataFrame, period: str,
     the master appears, with zeros when no selected row falls in it.
 
     ``types`` selects employee types (None = all, [] = none).  Rows with a
-    null department belong to no group.
+    null department belong to no group.  A master without any department is
+    grouped by employee type instead.
     """
+    staff = with_groups(staff)
     rows = (staff_contract_values(staff, policy)
             .join(month_deductions(deductions, period), "employee_name", "left")
             .withColumn("advance", _z("advance")).withColumn("loan", _z("loan")))
@@ -107,7 +115,7 @@ def cost_trend(staff: DataFrame, deductions: DataFrame, first: str, last: str,
     deduction amounts.  No master row is paired with months it has no
     deductions in, so the work is proportional to the two tables.
     """
-    values = staff_contract_values(staff, policy).where(F.col("department").isNotNull())
+    values = staff_contract_values(with_groups(staff), policy).where(F.col("department").isNotNull())
     months = F.sequence(F.trunc(F.to_date(F.lit(first)), "month"),
                         F.trunc(F.to_date(F.lit(last)), "month"), F.expr("interval 1 month"))
     base = (values.groupBy("department")

@@ -132,7 +132,7 @@ def deduction_report(deductions: DataFrame, year: int, month: str | None = None,
                      employee: str | None = None) -> DataFrame:
     """Filtered deductions ranked by name, calendar month, then seq."""
     rows = filter_deductions(deductions, year, month, employee)
-    order = [F.col("employee_name"), C.month_number("month").asc_nulls_last(), F.col("month"), F.col("seq")]
+    order = [F.col("employee_name"), C.month_number("month").isNull(), C.month_number("month"), F.col("month"), F.col("seq")]
     ranked = global_position(rows, order, "report_rank")
     return ranked.select("seq", "employee_name", "year", "month", "advance", "loan", "report_rank")
 

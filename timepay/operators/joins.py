@@ -7,23 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that may be copied to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The side is cached and counted first (the count stops at ``max_rows + 1``),
-    so the broadcast is decided on its real size.  Larger sides are returned
-    unmarked and joined by a shuffle, where adaptive execution still splits
-    skewed keys.
-    """
-    df = df.cache()
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def position_in_group(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -99,25 +82,29 @@ def top_k_per_group(
             .where(F.col(rank_col) <= k))
 
 
-def global_position(df: DataFrame, order: Sequence[Column], out_col: str) -> DataFrame:
-    """1-based position of each row in the total order ``order`` (which must be unique).
+def global_position(df: DataFrame, order: Sequence[Column], out_col: str,
+                    buckets: int = 256, sampled: int = 8192) -> DataFrame:
+    """1-based position of each row in the ascending order of ``order`` (unique, nulls first).
 
-    The rows are range-partitioned and sorted by Spark, each row takes its
-    index inside its sorted partition, and a running sum over the per-partition
-    counts (one row per partition) supplies the offsets.  No task ever holds
-    more than its own range, unlike a window without a partition key.
+    Split points from a sample, which a hash of the rows chooses, divide the
+    order into ranges.  A row's range depends on its own values alone, so
+    the ranges are the same wherever the plan computes them.  Each range is
+    numbered in its own task, and a running sum over the range sizes (at most
+    ``buckets + 1`` rows) supplies the offsets.
     """
-    mask = (1 << 33) - 1
-    ordered = (df.orderBy(*order)
-               .withColumn("_row_id", F.monotonically_increasing_id())
-               .withColumn("_part", F.shiftright("_row_id", 33))
-               .withColumn("_index", F.col("_row_id").bitwiseAND(F.lit(mask))))
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    return (ordered.join(F.broadcast(offsets), "_part")
-            .withColumn(out_col, (F.col("_offset") + F.col("_index") + 1).cast("int"))
-            .drop("_row_id", "_part", "_index", "_offset"))
+    keyed = df.withColumn("_key", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)]))
+    sample = keyed.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(sampled)
+    points = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys")).select(
+        F.filter("keys", lambda _key, i: i % (sampled // buckets) == 0)).scalar()
+    below = F.size(F.filter("_points", lambda point: point <= F.col("_key")))
+    ranged = keyed.withColumn("_points", points).withColumn("_range", below).drop("_points")
+    numbered = ranged.withColumn("_index", F.row_number().over(Window.partitionBy("_range").orderBy("_key")))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = numbered.groupBy("_range").agg(F.max("_index").cast("long").alias("_rows"))
+    offsets = sizes.select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), "_range")
+            .withColumn(out_col, (F.col("_offset") + F.col("_index")).cast("int"))
+            .drop("_key", "_range", "_index", "_offset"))
 
 
 def append(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from timepay.functions import columns as C
 from timepay.operators import attendance as A
-from timepay.operators.joins import broadcast_if_small
 
 
 def upload_rejects(punches: DataFrame) -> DataFrame:
@@ -29,11 +28,10 @@ def quality_report(punches: DataFrame, staff: DataFrame) -> DataFrame:
     a later accepted upload also holds, so the stored facts drop them.
     """
     raw = punches.groupBy("upload_id").agg(F.count(F.lit(1)).alias("_raw_rows"))
-    index = A.upload_month_index(punches).cache()
-    verdicts = broadcast_if_small(index.groupBy("upload_id").agg(F.max("has_bad").alias("_rejected")))
-    owners = broadcast_if_small(A.owners_from_index(index).withColumnRenamed("upload_id", "_owner"))
-    names = broadcast_if_small(staff.select("employee_name").distinct()
-                               .withColumn("_known", F.lit(True)))
+    index = A.upload_month_index(punches)
+    verdicts = index.groupBy("upload_id").agg(F.max("has_bad").alias("_rejected"))
+    owners = A.owners_from_index(index).withColumnRenamed("upload_id", "_owner")
+    names = staff.select("employee_name").distinct().withColumn("_known", F.lit(True))
     rows = (A.check_dates(A.drop_copies(punches))
             .withColumn("period", C.period_of_date("day"))
             .join(verdicts, "upload_id", "left")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from timepay.functions import columns as C
 from timepay.operators import attendance as A
-from timepay.sources.sinks import write_daily_facts
+from timepay.sources.sinks import replace_months
 from timepay.sources.tables import PUNCHES
 
 OWNER_ORDER = ["uploaded_at", "upload_id"]
@@ -45,6 +45,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 class UploadStream:
     """Maintains daily facts and monthly tallies from a stream of upload files."""
 
@@ -151,8 +157,16 @@ class UploadStream:
         changed.unpersist()
 
     def _replace_facts(self, new_facts: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        """Rewrite only the (year, month) partitions holding changed employee-months."""
+        """Rewrite only the (year, month) partitions holding changed employee-months.
+
+        The new partitions are staged first.  A batch that is repeated after a
+        stop takes the finished copy, since the table may have lost the
+        partitions that were being replaced.
+        """
         staged_path = self._state(f"staging/batch_id={batch_id}")
+        if path_exists(self.spark, f"{staged_path}/_SUCCESS"):
+            replace_months(self.spark.read.parquet(staged_path), self.facts_dir)
+            return
         months = changed.select(F.year("period").alias("year"),
                                 F.month("period").alias("month")).distinct()
         staged = new_facts.select(*A.EXPORT_COLUMNS)
@@ -164,7 +178,8 @@ class UploadStream:
                       .select(*A.EXPORT_COLUMNS))
             staged = stored.unionByName(staged)
         staged.write.mode("overwrite").parquet(staged_path)
-        write_daily_facts(self.spark.read.parquet(staged_path), self.facts_dir)
+        replace_months(self.spark.read.parquet(staged_path), self.facts_dir)
+        remove_path(self.spark, staged_path)
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, facts_dir: str, state_dir: str,
