@@ -29,7 +29,7 @@ from timepay.llm.words import pieces, texts_of
 END = 0
 SEGMENT = 1 << 16
 #: Fragments whose ids a worker remembers; it encodes the others each time.
-REMEMBERED = 1_000_000
+REMEMBERED = 700_000
 
 SEGMENT_SCHEMA = ("part int, part_start long, n_ids long, doc_ids array<long>, lengths array<int>, "
                   "block_starts array<int>, blocks binary")

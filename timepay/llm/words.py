@@ -64,6 +64,7 @@ def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         last = max(first + 1, int(np.searchsorted(ends, done + PIECE_BYTES, side="right")))
         yield batch.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def _offsets(column: pa.Array) -> np.ndarray:
