@@ -18,3 +18,16 @@ def test_run_writes_a_job(spark, data_dir, scratch):
     assert spark.read.parquet(out).count() > 0
     assert main(["run", "deduction_totals", "--tables", os.path.join(data_dir, "sf0.001"),
                  "--param", "year=2025", "--show", "1"]) == 0
+
+
+def test_payroll_from_csv_files_alone(spark, scratch):
+    # Made-up time-clock and master rows.
+    clock, staff, folder = (os.path.join(scratch, name) for name in ("clock.csv", "staff.csv", "tables"))
+    with open(clock, "w") as file:
+        file.write("Date,Name,Work Time,Clock In,Clock Out,Absent\n01/02/2024,Bee,08:00,08:00,17:00,\n02/02/2024,Bee,08:00,08:00,17:00,\n")
+    with open(staff, "w") as file:
+        file.write("Employee Name,Employee Type,EPF No,Basic Salary,BRA,Normal Pay Rate,Sunday Pay Rate,Attendance Bonus,Other Allowances,Meal Allowance\n"
+                   "Bee,Floor,E2,24000,3000,1000,1620,1500,0,0\n")
+    assert main(["load-csv", "--clock", clock, "--staff", staff, "--tables", folder]) == 0
+    pay = job_catalog()["payroll_run"](spark, folder).collect()
+    assert [(r.employee_name, int(r.gross)) for r in pay] == [("Bee", 2000)]

@@ -1,5 +1,6 @@
 """Command line: run a job over a folder of input tables.
 
+    python -m timepay load-csv --clock "/data/csv/clock/*.csv" --staff /data/csv/staff.csv --tables /data/tables
     python -m timepay list
     python -m timepay run payroll_run --tables /data/tables --out /data/out/payroll.parquet
     python -m timepay run period_payroll --tables /data/tables --param month=2024-06-01 --show 20
@@ -55,6 +56,11 @@ def main(argv: list[str] | None = None) -> int:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
+    lc = sub.add_parser("load-csv", help="write the input tables from CSV files")
+    for flag in ("--clock", "--staff", "--tables"):
+        lc.add_argument(flag, required=True)
+    for flag in ("--deductions", "--holidays", "--staff-types"):
+        lc.add_argument(flag)
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--tables", required=True)
@@ -94,7 +100,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = SparkSession.builder.appName("timepay").getOrCreate()
-    if args.command == "run":
+    if args.command == "load-csv":
+        writers.load_csv_tables(spark, args.tables, args.clock, args.staff, args.deductions, args.holidays, args.staff_types)
+    elif args.command == "run":
         df = job_catalog()[args.job](spark, args.tables, **_params(args.param))
         if args.out:
             df.write.mode("errorifexists").format(args.format).option("header", "true").save(args.out)

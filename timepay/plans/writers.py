@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from timepay.operators import attendance as A
 from timepay.operators.quality import upload_rejects
 from timepay.plans import attendance_jobs, payroll_jobs
-from timepay.sources import sinks
+from timepay.sources import csv_files, sinks, tables
 from timepay.sources.tables import Tables
 
 
@@ -62,3 +62,23 @@ def payroll_from_stored_facts(spark: SparkSession, root: str, facts_dir: str,
     facts = read_daily(spark, facts_dir, periods)
     monthly = A.monthly_attendance_from_facts(facts, t.public_holidays)
     return run_payroll(monthly, t.staff, t.staff_types, t.pay_deductions)
+
+
+def load_csv_tables(spark: SparkSession, root: str, clock: str, staff: str, deductions: str | None = None,
+                    holidays: str | None = None, staff_types: str | None = None) -> None:
+    """Write the input tables of all jobs from CSV files, into a folder without tables.
+
+    ``staff_types`` is a Parquet table; without it every employee is paid by the
+    day.  Tables without a file are empty.
+    """
+    files = {"staff": staff, "pay_deductions": deductions, "public_holidays": holidays}
+    for name, schema in tables.SCHEMAS.items():
+        if name == "punches":
+            table = csv_files.read_clock_csv(spark, clock)
+        elif name == "staff_types" and staff_types:
+            table = spark.read.schema(schema).parquet(staff_types)
+        elif files.get(name):
+            table = csv_files.read_table_csv(spark, files[name], name)
+        else:
+            table = spark.createDataFrame([], schema)
+        sinks.write_new_table(table, tables.table_path(root, name))
