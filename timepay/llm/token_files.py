@@ -29,7 +29,7 @@ from timepay.llm.words import pieces, texts_of
 END = 0
 SEGMENT = 1 << 16
 #: Fragments whose ids a worker remembers; it encodes the others each time.
-REMEMBERED = 700_000
+REMEMBERED = 500_000
 
 SEGMENT_SCHEMA = ("part int, part_start long, n_ids long, doc_ids array<long>, lengths array<int>, "
                   "block_starts array<int>, blocks binary")
@@ -76,8 +76,8 @@ class Encoder:
     def _encoded(self, fragments: list[str]) -> list[bytes]:
         found = list(map(self.known.get, fragments))
         new = [i for i, ids in enumerate(found) if ids is None]
-        for first in range(0, len(new), 50_000):
-            some = new[first : first + 50_000]
+        for first in range(0, len(new), 10_000):
+            some = new[first : first + 10_000]
             for i, encoded in zip(some, self.tokenizer.encode_batch_fast([fragments[i] for i in some], add_special_tokens=False)):
                 found[i] = array("I", encoded.ids).tobytes()
         room = max(0, REMEMBERED - len(self.known))
