@@ -109,6 +109,27 @@ def test_scores_favour_texts_like_the_target(docs):
     assert lm_scoring.cross_entropy_difference(docs.limit(0), docs).count() == 0
 
 
+def test_rare_words_count_and_repeated_rows_stay(spark):
+    common = [f"w{i}" for i in range(1500)]
+    rows = [(i, " ".join(common)) for i in range(12)]
+    rows += [(i, f"{common[i]} {'good' if i % 2 else 'bad'} {common[i + 40]}") for i in range(20, 40)] + [(39, rows[0][1]), (None, "bad"), (None, "good")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = lm_scoring.cross_entropy_difference(docs, docs.where("doc_id between 20 and 38 and doc_id % 2 = 1")).collect()
+    assert Counter(r.doc_id for r in found) == Counter(i for i, _ in rows)
+    bad, good = ([r.difference for r in found if r.n_words == 3 and r.doc_id % 2 == odd] for odd in (0, 1))
+    assert max(good) < min(bad)
+    good, bad = sorted(r.difference for r in found if r.doc_id is None)
+    assert good < bad - 0.5
+
+
+def test_lookup_in_memory_and_join_give_equal_scores(docs, monkeypatch):
+    chosen = docs.where("doc_id % 2 = 1")
+    want = {r.doc_id: tuple(r) for r in lm_scoring.cross_entropy_difference(docs, chosen).collect()}
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 20)
+    for r in lm_scoring.cross_entropy_difference(docs, chosen).collect():
+        assert tuple(r) == pytest.approx(want[r.doc_id])
+
+
 def test_url_rules_and_regression(spark):
     pages = spark.createDataFrame([(1, "https://A.example.com/en/x?q=/es/"), (2, "http://www.example.com/en/"), (3, "http://b.net/es/1"), (4, "x.com/"),
                                    (5, None), (6, "http://bad.org/spam/9#top"), (7, "http://fine.org/news/9"), (8, "http://c.com?x")], "page_id int, url string")

@@ -2,115 +2,186 @@
 
 Two bigram models with one vocabulary, the same smoothing and the same word limits are counted over all documents:
 the target model over the chosen ones, the background model over all.  A document's score is the mean
-difference of their losses over its words; the lower, the more it resembles the target.
+difference of their losses over its words and its end; the lower, the more it resembles the target.
 
-Words outside the vocabulary count as one unknown word.  Null, empty and blank texts have no score.
+The vocabulary holds every word that occurs LEAST times or more in all documents together; the others count as one
+unknown word.  Pairs of words that occur as often are evidence of their own; any other word is expected after its
+neighbour as often as overall.  With c(v, w) for such pairs, c(v) for their sum over w, and p(w) for a word's share of
+all words, the chance of w after v is (c(v, w) + SMOOTHING p(w)) / (c(v) + SMOOTHING).  Its logarithm is a sum of one
+value for each word and one for each pair, so a document is scored by joining its words and pairs to a table of values.
+
+Words and pairs that make up a millionth of all words are few and are looked up in memory, so none that reaches the join
+is frequent.  A bit map of fixed size keeps most pairs without a value out of the join.  Neither changes a score.
+
+Null, empty and blank texts have no score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepay.llm.words import Words, pieces, texts_of, word_hashes, words_of
+from timepay.llm.storage import stored
+from timepay.llm.words import mix, pieces, texts_of, word_hashes, words_of
 
-#: Most frequent words that have a place of their own in the models.
-VOCABULARY = 1000
+#: Occurrences in all documents from which a word or a pair has a place of its own in the models.
+LEAST = 5
 #: Weight of a word's overall frequency when its frequency after another word is estimated.
 SMOOTHING = 50.0
+#: A word or pair is looked up in memory if it occurs at least once in so many words.
+FREQUENT = 1_000_000
+#: The bit map has 64 * 2**MAP_BITS bits.
+MAP_BITS = 20
+#: The hash of a text's end, which counts as a word.
+END = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _words(column: pa.Array) -> Words:
-    return words_of(texts_of(column, lower=True))
+@dataclass
+class Sequence:
+    """The words of several texts, each text followed by its end: places in ``hashes``, and -1 before a first word."""
 
+    text: np.ndarray
+    before: np.ndarray
+    word: np.ndarray
+    hashes: np.ndarray
+    n_words: np.ndarray
 
-def vocabulary(docs: DataFrame) -> np.ndarray:
-    """The hashes of the most frequent words of all documents, in ascending order."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                words = _words(piece.column("text"))
-                count = np.bincount(words.codes, minlength=len(words.vocabulary))
-                yield pa.record_batch({"word": pa.array(word_hashes(words.vocabulary).view(np.int64)), "count": pa.array(count)})
+def sequence(column: pa.Array) -> Sequence:
+    words = words_of(texts_of(column, lower=True))
+    count = np.diff(words.offsets)
+    filled = np.flatnonzero(count)
+    ends = words.offsets[1:][filled]
+    word = np.insert(words.codes.astype(np.int64), ends, len(words.vocabulary))
+    text = np.insert(words.text_of_word(), ends, filled)
+    before = np.append(-1, word)[:-1]
+    before[np.flatnonzero(np.diff(text, prepend=-1))] = -1
+    return Sequence(text, before, word, np.append(word_hashes(words.vocabulary), END), count)
 
-    counts = docs.select("text").mapInArrow(counted, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    top = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    return np.sort(top.select("word").toArrow().column("word").to_numpy().view(np.uint64))
 
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of each pair of hashes; ``PAIR_KEY`` is the same in SQL."""
+    return (before << np.uint64(1) | before >> np.uint64(63)) ^ word
 
-def bigrams(words: Words, known: np.ndarray) -> np.ndarray:
-    """Each word with the one before it as one number: place before * (size + 2) + place.
 
-    Place len(known) is the unknown word, len(known) + 1 the start of a text.
-    """
-    size = len(known)
-    hashes = word_hashes(words.vocabulary)
-    place = np.minimum(np.searchsorted(known, hashes), max(size - 1, 0))
-    places = (np.where(known[place] == hashes, place, size) if size else np.zeros(len(hashes), np.int64))[words.codes]
-    before = np.append(size + 1, places)[: len(places)]
-    before[words.offsets[:-1][np.diff(words.offsets) > 0]] = size + 1
-    return before * (size + 2) + places
+PAIR_KEY = "(shiftleft(before, 1) | shiftrightunsigned(before, 63)) ^ word"
+
 
+def frequencies(docs: DataFrame) -> DataFrame:
+    """Rows (before, word, target, background) with the counts of words and pairs; ``docs`` has text and target.
 
-def loss_tables(docs: DataFrame, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Losses of all bigrams under the target model and the background model; ``docs`` has text and target."""
-    side = len(known) + 2
+    ``before`` is null for a single word, and ``word`` too for all words together.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
-                words = _words(piece.column("text"))
-                codes = bigrams(words, known)
-                chosen = piece.column("target").to_numpy(zero_copy_only=False)[words.text_of_word()]
-                pairs, place = np.unique(codes, return_inverse=True)
-                yield pa.record_batch({"pair": pa.array(pairs), "target": pa.array(np.bincount(place, chosen, len(pairs)).astype(np.int64)),
-                                       "background": pa.array(np.bincount(place, minlength=len(pairs)))})
-
-    counts = docs.select("text", "target").mapInArrow(counted, "pair long, target long, background long").groupBy("pair").agg(
-        F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
-    tables = []
-    for name in ("target", "background"):
-        table = np.zeros(side * side)
-        table[counts.column("pair").to_numpy()] = counts.column(name).to_numpy()
-        table = table.reshape(side, side)
-        overall = (table.sum(axis=0) + 1) / (table.sum() + side)
-        chance = (table + SMOOTHING * overall) / (table.sum(axis=1, keepdims=True) + SMOOTHING)
-        tables.append(-np.log(chance).astype(np.float32).ravel())
-    return tables[0], tables[1]
-
-
-def score(docs: DataFrame, known: np.ndarray, target: np.ndarray, background: np.ndarray) -> DataFrame:
+                s = sequence(piece.column("text"))
+                chosen = piece.column("target").to_numpy(zero_copy_only=False)[s.text].astype(np.int64)
+                side, inner = len(s.hashes), s.before >= 0
+                pairs, count = np.unique((s.before[inner] * side + s.word[inner]) * 2 + chosen[inner], return_counts=True)
+                single = np.bincount(s.word, minlength=side)
+                before = np.concatenate([s.hashes[pairs // 2 // side], np.zeros(side + 1, np.uint64)]).view(np.int64)
+                word = np.concatenate([s.hashes[pairs // 2 % side], s.hashes, END[None]]).view(np.int64)
+                at = np.arange(len(before))
+                yield pa.record_batch({
+                    "before": pa.array(before, mask=at >= len(pairs)), "word": pa.array(word, mask=at == len(at) - 1),
+                    "target": pa.array(np.concatenate([count * (pairs % 2), np.bincount(s.word, chosen, side).astype(np.int64), [chosen.sum()]])),
+                    "background": pa.array(np.concatenate([count, single, [len(s.word)]]))})
+
+    counts = docs.select("text", "target").mapInArrow(counted, "before long, word long, target long, background long")
+    counts = counts.groupBy("before", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    return stored(counts.where(f"background >= {LEAST} or word is null"), "word-counts")
+
+
+def loss_values(counts: DataFrame) -> tuple[DataFrame, tuple[float, float], int]:
+    """What each word and pair adds to a text's two losses, what an unknown word adds, and the number of all words.
+
+    The table has rows (key, target_value, background_value, count).
+    """
+    total = counts.where("word is null").first()
+    words, pairs = counts.where("before is null and word is not null"), counts.where("before is not null")
+    known = words.agg(F.count("*").alias("words"), *(F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in ("target", "background"))).first()
+    sizes = {m: ((total[m] if total else 0) + known.words + 1) for m in ("target", "background")}
+    unknown = tuple(float(-np.log(((total[m] if total else 0) - known[m] + 1) / sizes[m])) for m in sizes)
+    chances = words.select("word", *(((F.col(m) + 1) / F.lit(float(sizes[m]))).alias(f"{m}_chance") for m in sizes), F.col("background").alias("count"))
+    followed = pairs.groupBy(F.col("before").alias("word")).agg(*(F.sum(m).alias(m) for m in sizes))
+    single = chances.join(followed, "word", "left").select(F.col("word").alias("key"), *(
+        (F.log1p(F.coalesce(m, F.lit(0)) / SMOOTHING) - F.log(f"{m}_chance")).alias(f"{m}_value") for m in sizes), "count")
+    double = pairs.join(chances.drop("count"), "word").select(F.expr(PAIR_KEY).alias("key"), *(
+        (-F.log1p(F.col(m) / (SMOOTHING * F.col(f"{m}_chance")))).alias(f"{m}_value") for m in sizes), F.col("background").alias("count"))
+    return stored(single.union(double), "word-values"), unknown, total.background if total else 0
+
+
+def bit_map(keys: DataFrame) -> np.ndarray:
+    """A map with the bit of each key set; the bits of other keys may be set too."""
+    slot, bit = F.shiftrightunsigned("key", 64 - MAP_BITS), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {58 - MAP_BITS}) & 63 as int))")
+    found = keys.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << MAP_BITS, np.uint64)
+    bits[found.column("slot").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return bits
+
+
+def in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (bits[keys >> np.uint64(64 - MAP_BITS)] >> (keys >> np.uint64(58 - MAP_BITS) & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def score(docs: DataFrame, values: DataFrame, unknown: tuple[float, float], total: int) -> DataFrame:
     """Per document: doc_id, n_words, mean losses per word, and their difference."""
-    tables = docs.sparkSession.sparkContext.broadcast((known, target, background))
+    frequent = values.where(F.col("count") * FREQUENT >= total).toArrow()
+    order = np.argsort(frequent.column("key").to_numpy().view(np.uint64))
+    often = [frequent.column(name).to_numpy()[order] for name in ("key", "target_value", "background_value")]
+    rare = values.where(F.col("count") * FREQUENT < total).drop("count")
+    tables = docs.sparkSession.sparkContext.broadcast((often[0].view(np.uint64), often[1:], bit_map(rare)))
+
+    def looked_up(keys: np.ndarray, otherwise: tuple[float, float]) -> tuple[list[np.ndarray], np.ndarray]:
+        """The values of keys, and which of them the join must still find."""
+        known, columns, bits = tables.value
+        place = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+        hit = known[place] == keys if len(known) else np.zeros(len(keys), bool)
+        open_ = ~hit & in_map(bits, keys)
+        return [np.where(open_, 0, np.where(hit, c[place], o) if len(known) else o) for c, o in zip(columns, otherwise)], open_
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, *losses = tables.value
         for batch in batches:
             for piece in pieces(batch):
-                words = _words(piece.column("text"))
-                codes, count = bigrams(words, known), np.diff(words.offsets)
-                text = words.text_of_word()
-                means = [np.bincount(text, table[codes], len(count)) / np.maximum(count, 1) for table in losses]
-                columns = dict(zip(("target_loss", "background_loss", "difference"), (*means, means[0] - means[1])))
-                yield pa.record_batch({"doc_id": piece.column("doc_id"), "n_words": pa.array(count, pa.int64()),
-                                       **{name: pa.array(values, mask=count == 0) for name, values in columns.items()}})
+                s, rows = sequence(piece.column("text")), piece.column("row").to_numpy()
+                inner = np.flatnonzero(s.before >= 0)
+                pairs = pair_keys(s.hashes[s.before[inner]], s.hashes[s.word[inner]])
+                single, open_words = looked_up(s.hashes, unknown)
+                double, open_pairs = looked_up(pairs, (0.0, 0.0))
+                sums = [np.bincount(s.text, one[s.word], len(rows)) + np.bincount(s.text[inner], two, len(rows)) for one, two in zip(single, double)]
+                later = np.flatnonzero(open_words[s.word])
+                keys = np.concatenate([mix(rows.view(np.uint64)), s.hashes[s.word[later]], pairs[open_pairs]]).view(np.int64)
+                more = len(keys) - len(rows)
+                padded = lambda column: pa.concat_arrays([column, pa.nulls(more, column.type)])
+                kind = np.repeat([0, 1, 2], [len(rows), len(later), more - len(later)])
+                yield pa.record_batch({
+                    "row": pa.array(np.concatenate([rows, rows[s.text[later]], rows[s.text[inner[open_pairs]]]])), "key": pa.array(keys),
+                    "is_word": pa.array(kind == 1), "doc_id": padded(piece.column("doc_id")), "n_words": padded(pa.array(s.n_words, pa.int64())),
+                    **{name: padded(pa.array(column)) for name, column in zip(("target_sum", "background_sum"), sums)}})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        scored, f"doc_id {kind}, n_words long, target_loss double, background_loss double, difference double")
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        scored, f"row long, key long, is_word boolean, doc_id {kind}, n_words long, target_sum double, background_sum double")
+    models = list(zip(("target", "background"), unknown))
+    whole = found.join(rare, "key", "left").groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), *(
+        F.sum(F.when(F.col("n_words").isNotNull(), F.col(f"{m}_sum")).otherwise(
+            F.coalesce(f"{m}_value", F.when(F.col("is_word"), F.lit(u)).otherwise(F.lit(0.0))))).alias(m) for m, u in models))
+    means = [F.when(F.col("n_words") > 0, F.col(m) / (F.col("n_words") + 1)) for m, _ in models]
+    return whole.select("doc_id", "n_words", means[0].alias("target_loss"), means[1].alias("background_loss"), (means[0] - means[1]).alias("difference"))
 
 
 def cross_entropy_difference(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """Score all documents against those whose doc_id is in ``chosen``."""
     chosen = chosen.select(F.col("doc_id").alias("chosen_id")).distinct()
     marked = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen_id"), "left")
-    known = vocabulary(docs)
-    return score(docs, known, *loss_tables(marked.select("text", F.col("chosen_id").isNotNull().alias("target")), known))
+    return score(docs, *loss_values(frequencies(marked.select("text", F.col("chosen_id").isNotNull().alias("target")))))
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
