@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -65,3 +66,13 @@ def test_same_components_as_all_pairs(spark):
 def test_little_input(spark, rows):
     found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
     assert [tuple(r) for r in found.collect()] == [(i, 0, i) for i, _ in rows]
+
+
+def test_repeated_rows_shared_and_missing_ids(spark):
+    first, second, third = (" ".join(f"{letter}{i}" for i in range(30)) for letter in "abc")
+    rows = [(1, first), (1, first), (2, first), (2, second), (None, third), (None, third), (7, third), (None, "alone"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.component_id) for r in near_duplicate_components(docs).collect())
+    assert found == Counter([(1, 1), (1, 1), (2, 1), (2, 2), (None, 7), (None, 7), (7, 7), (None, None), (None, None)])
+    kept = Counter(map(tuple, keep_one_of_each(docs).collect()))
+    assert kept == Counter([(1, first), (2, second), (7, third), (None, "alone"), (None, None)])

@@ -191,10 +191,10 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(checked, "links")
 
 
-def near_duplicate_components(docs: DataFrame) -> DataFrame:
+def _components(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id it reaches over links.
 
-    ``docs`` needs doc_id, an integer that no two rows share, and text; other columns are not read.
+    ``docs`` has text and doc_id, an integer that is never null and that no two rows share.
     """
     rows = _keys_and_outlines(docs).withColumn("documents", F.count("*").over(Window.partitionBy("key")))
     rows = stored(rows.where("n_shingles is not null or documents > 1").drop("documents"), "shared-keys")
@@ -224,10 +224,36 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("n_shingles").cast("long"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as a stored table (number, doc); no two rows share a number."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered")
+
+
+def _grouped(numbered: DataFrame) -> DataFrame:
+    """Per row: number, doc_id, n_shingles, and ``kept``, the (doc_id, number) of the row that stands for its component.
+
+    That is the row with the smallest doc_id, and the smallest number among equal ones; null comes last.
+    """
+    found = _components(numbered.select(F.col("number").alias("doc_id"), F.col("doc.text").alias("text"))).toDF("number", "n_shingles", "component")
+    rows = stored(found.join(numbered.select("number", F.col("doc.doc_id").cast("long").alias("doc_id")), "number"), "grouped")
+    kept = rows.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "number")).alias("kept"))
+    return rows.join(kept, "component").drop("component")
+
+
+def near_duplicate_components(docs: DataFrame) -> DataFrame:
+    """Per row: doc_id, n_shingles, and component_id, the smallest doc_id it reaches over links.
+
+    ``docs`` needs doc_id, an integer, and text; other columns are not read.  Rows may repeat, share a doc_id or have none:
+    each is a document of its own.  A component_id is null if no row of the component has a doc_id.
+    """
+    return _grouped(_numbered(docs.select("doc_id", "text"))).select("doc_id", "n_shingles", F.col("kept.doc_id").alias("component_id"))
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest doc_id of their component, with all their columns."""
-    copies = near_duplicate_components(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each component, that with the smallest doc_id, with all its columns."""
+    numbered = _numbered(docs)
+    copies = _grouped(numbered).where("kept.number <> number").select("number")
+    return numbered.join(copies, "number", "left_anti").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
