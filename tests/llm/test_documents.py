@@ -158,6 +158,18 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonyms.pseudonymised(days, "key1").select("text").distinct().count() == 146_097
 
 
+def test_pseudonyms_of_cards_in_runs_and_usual_forms(spark):
+    # Made-up personal data.
+    texts = ["4111 1111 1111 1111 12/27", "4111111111111111 123", "77 4111-1111-1111-1111 2024-01-05", "+33 6 12 34 56 78", "+49 30 1234567",
+             "(555) 123-4567", "06 12 34 56 78", "31.12.2024", "31/12/2024", "12/31/2024", "1.2.2024", "99.99.2024"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = [tuple(r)[1:] for r in pseudonyms.pseudonymised(docs, "key1").orderBy("doc_id").collect()]
+    assert [n for _, n in rows] == [1, 1, 2, *[1] * 8, 0]
+    new = [text for text, _ in rows]
+    assert new[0].endswith(" 12/27") and new[1].endswith(" 123") and new[0][:19].replace(" ", "") == new[1][:16] != "4111111111111111"
+    assert all(re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(new[:10], texts)) and new[11] == texts[11]
+
+
 def test_forest_tells_secrets_from_long_words(spark):
     # Made-up credentials among long harmless words.
     secret = lambda: "".join(draw.choice("0123456789abcdef") for _ in range(32))
