@@ -102,6 +102,12 @@ def test_languages_of_unseen_texts(docs):
     assert {r.lang_pred for r in language.predict(docs, {}).collect()} == {"und"}
 
 
+def test_rare_languages_have_a_dictionary(spark):
+    rows = [(i, sentence("aa", 20), "aa") for i in range(300)] + [(1000 + i, f"rare{chr(97 + i)} words", f"r{i}") for i in range(5)]
+    found = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 30)
+    assert set(found) == {"aa", "r0", "r1", "r2", "r3", "r4"}
+
+
 def test_scores_favour_texts_like_the_target(docs):
     found = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(docs, docs.where("doc_id >= 9 and doc_id % 2 = 1")).collect()}
     assert all(found[i].difference is None for i in range(3))

@@ -18,11 +18,11 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepay.llm.storage import sample_by_hash, stored
+from timepay.llm.storage import stored
 from timepay.llm.words import pieces
 
 UNKNOWN = "und"
-#: Labelled documents used for the dictionaries, at most about so many.
+#: Labelled documents used for each language's dictionary, at most about so many; a language with fewer is used whole.
 TRAINING_ROWS = 10_000
 DICTIONARY_BYTES = 8192
 #: Texts are compressed in parts of this length, so that the dictionary keeps its weight in long ones.
@@ -42,9 +42,12 @@ def held_out(doc_id: Column) -> Column:
 
 def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, bytes]:
     """A dictionary for each language of ``docs`` (doc_id, text, lang), its most frequent words last."""
-    sample = sample_by_hash(docs.where("lang is not null and text is not null").select("doc_id", "text", "lang"), "doc_id", rows)
+    labelled = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
+    share = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 40)) / (1 << 40)
+    sample = labelled.join(F.broadcast(sizes), "lang").where((F.col("documents") <= rows) | (share * F.col("documents") < rows))
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
-    counts = stored(words.groupBy("lang", "word").count().where("count > 1"), "word-counts")
+    counts = stored(words.groupBy("lang", "word").count(), "word-counts")
     langs = sorted(r.lang for r in counts.select("lang").distinct().collect())
     dictionaries = {}
     for lang in langs:
