@@ -186,3 +186,15 @@ def test_forest_tells_secrets_from_long_words(spark):
     labelled = found.where("doc_id < 60").selectExpr("doc_id", "start", "doc_id % 2 = 1 AS secret")
     assert {r.doc_id for r in secret_scan.find_secrets(docs, labelled).collect()} == set(range(1, 120, 2))
     assert secret_scan.find_secrets(docs, labelled.limit(0)).count() == 120
+
+
+def test_short_secrets_with_punctuation(spark):
+    # Made-up passwords and harmless settings.
+    password = lambda: "".join(draw.choice("AbC3!9$xQ7") for _ in range(draw.randint(8, 12)))
+    rows = [(i, f"run password={password()} now" if i % 2 else f"run colour={draw.choice(LEXICON['aa'])} now", None) for i in range(120)]
+    rows += [(200, "password=S3cret!2024", None), (201, """key: "a b's" 'x;y' pin: 12#4""", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = secret_scan.candidates(docs)
+    assert {(r.start, r.candidate) for r in found.where("doc_id >= 200").collect()} == {(9, "S3cret!2024"), (6, "a b's"), (14, "x;y"), (24, "12#4")}
+    labelled = found.where("doc_id < 60").selectExpr("doc_id", "start", "doc_id % 2 = 1 AS secret")
+    assert {r.doc_id for r in secret_scan.find_secrets(docs.where("doc_id < 201"), labelled).collect()} == {*range(1, 120, 2), 200}

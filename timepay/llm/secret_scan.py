@@ -1,6 +1,7 @@
-"""Secret scan: long unbroken strings that are credentials, told from harmless ones by a random forest.
+"""Secret scan: strings that are credentials, told from harmless ones by a random forest.
 
-Candidates are runs of CANDIDATE characters.  The forest sees their length and characters, how often the kind of
+Candidates are whole values after an assignment or between quotes, of any length and with any punctuation, and long
+unbroken runs of letters, digits and a few signs elsewhere.  The forest sees their length and characters, how often the kind of
 character changes, how much of them common words cover, where the document comes from, and the words around.
 It is trained on labelled findings.
 
@@ -18,7 +19,15 @@ from pyspark.sql import functions as F
 
 from timepay.llm.storage import sample_by_hash, stored
 
-CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
+#: Java pattern of the candidates: a quoted value after = or :, a bare one after = or a colon and space, a quoted word, a long run.
+CANDIDATE = "|".join([
+    r"""(?<=[=:] {0,2}")[^"\n]+(?=")""",
+    r"""(?<=[=:] {0,2}')[^'\n]+(?=')""",
+    r"""(?<=\w {0,2}= {0,2})[^\s"'=]\S*""",
+    r"""(?<=\w: {1,2})[^\s"']\S*""",
+    r"""(?<=["'])[^\s"']+(?=["'])""",
+    r"[A-Za-z0-9+/_\-]{16,}",
+])
 #: Characters before and after a candidate whose words count as its neighbours.
 CONTEXT = 24
 #: Labelled findings used for training, and documents used to find common words, at most about so many.
