@@ -77,6 +77,11 @@ def test_a_repeated_batch_changes_nothing(spark, scratch):
     assert sorted(map(tuple, filter_audit.every_order(audit.counters(spark)).collect())) == expected()
 
 
+def test_table_in_one_file(spark, data_dir):
+    found = filter_audit.document_filters(spark, f"{data_dir}/odd").where("filter_order = 'ABCDE' and step = 1")
+    assert sum(row.kept + row.removed for row in found.collect()) == spark.read.parquet(f"{data_dir}/odd/documents.parquet").count()
+
+
 def test_no_documents(spark, scratch):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

@@ -134,7 +134,9 @@ def audit_files(spark: SparkSession, path: str, labels: DataFrame, batches: int
     files = -(-len(table.inputFiles()) // batches) or 1
     folder = new_folder(spark, "filter-audit")
     audit = Audit(f"{folder}/tables", labels)
-    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(path)
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    source = f"{parent}/{{{name}}}"  # a pattern, as a stream takes a table of one file only so
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(source)
     query = stream.writeStream.foreachBatch(audit.add).option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     query.awaitTermination()
     return every_order(audit.counters(spark))
