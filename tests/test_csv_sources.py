@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from timepay.operators.attendance import filter_attendance
 from timepay.operators.joins import append
-from timepay.sources.csv_files import read_clock_csv, read_daily, read_table_csv
-from timepay.sources.sinks import write_daily_facts
+from timepay.sources.csv_files import read_clock_csv, read_table_csv
 from timepay.plans import attendance_jobs
 
 
@@ -70,15 +69,8 @@ def test_master_csv_optional_columns_and_bad_values(spark, scratch):
     assert hrows[0].holiday_date.isoformat() == "2025-05-12" and hrows[1].holiday_date is None
 
 
-def test_read_daily_prunes_months(spark, data_dir, scratch):
-    root = os.path.join(data_dir, "sf0.001")
-    facts = attendance_jobs.attendance_export(spark, root)
-    out = os.path.join(scratch, "facts")
-    write_daily_facts(facts, out)
-    june = read_daily(spark, out, periods=["2024-06-01"])
-    assert june.count() == facts.where((F.col("year") == 2024) & (F.col("month") == 6)).count()
-    plan = june._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan
+def test_chosen_attendance_and_appended_rows(spark, data_dir):
+    facts = attendance_jobs.attendance_export(spark, os.path.join(data_dir, "sf0.001"))
     no_sun = filter_attendance(facts, period="2024-06-01", include_sundays=False)
     assert no_sun.where(F.dayofweek("work_date") == 1).count() == 0
     both = append(facts.select("upload_id", "row_no"), facts.select("row_no"))

@@ -36,13 +36,13 @@ def test_deduction_upsert_rules_and_idempotence(spark):
         (2, "Cid", 2025, "July", D("300"), None),
         (3, "Cid", 2025, "July", D("500"), None),
         (4, "Cid", 2025, "July", None, None)], DEDUCTION_CHANGES)
-    once = Dd.upsert_deductions(stored, changes)
+    once = Dd.upsert_deductions(stored, changes).drop("seq")
     assert _sorted(once) == sorted([
         ("Ann", 2025, "June", D("4000"), D("0")), ("Ann", 2025, "June", D("10"), D("0")),
         ("Bob", 2025, "May", D("1"), D("2")), ("Cid", 2025, "July", D("500"), D("0"))])
-    again = Dd.upsert_deductions(once.withColumn("seq", F.monotonically_increasing_id()), changes)
+    again = Dd.upsert_deductions(once.withColumn("seq", F.monotonically_increasing_id()), changes).drop("seq")
     assert _sorted(again) == _sorted(once)
-    adv = Dd.set_advances(stored, changes)
+    adv = Dd.set_advances(stored, changes).drop("seq")
     assert ("Ann", 2025, "June", D("4000"), D("1000")) in _sorted(adv)
 
 
@@ -58,7 +58,7 @@ def test_loans_expand_validate_and_replace(spark):
         (1, "2025-11-01", 4), (1, "2025-12-01", 4), (1, "2026-01-01", 4), (1, "2026-02-01", 4),
         (2, "2026-01-01", 1)]
     stored = spark.createDataFrame([("Ann", 2026, "January", D("700"), D("5"), 1)], PAY_DEDUCTIONS)
-    applied = _sorted(Dd.apply_loans(stored, loans))
+    applied = _sorted(Dd.apply_loans(stored, loans).drop("seq"))
     assert ("Ann", 2026, "January", D("700"), D("900")) in applied
     assert ("Ann", 2025, "November", D("0"), D("500")) in applied and len(applied) == 4
     overlap = Dd.loan_overlaps(loans).collect()

@@ -1,8 +1,5 @@
 """Results that must hold when inputs change, runs stop midway or values are out of range."""
 
-import os
-import shutil
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +9,8 @@ from timepay.operators import attendance as A
 from timepay.operators import costs
 from timepay.operators.deductions import deduction_report
 from timepay.plans import attendance_jobs
-from timepay.sources.sinks import write_daily_facts
 from timepay.sources.tables import PAY_DEDUCTIONS, PUBLIC_HOLIDAYS, PUNCHES, STAFF
+from timepay.sources.versions import Change
 from timepay.streaming import ingest
 
 
@@ -42,33 +39,17 @@ def test_every_rank_once_on_a_large_table(spark):
     assert order == sorted(order)
 
 
-def test_writing_one_person_keeps_the_others(spark, scratch):
-    facts = A.export_facts(A.kept_rows(_punches(spark)))
-    table = f"{scratch}/facts"
-    write_daily_facts(facts, table)
-    before = {tuple(r) for r in spark.read.parquet(table).select(*facts.columns).collect()}
-    name, year, month = facts.select("employee_name", "year", "month").first()
-    mine = (F.col("employee_name") == name) & (F.col("year") == year) & (F.col("month") == month)
-    write_daily_facts(facts.where(mine), table)
-    assert {tuple(r) for r in spark.read.parquet(table).select(*facts.columns).collect()} == before
-    assert os.listdir(scratch) == ["facts"]
-
-
-def test_stream_survives_a_stop_while_months_are_replaced(spark, scratch, monkeypatch):
+def test_stream_survives_a_stop_before_its_batch_is_visible(spark, scratch, monkeypatch):
     stream = ingest.UploadStream(spark, f"{scratch}/facts", f"{scratch}/state", spark.createDataFrame([], PUBLIC_HOLIDAYS))
     stream.process(_upload(spark, 1, "A", "01/02/2024"), 0)
-    whole = ingest.replace_months
-
-    def stopped(facts, root):
-        shutil.rmtree(f"{scratch}/facts/year=2024/month=2")
-        raise RuntimeError("stopped")
-
-    monkeypatch.setattr(ingest, "replace_months", stopped)
-    with pytest.raises(RuntimeError):
-        stream.process(_upload(spark, 2, "B", "01/02/2024"), 1)
-    monkeypatch.setattr(ingest, "replace_months", whole)
+    names = lambda: sorted(r.employee_name for r in ingest.current_facts(spark, f"{scratch}/facts").collect())
+    with monkeypatch.context() as patch:
+        patch.setattr(Change, "commit", lambda self: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            stream.process(_upload(spark, 2, "B", "01/02/2024"), 1)
+    assert names() == ["A"]
     stream.process(_upload(spark, 2, "B", "01/02/2024"), 1)
-    assert sorted(r.employee_name for r in ingest.current_facts(spark, f"{scratch}/facts").collect()) == ["A", "B"]
+    assert names() == ["A", "B"]
 
 
 def test_durations_out_of_range_count_as_none(spark):

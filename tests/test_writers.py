@@ -12,19 +12,6 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_daily_facts_round_trip_and_rerun(spark, data_dir, scratch):
-    root = os.path.join(data_dir, "odd")
-    facts_dir, rejects_dir = os.path.join(scratch, "facts"), os.path.join(scratch, "rejects")
-    writers.export_daily_facts(spark, root, facts_dir, rejects_dir)
-    first = spark.read.parquet(facts_dir)
-    expected = _rows(attendance_jobs.attendance_export(spark, root))
-    assert _rows(first.select(*attendance_jobs.A.EXPORT_COLUMNS)) == expected
-    writers.export_daily_facts(spark, root, facts_dir, os.path.join(scratch, "rejects2"))
-    again = spark.read.parquet(facts_dir).select(*attendance_jobs.A.EXPORT_COLUMNS)
-    assert _rows(again) == expected
-    assert spark.read.parquet(rejects_dir).count() == attendance_jobs.upload_date_rejects(spark, root).count()
-
-
 def test_payroll_partial_rerun_replaces_only_its_periods(spark, data_dir, scratch):
     root = os.path.join(data_dir, "odd")
     out = os.path.join(scratch, "payroll")
@@ -63,14 +50,3 @@ def test_payslip_folders_one_per_period(spark, data_dir, scratch):
     for d in dirs:
         assert any(f.startswith("part-") for f in os.listdir(os.path.join(folder, d)))
     assert spark.read.text(folder).count() == slips.count()
-
-
-def test_payroll_from_stored_facts_equals_payroll_from_punches(spark, data_dir, scratch):
-    root = os.path.join(data_dir, "odd")
-    facts_dir = os.path.join(scratch, "facts")
-    writers.export_daily_facts(spark, root, facts_dir, os.path.join(scratch, "rejects"))
-    stored = writers.payroll_from_stored_facts(spark, root, facts_dir)
-    assert _rows(stored) == _rows(payroll_jobs.payroll_run(spark, root))
-    june = writers.payroll_from_stored_facts(spark, root, facts_dir, ["2024-06-01"])
-    want = payroll_jobs.payroll_run(spark, root).where(F.col("period") == "2024-06-01")
-    assert _rows(june) == _rows(want)

@@ -4,7 +4,7 @@
     python -m timepay list
     python -m timepay run payroll_run --tables /data/tables --out /data/out/payroll.parquet
     python -m timepay run period_payroll --tables /data/tables --param month=2024-06-01 --show 20
-    python -m timepay export-facts --tables /data/tables --facts /data/facts --rejects /data/rejects
+    python -m timepay export-facts --tables /data/tables --facts /data/facts
     python -m timepay payroll --tables /data/tables --out /data/payroll --skipped /data/skipped
     python -m timepay payroll --tables /data/tables --facts /data/facts --month 2024-06-01 \
         --out /data/payroll
@@ -28,12 +28,12 @@ from timepay.plans import attendance_jobs, master_jobs, payroll_jobs, writers
 def job_catalog() -> dict:
     """Every job function taking (spark, root, **params), by name."""
     jobs = {}
-    for module in (attendance_jobs, payroll_jobs, master_jobs):
+    for module in (attendance_jobs, payroll_jobs, master_jobs, writers):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "root"] and signature.return_annotation == "DataFrame":
                 jobs[name] = fn
     return jobs
 
@@ -68,10 +68,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet")
     run.add_argument("--param", action="append")
     run.add_argument("--show", type=int, default=0)
-    ef = sub.add_parser("export-facts", help="write daily facts and rejected uploads")
+    ef = sub.add_parser("export-facts", help="store daily facts and rejected uploads")
     ef.add_argument("--tables", required=True)
     ef.add_argument("--facts", required=True)
-    ef.add_argument("--rejects", required=True)
+    ef.add_argument("--after", help="only uploads that arrived after this moment (earlier ones are stored already)")
+    ef.add_argument("--until", help="only uploads that had arrived by this moment")
     pr = sub.add_parser("payroll", help="write payroll by period and the people skipped")
     pr.add_argument("--tables", required=True)
     pr.add_argument("--out", required=True)
@@ -109,12 +110,12 @@ def main(argv: list[str] | None = None) -> int:
         if args.show or not args.out:
             df.show(args.show or 20, truncate=False)
     elif args.command == "export-facts":
-        writers.export_daily_facts(spark, args.tables, args.facts, args.rejects)
+        writers.load_uploads(spark, args.tables, args.facts, args.after, args.until)
     elif args.command == "payroll":
         from timepay.sources.sinks import write_payroll, write_rejects
 
         if args.facts:
-            pay = writers.payroll_from_stored_facts(spark, args.tables, args.facts, args.month)
+            pay = writers.payroll_from_facts(spark, args.tables, args.facts, args.month)
         else:
             pay = payroll_jobs.payroll_run(spark, args.tables)
         write_payroll(pay, args.out)

@@ -145,6 +145,11 @@ def html_escape(c: str | Column) -> Column:
     return c
 
 
+def stored_order(seq: str | Column) -> Column:
+    """A row's place in stored order; rows added since, which have none yet, come last."""
+    return F.coalesce(col_or(seq), F.lit((1 << 63) - 1))
+
+
 def money_type(scale: int = 2) -> str:
     return f"decimal(18,{scale})"
 

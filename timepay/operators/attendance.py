@@ -182,7 +182,7 @@ def early_hours(clock_out: Column, policy: PayPolicy = DEFAULT_POLICY) -> Column
 
 
 def export_facts(kept: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Stored daily facts: one narrow projection, day credit on exact hours."""
+    """Stored daily facts: one narrow projection, day credit on exact hours; a missing work time is 0:00."""
     cin, cout = impute_punches(F.col("clock_in"), F.col("clock_out"), True, policy)
     att = C.hours_from_duration(F.col("work_time"))
     return (kept
@@ -191,7 +191,7 @@ def export_facts(kept: DataFrame, policy: PayPolicy = DEFAULT_POLICY) -> DataFra
                 "upload_id", "row_no", "employee_name",
                 F.col("day").alias("work_date"),
                 C.day_name("day").alias("day_name"),
-                "work_time", "clock_in", "clock_out",
+                F.coalesce("work_time", F.lit("0:00")).alias("work_time"), "clock_in", "clock_out",
                 C.is_absent("absent").alias("absent"),
                 "att_hours",
                 C.round_even_int(F.col("att_hours")).alias("att_rounded"),
@@ -210,7 +210,7 @@ def holiday_date_set(holidays: DataFrame) -> DataFrame:
     """
     return (holidays.where(F.col("holiday_date").isNotNull())
             .groupBy("holiday_date")
-            .agg(F.min_by("holiday_name", "seq").alias("holiday_name")))
+            .agg(F.min_by("holiday_name", C.stored_order("seq")).alias("holiday_name")))
 
 
 def dashboard_facts(kept: DataFrame, holidays: DataFrame,

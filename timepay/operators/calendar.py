@@ -96,6 +96,21 @@ def add_holidays(holidays: DataFrame, edits: DataFrame) -> DataFrame:
     return global_position(stored.unionByName(adds), order, "position").drop("origin", "order_id")
 
 
+def apply_holiday_edits(holidays: DataFrame, edits: DataFrame) -> DataFrame:
+    """The holiday table after 'add' and 'delete' edits in edit_id order: the last valid edit of a date decides.
+
+    Stored rows of a date that stays a holiday are kept as they are; added rows have no ``seq``.
+    """
+    last = (valid_edits(edits, "add").unionByName(valid_edits(edits, "delete"))
+            .groupBy("edit_date").agg(F.max_by(F.struct("action", "holiday_name"), "edit_id").alias("last"))
+            .select(F.col("edit_date").alias("holiday_date"), "last.*"))
+    deleted = last.where("action = 'delete'")
+    added = (last.where("action = 'add'").join(holidays, "holiday_date", "left_anti")
+             .select("holiday_date", "holiday_name", F.year("holiday_date").alias("year"),
+                     C.month_name("holiday_date").alias("month"), F.lit(None).cast("long").alias("seq")))
+    return holidays.join(deleted, "holiday_date", "left_anti").select(*added.columns).unionByName(added)
+
+
 def replace_holidays(edited: DataFrame) -> DataFrame:
     """The edited table cleaned: first row per date (null included), year and month re-derived."""
     first = (edited.groupBy("holiday_date")

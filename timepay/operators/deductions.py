@@ -23,7 +23,7 @@ def _zero() -> Column:
 
 def charged_deductions(deductions: DataFrame) -> DataFrame:
     """The row payroll charges for each key: the lowest seq, amounts as stored."""
-    first = F.min_by(F.struct("advance", "loan", "seq"), "seq").alias("_first")
+    first = F.min_by(F.struct("advance", "loan", "seq"), C.stored_order("seq")).alias("_first")
     return (deductions.groupBy(*DEDUCTION_KEY).agg(first)
             .select(*DEDUCTION_KEY, "_first.advance", "_first.loan", F.col("_first.seq").alias("seq")))
 
@@ -39,18 +39,19 @@ def upsert_deductions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     Each field ends as the last non-null change value, else the stored value
     (a stored null stays null), else 0 for a key that had no stored row.  Every
     stored row of a changed key is updated; untouched rows pass through.
-    Applying the same batch twice gives the same table.
+    Applying the same batch twice gives the same table.  ``seq`` stays as stored
+    and is null on added rows.
     """
     latest = changes.groupBy(*DEDUCTION_KEY).agg(_last_given("advance"), _last_given("loan"))
-    updated = (stored.select(*DEDUCTION_COLUMNS)
+    updated = (stored.select(*DEDUCTION_COLUMNS, "seq")
                .join(latest, DEDUCTION_KEY, "left")
                .select(*DEDUCTION_KEY,
                        F.coalesce("new_advance", "advance").alias("advance"),
-                       F.coalesce("new_loan", "loan").alias("loan")))
+                       F.coalesce("new_loan", "loan").alias("loan"), "seq"))
     inserted = (latest.join(stored.select(*DEDUCTION_KEY).distinct(), DEDUCTION_KEY, "left_anti")
                 .select(*DEDUCTION_KEY,
                         F.coalesce("new_advance", _zero()).alias("advance"),
-                        F.coalesce("new_loan", _zero()).alias("loan")))
+                        F.coalesce("new_loan", _zero()).alias("loan"), F.lit(None).cast("long").alias("seq")))
     return updated.unionByName(inserted)
 
 
@@ -99,12 +100,12 @@ def apply_loans(stored: DataFrame, loans: DataFrame) -> DataFrame:
             .select("employee_name", F.year("period").alias("year"),
                     C.month_name("period").alias("month"),
                     F.col("instalment").alias("new_loan")))
-    updated = (stored.select(*DEDUCTION_COLUMNS).join(wins, DEDUCTION_KEY, "left")
+    updated = (stored.select(*DEDUCTION_COLUMNS, "seq").join(wins, DEDUCTION_KEY, "left")
                .select(*DEDUCTION_KEY, "advance",
                        F.when(F.col("new_loan").isNotNull(), F.col("new_loan"))
-                        .otherwise(F.col("loan")).alias("loan")))
+                        .otherwise(F.col("loan")).alias("loan"), "seq"))
     added = (wins.join(stored.select(*DEDUCTION_KEY).distinct(), DEDUCTION_KEY, "left_anti")
-             .select(*DEDUCTION_KEY, _zero().alias("advance"), F.col("new_loan").alias("loan")))
+             .select(*DEDUCTION_KEY, _zero().alias("advance"), F.col("new_loan").alias("loan"), F.lit(None).cast("long").alias("seq")))
     return updated.unionByName(added)
 
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepay.functions import columns as C
 from timepay.policy import DEFAULT_POLICY, PayPolicy
 from timepay.sources.tables import STAFF_MONEY
 
@@ -21,7 +22,7 @@ def staff_current(staff: DataFrame) -> DataFrame:
     map side and a name with many rows never needs sorting in one task.
     """
     rest = [c for c in STAFF_COLUMNS if c != "employee_name"]
-    first = F.min_by(F.struct(*rest), "seq").alias("_first")
+    first = F.min_by(F.struct(*rest), C.stored_order("seq")).alias("_first")
     return (staff.groupBy("employee_name").agg(first)
             .select("employee_name", *[F.col("_first." + c).alias(c) for c in rest]))
 
@@ -99,6 +100,7 @@ def upsert_staff(staff: DataFrame, changes: DataFrame, types: DataFrame,
     Each field of a changed name is its last non-null accepted value, else the
     name's current stored value, else the preset of the resolved type (money
     fields).  A changed name ends with one row; other names keep their rows.
+    ``seq`` stays as stored and is null for new names.
     """
     checked = change_problems(changes, types)
     rejected = checked.where(F.size("problems") > 0).select(
@@ -125,10 +127,11 @@ def upsert_staff(staff: DataFrame, changes: DataFrame, types: DataFrame,
         F.coalesce("new_epf_no", "epf_no").alias("epf_no"),
         *[F.coalesce("new_" + c, c, "preset_" + c).alias(c) for c in STAFF_MONEY],
         F.coalesce("new_department", "department").alias("department"),
+        "seq",
     )
     untouched = staff.join(latest.select("employee_name"), "employee_name", "left_anti")
     out = untouched.select(*resolved.columns).unionByName(resolved)
-    out = with_pay_rates(out, policy).select(*UPSERT_COLUMNS)
+    out = with_pay_rates(out, policy).select(*UPSERT_COLUMNS, "seq")
     return out, rejected
 
 

@@ -55,7 +55,7 @@ imputed AS (
 ),
 facts AS (
     SELECT upload_id, row_no, employee_name, day AS work_date, dayname(day) AS day_name,
-           work_time,
+           coalesce(work_time, '0:00') AS work_time,
            CASE WHEN in_missing AND out_missing THEN '00:00' WHEN in_missing THEN '08:00'
                 ELSE trim(in1) END AS clock_in,
            CASE WHEN in_missing AND out_missing THEN '00:00' WHEN out_missing THEN '17:00'

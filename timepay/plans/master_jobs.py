@@ -53,7 +53,7 @@ def staff_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The new master after applying the batch of master edits."""
     t = Tables(spark, root)
     new, _rejected = S.upsert_staff(t.staff, t.staff_changes, t.staff_types)
-    return new
+    return new.drop("seq")
 
 
 def staff_upsert_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -86,13 +86,13 @@ def repeated_deduction_keys(spark: SparkSession, root: str) -> DataFrame:
 def deduction_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The deductions table after merging the batch of deduction edits."""
     t = Tables(spark, root)
-    return D.upsert_deductions(t.pay_deductions, t.deduction_changes)
+    return D.upsert_deductions(t.pay_deductions, t.deduction_changes).drop("seq")
 
 
 def advance_entry(spark: SparkSession, root: str) -> DataFrame:
     """The deductions table after setting advances from the batch, loans kept."""
     t = Tables(spark, root)
-    return D.set_advances(t.pay_deductions, t.deduction_changes)
+    return D.set_advances(t.pay_deductions, t.deduction_changes).drop("seq")
 
 
 def deduction_report(spark: SparkSession, root: str, year: int = 2024, month: str | None = None,
@@ -125,7 +125,7 @@ def loan_expansion(spark: SparkSession, root: str) -> DataFrame:
 def loan_schedule_apply(spark: SparkSession, root: str) -> DataFrame:
     """The deductions table with all loan requests' instalments written in."""
     t = Tables(spark, root)
-    return D.apply_loans(t.pay_deductions, t.loan_requests)
+    return D.apply_loans(t.pay_deductions, t.loan_requests).drop("seq")
 
 
 def loan_overlap_report(spark: SparkSession, root: str) -> DataFrame:

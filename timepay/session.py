@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,20 +21,19 @@ SESSION_SETTINGS = {
 }
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+def new_shared_folder(spark: SparkSession, name: str) -> str:
+    """A path for a job's own tables and files in the folder that ``spark.checkpoint.dir`` names.
 
-    Jobs that need scratch space on a cluster put it here, never in a
-    machine-local folder; an unset folder is an error.
+    All executors must reach that folder.  A session on one machine gets a
+    temporary one when it is unset; on a cluster that is an error.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="timepay-checkpoint-"))
+    return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int | None = None,

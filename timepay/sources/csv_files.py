@@ -116,22 +116,3 @@ def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         else:
             cols.append(F.trim(src).try_cast(field.dataType).alias(field.name))
     return raw.select(*cols)
-
-
-def read_daily(spark: SparkSession, root: str, periods: list[str] | None = None,
-               employees: list[str] | None = None) -> DataFrame:
-    """Stored daily facts for chosen months ('yyyy-mm-01') and employees.
-
-    The month filter is on the ``year`` and ``month`` partition columns, so
-    only those folders are listed and read.
-    """
-    df = spark.read.parquet(root)
-    if periods is not None:
-        keys = [(int(p[:4]), int(p[5:7])) for p in periods]
-        cond = F.lit(False)
-        for y, m in keys:
-            cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-        df = df.where(cond)
-    if employees is not None:
-        df = df.where(F.col("employee_name").isin(list(employees)) if employees else F.lit(False))
-    return df

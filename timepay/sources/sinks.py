@@ -1,10 +1,9 @@
-"""Writers for the tables the jobs produce.
+"""Writers for plain tables and files that other programs read.
 
 Every writer takes its destination as an argument.  Merged tables always go
 to a new location (``write_new_table``), because Spark deletes an overwritten
-Parquet path before it has finished reading it.  Partitioned tables use
-dynamic partition overwrite, so a rerun replaces exactly the partitions its
-input covers and leaves the others alone.
+Parquet path before it has finished reading it.  Tables that the jobs
+themselves maintain are in ``timepay.sources.versions``.
 """
 
 from __future__ import annotations
@@ -21,42 +20,6 @@ def _overwrite_partitions(df: DataFrame, path: str, cols: list[str], fmt: str =
      .partitionBy(*cols).format(fmt).save(path))
 
 
-def replace_months(facts: DataFrame, root: str) -> None:
-    """Write daily facts partitioned by year and month, replacing the months present in ``facts``.
-
-    Rows are range-partitioned on (year, month, employee_name, upload_id,
-    row_no) first: each task writes one contiguous slice, so a month is
-    spread over many files and one busy clock name never lands in one task.
-    """
-    n = facts.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid_out = facts.repartitionByRange(int(n), "year", "month", "employee_name", "upload_id", "row_no")
-    _overwrite_partitions(laid_out, root, ["year", "month"])
-
-
-def write_daily_facts(facts: DataFrame, root: str) -> None:
-    """Replace the employee-months present in ``facts`` and leave all others as they are.
-
-    The touched months are put together in a new folder beside the table, then
-    written and the folder removed.  If a run stops in between, the
-    folder still holds them whole.
-    """
-    spark = facts.sparkSession
-    staging = f"{root.rstrip('/')}-staging-{uuid.uuid4().hex}"
-    jvm, fs = _hadoop_fs(spark, staging)
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(root)):
-        return replace_months(facts, root)
-    new = os.path.join(staging, "new")
-    facts.write.parquet(new)
-    new_facts = spark.read.schema(facts.schema).parquet(new)
-    given = new_facts.select("employee_name", "year", "month").distinct()
-    stored = (spark.read.parquet(root).join(F.broadcast(given.select("year", "month").distinct()), ["year", "month"], "left_semi")
-              .join(given, ["employee_name", "year", "month"], "left_anti"))
-    months = os.path.join(staging, "months")
-    stored.select(*facts.columns).unionByName(new_facts).write.parquet(months)
-    replace_months(spark.read.parquet(months), root)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-
-
 def write_payroll(payroll: DataFrame, root: str) -> None:
     """Write payroll partitioned by period; a rerun replaces only the periods it covers."""
     n = payroll.sparkSession.conf.get("spark.sql.shuffle.partitions")

@@ -16,8 +16,9 @@ owner changes (``owners``), the monthly tallies they produced
 (``rejects``).  A batch only ever overwrites its own partitions and reads the
 state of earlier batches, so replaying a batch after a stop gives the same
 tables, and because ownership is a maximum the result does not depend on
-how uploads are grouped into batches.  The facts table is rewritten only in
-the (year, month) partitions a batch touches, through a staged copy.
+how uploads are grouped into batches.  The facts are a versioned table
+(``timepay.sources.versions``): a batch adds its rows and replaces the
+employee-months they hold in one step.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 
 from timepay.functions import columns as C
 from timepay.operators import attendance as A
-from timepay.sources.sinks import replace_months
 from timepay.sources.tables import PUNCHES
+from timepay.sources.versions import VersionedTables
 
 OWNER_ORDER = ["uploaded_at", "upload_id"]
 TALLY_COLUMNS = ["weekday_full", "weekday_half", "sunday_full", "sunday_half", "worked_days",
@@ -45,12 +46,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def remove_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this run has written."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
-
-
 class UploadStream:
     """Maintains daily facts and monthly tallies from a stream of upload files."""
 
@@ -151,36 +146,13 @@ class UploadStream:
                    .select(*A.EMPLOYEE_MONTH, *OWNER_ORDER, *TALLY_COLUMNS))
         self._write_partition(tallies, "tallies", batch_id)
 
-        self._replace_facts(A.export_facts(new_rows), changed, batch_id)
+        facts = VersionedTables(self.spark, self.facts_dir).change()
+        facts.merge("facts", A.export_facts(new_rows).select(*A.EXPORT_COLUMNS), ["employee_name"], ["year", "month"])
+        facts.commit()
         self._compact(batch_id)
         clean.unpersist()
         changed.unpersist()
 
-    def _replace_facts(self, new_facts: DataFrame, changed: DataFrame, batch_id: int) -> None:
-        """Rewrite only the (year, month) partitions holding changed employee-months.
-
-        The new partitions are staged first.  A batch that is repeated after a
-        stop takes the finished copy, since the table may have lost the
-        partitions that were being replaced.
-        """
-        staged_path = self._state(f"staging/batch_id={batch_id}")
-        if path_exists(self.spark, f"{staged_path}/_SUCCESS"):
-            replace_months(self.spark.read.parquet(staged_path), self.facts_dir)
-            return
-        months = changed.select(F.year("period").alias("year"),
-                                F.month("period").alias("month")).distinct()
-        staged = new_facts.select(*A.EXPORT_COLUMNS)
-        if path_exists(self.spark, self.facts_dir):
-            stored = (self.spark.read.parquet(self.facts_dir)
-                      .join(F.broadcast(months), ["year", "month"], "left_semi")
-                      .withColumn("period", F.make_date("year", "month", F.lit(1)))
-                      .join(changed.select(*A.EMPLOYEE_MONTH), A.EMPLOYEE_MONTH, "left_anti")
-                      .select(*A.EXPORT_COLUMNS))
-            staged = stored.unionByName(staged)
-        staged.write.mode("overwrite").parquet(staged_path)
-        replace_months(self.spark.read.parquet(staged_path), self.facts_dir)
-        remove_path(self.spark, staged_path)
-
 
 def start_ingest(spark: SparkSession, landing_dir: str, facts_dir: str, state_dir: str,
                  checkpoint_dir: str, holidays: DataFrame, files_per_batch: int = 8,
@@ -198,7 +170,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, facts_dir: str, state_di
 
 def current_facts(spark: SparkSession, facts_dir: str) -> DataFrame:
     """The maintained daily facts table."""
-    return spark.read.parquet(facts_dir).select(*A.EXPORT_COLUMNS)
+    return VersionedTables(spark, facts_dir).read("facts")
 
 
 def current_tallies(spark: SparkSession, state_dir: str) -> DataFrame:
