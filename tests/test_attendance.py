@@ -77,7 +77,7 @@ def test_export_facts_values(spark):
     assert facts[(2, 1)].ot_hours == 2 and facts[(2, 1)].att_hours == 9.0
     assert facts[(1, 5)].clock_in == "00:00" and facts[(1, 5)].clock_out == "00:00"
     assert facts[(1, 5)].day_credit == 0.5          # exact basis: 20 minutes is a half day
-    assert facts[(1, 6)].absent is True and facts[(1, 6)].work_time is None
+    assert facts[(1, 6)].absent is True and facts[(1, 6)].work_time == "0:00"
     assert facts[(1, 9)].att_hours == 8.5 and facts[(1, 9)].absent is False
     assert facts[(5, 1)].employee_name == "Ravi" and (4, 1) not in facts
     assert facts[(4, 2)].employee_name == "ravi "    # names compare exactly

@@ -37,10 +37,14 @@ def test_clock_csv_rows_and_columns(spark, scratch):
     assert lines == [[(1, "130", "08:53", "08:01"), (2, "Asha K", None, None), (3, "Asha K", "7:90", " ")],
                      [(1, "Ravi", "06:30", "08:00")]]
     assert all(r.uploaded_at is not None for r in rows)
-    # A file laid out differently must not be read by position.
-    _write(os.path.join(folder, "gate3.csv"),
-           "Name,Date,Dept,Work Time,Clock In,Clock Out,Absent\nRavi,5/6/2025,Y,06:30,08:00,17:00,\n")
-    with pytest.raises(Exception):
+    # Columns in another order, a quoted name, empty text beside a missing value, and an arrival time in the name.
+    _write(os.path.join(folder, "20250110093000123456_17.csv"),
+           'Name,Absent,Work Time,Date,Clock Out,Clock In\n" Ra""vi, é",,"",5/6/2025,17:00,\n')
+    row = read_clock_csv(spark, folder).where("upload_id = 17").first()
+    assert (row.employee_name, row.work_date, row.work_time, row.clock_in, row.clock_out) == (' Ra"vi, é', "5/6/2025", "", None, "17:00")
+    assert row.uploaded_at.isoformat() == "2025-01-10T09:30:00.123456"
+    _write(os.path.join(folder, "gate4.csv"), "Name,Day\nRavi,5\n")
+    with pytest.raises(Exception, match="no header"):
         read_clock_csv(spark, folder).collect()
 
 

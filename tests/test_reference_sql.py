@@ -30,6 +30,10 @@ CASES = [
     ("attendance_quality_report", attendance_jobs.attendance_quality_report,
      attendance_sql.ATTENDANCE_QUALITY_REPORT_SQL),
     ("filter_options", attendance_jobs.filter_options, attendance_sql.FILTER_OPTIONS_SQL),
+    ("unrecorded_days", attendance_jobs.unrecorded_days, attendance_sql.UNRECORDED_DAYS_SQL),
+    ("dashboard_month_summary", attendance_jobs.dashboard_month_summary, attendance_sql.DASHBOARD_MONTH_SUMMARY_SQL),
+    ("payroll_month_changes", payroll_jobs.payroll_month_changes, payroll_sql.PAYROLL_MONTH_CHANGES_SQL),
+    ("cost_summary_by_type", master_jobs.cost_summary_by_type, master_sql.COST_SUMMARY_BY_TYPE_SQL),
     ("payroll_run", payroll_jobs.payroll_run, payroll_sql.PAYROLL_RUN_SQL),
     ("period_payroll", payroll_jobs.period_payroll, payroll_sql.PERIOD_PAYROLL_SQL),
     ("employee_month_pay", payroll_jobs.employee_month_pay, payroll_sql.EMPLOYEE_MONTH_PAY_SQL),

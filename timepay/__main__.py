@@ -124,8 +124,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "payslips":
         writers.write_period_payslips(spark, args.tables, args.out, args.layout, args.company)
     elif args.command == "month-extract":
-        for name in writers.write_month_files(spark, args.tables, args.month, args.out):
-            print(name)
+        writers.month_extract_files(spark, args.tables, args.month, args.out)
     elif args.command == "stream":
         from timepay.sources.tables import Tables
         from timepay.streaming.ingest import start_ingest

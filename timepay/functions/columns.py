@@ -137,14 +137,25 @@ def money(c: str | Column) -> Column:
     return F.format_number(col_or(c), 2)
 
 
+HTML_ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;"))
+
+
 def html_escape(c: str | Column) -> Column:
     """Escape the five HTML special characters of a text column."""
     c = col_or(c)
-    for ch, rep in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
+    for ch, rep in HTML_ESCAPES:
         c = F.replace(c, F.lit(ch), F.lit(rep))
     return c
 
 
+def html_unescape(c: str | Column) -> Column:
+    """The text that ``html_escape`` was given."""
+    c = col_or(c)
+    for ch, rep in reversed(HTML_ESCAPES):
+        c = F.replace(c, F.lit(rep), F.lit(ch))
+    return c
+
+
 def stored_order(seq: str | Column) -> Column:
     """A row's place in stored order; rows added since, which have none yet, come last."""
     return F.coalesce(col_or(seq), F.lit((1 << 63) - 1))

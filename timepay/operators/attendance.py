@@ -14,7 +14,9 @@ holds it (newest by ``uploaded_at``, then ``upload_id``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepay.functions import columns as C
@@ -87,7 +89,17 @@ def owners_from_index(index: DataFrame) -> DataFrame:
     return month_owners(clean)
 
 
-def kept_rows(punches: DataFrame, periods: list[str] | None = None) -> DataFrame:
+#: What the clock recorded of a day, and what a day's work is worked out from.
+RECORDED = ("uploaded_at", "work_time", "clock_in", "clock_out", "absent")
+WORKED = RECORDED[1:]
+
+
+def month_owner_index(punches: DataFrame) -> DataFrame:
+    """The employee-months that have kept rows, with the upload that holds them; reads only names and dates."""
+    return owners_from_index(upload_month_index(punches))
+
+
+def kept_rows(punches: DataFrame, periods: list[str] | None = None, columns: Sequence[str] = RECORDED) -> DataFrame:
     """The punch rows that stored daily facts are built from.
 
     The owners (newest accepted upload per employee-month) come from a small
@@ -102,13 +114,16 @@ def kept_rows(punches: DataFrame, periods: list[str] | None = None) -> DataFrame
     ``periods`` ('yyyy-mm-01') limits the result to those months.  Rejection
     still looks at every row: a malformed date has no month, so those rows
     stay in the pre-pass whatever months are chosen.
+
+    Each row has its key, name, ``day``, ``period`` and the chosen ``columns``.
     """
     index = upload_month_index(punches)
     if periods is not None:
         chosen = [F.to_date(F.lit(p)) for p in periods]
         index = index.where(F.col("period").isNull() | F.col("period").isin(*chosen))
     owners = owners_from_index(index)
-    rows = check_dates(punches.drop("terminal")).withColumn("period", C.period_of_date("day"))
+    rows = (punches.withColumn("day", C.parse_day_first("work_date")).withColumn("period", C.period_of_date("day"))
+            .select(*DELIVERY_KEY, "employee_name", "day", "period", *columns))
     if periods is not None:
         rows = rows.where(F.col("period").isin(*[F.to_date(F.lit(p)) for p in periods]))
     return drop_copies(rows.join(owners, [*EMPLOYEE_MONTH, "upload_id"], "left_semi"))
@@ -314,6 +329,44 @@ def monthly_attendance(kept: DataFrame, holidays: DataFrame,
     return with_calendar(tallies, holidays, policy)
 
 
+def summary_of_days(days: DataFrame) -> DataFrame:
+    """Totals of dashboard rows for each name, with and without Sundays, in one aggregation."""
+    days = days.withColumn("sunday", C.is_sunday("work_date"))
+    days = days.withColumn("include_sundays", F.explode(F.when(F.col("sunday"), F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))))
+    full, half, sun = F.col("day_credit") == 1.0, F.col("day_credit") == 0.5, F.col("sunday")
+    return days.groupBy("employee_name", "include_sundays").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("day_credit") > 0).alias("worked_days"),
+        F.count_if(full & ~sun).alias("weekday_full"), F.count_if(half & ~sun).alias("weekday_half"),
+        F.count_if(full & sun).alias("sunday_full"), F.count_if(half & sun).alias("sunday_half"),
+        F.count_if(F.col("absent") & (F.col("status") != "holiday")).alias("absences"),
+        F.sum("att_rounded").alias("hours_rounded"), F.sum("ot_hours").alias("ot_hours_all"))
+
+
+def unrecorded_days(kept: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Working days between a name's first and last recorded day that have no row.
+
+    A month's recorded days are the bits of one number, so a name has one row for each of its months however many
+    rows it has.  The gaps are the bits that are missing; months without any row follow from the month after them.
+    Sundays and holidays aren't working days, Saturdays are.
+    """
+    months = kept.groupBy(*EMPLOYEE_MONTH).agg(
+        F.bit_or(F.expr("shiftleft(1, day(day) - 1)")).alias("recorded"), F.count(F.lit(1)).alias("month_rows"),
+        F.min("day").alias("first"), F.max("day").alias("last"))
+    name = Window.partitionBy("employee_name")
+    until = F.add_months(F.lead("period").over(name.orderBy("period")), -1)
+    months = months.withColumns({"first": F.min("first").over(name), "last": F.max("last").over(name), "until": F.coalesce(until, F.col("period"))})
+    months = months.select("*", F.explode(F.sequence("period", "until", F.expr("interval 1 month"))).alias("month"))
+    own = F.col("month") == F.col("period")
+    free = (holidays.where("holiday_date is not null").groupBy(F.trunc("holiday_date", "month").alias("month"))
+            .agg(F.bit_or(F.expr("shiftleft(1, day(holiday_date) - 1)")).alias("holidays")))
+    months = months.join(F.broadcast(free), "month", "left").select(
+        "employee_name", F.when(own, F.col("month_rows")).otherwise(0).alias("month_rows"),
+        F.coalesce("holidays", F.lit(0)).bitwiseOR(F.when(own, F.col("recorded")).otherwise(0)).alias("taken"),
+        F.sequence(F.greatest("month", "first"), F.least(F.last_day("month"), F.col("last"))).alias("days"))
+    return months.select("employee_name", F.explode(F.expr(
+        "filter(days, d -> dayofweek(d) > 1 and (taken & shiftleft(1, day(d) - 1)) = 0)")).alias("missing_date"), "month_rows")
+
+
 def filter_attendance(facts: DataFrame, employees: list[str] | None = None,
                       period: str | None = None, include_sundays: bool = True) -> DataFrame:
     """Daily facts of chosen names and one month ('yyyy-mm-01'), optionally without Sundays.

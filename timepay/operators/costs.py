@@ -105,6 +105,23 @@ def company_total(by_department: DataFrame) -> DataFrame:
     return _zero_fill(by_department.agg(*[F.sum(c).alias(c) for c in MEASURES]))
 
 
+def cost_by_type(staff: DataFrame, deductions: DataFrame, period: str) -> DataFrame:
+    """Contract cost of a month by employee type and for the company, in one aggregation.
+
+    People without a type are in no group and not in the company's cost.  A row of zeros stands for the company
+    itself, so its total is there even if nobody has a type.
+    """
+    rows = (staff_contract_values(staff).where("employee_type is not null")
+            .join(month_deductions(deductions, period), "employee_name", "left")
+            .select("employee_type", "contract_gross", _z("advance").alias("advance"), _z("loan").alias("loan"), "epf_8", "etf_3"))
+    company = _zero_fill(staff.sparkSession.createDataFrame([(None,)], "employee_type string").select(
+        "employee_type", *[F.lit(None).cast(D2).alias(c) for c in MEASURES]))
+    sums = rows.unionByName(company).rollup("employee_type").agg(
+        F.grouping("employee_type").alias("all"), *[F.sum(c).cast(D2 if c in MEASURES[:3] else D4).alias(c) for c in MEASURES])
+    return (sums.where("all = 1 or employee_type is not null")
+            .select(F.when(F.col("all") == 1, "company").otherwise("group").alias("level"), "employee_type", *MEASURES))
+
+
 def cost_trend(staff: DataFrame, deductions: DataFrame, first: str, last: str,
                policy: PayPolicy = DEFAULT_POLICY) -> DataFrame:
     """Department cost for every month from ``first`` to ``last``.

@@ -7,7 +7,9 @@ defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepay.functions import columns as C
@@ -19,7 +21,7 @@ from timepay.sources.tables import Tables
 def attendance_export(spark: SparkSession, root: str) -> DataFrame:
     """Stored daily work facts: one row per kept punch row, exact-hours day credit."""
     t = Tables(spark, root)
-    return A.export_facts(A.kept_rows(t.punches)).select(*A.EXPORT_COLUMNS)
+    return A.export_facts(A.kept_rows(t.punches, columns=A.WORKED)).select(*A.EXPORT_COLUMNS)
 
 
 def daily_facts_as_of(spark: SparkSession, root: str,
@@ -41,7 +43,7 @@ def attendance_dashboard(spark: SparkSession, root: str) -> DataFrame:
 def monthly_attendance_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per employee-month: calendar, full and half days, hours, OT and absences."""
     t = Tables(spark, root)
-    return A.monthly_attendance(A.kept_rows(t.punches), t.public_holidays).select(*A.REPORT_COLUMNS)
+    return A.monthly_attendance(A.kept_rows(t.punches, columns=A.WORKED), t.public_holidays).select(*A.REPORT_COLUMNS)
 
 
 def correction_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -136,6 +138,28 @@ def approx_work_hours_quantiles(spark: SparkSession, root: str, accuracy: int =
             .select("period", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours")))
 
 
+def dashboard_days(spark: SparkSession, root: str, names: Sequence[str] | None = None,
+                   month: str = "2025-06-01", include_sundays: bool = True) -> DataFrame:
+    """The dashboard's daily rows for chosen names (None = everyone) and one month."""
+    t, period = Tables(spark, root), month[:7] + "-01"
+    days = A.dashboard_facts(A.kept_rows(t.punches, [period]), t.public_holidays).select(*A.DASHBOARD_COLUMNS)
+    return A.filter_attendance(days, names, period, include_sundays)
+
+
+def dashboard_month_summary(spark: SparkSession, root: str, names: Sequence[str] | None = None,
+                            month: str = "2025-06-01") -> DataFrame:
+    """The dashboard's totals for chosen names and one month, with Sundays shown and left out."""
+    t, period = Tables(spark, root), month[:7] + "-01"
+    days = A.dashboard_facts(A.kept_rows(t.punches, [period]), t.public_holidays, with_row_numbers=False)
+    return A.summary_of_days(A.filter_attendance(days, names, period))
+
+
+def unrecorded_days(spark: SparkSession, root: str) -> DataFrame:
+    """Working days without any clock row, which cost pay but never show as absences."""
+    t = Tables(spark, root)
+    return A.unrecorded_days(A.kept_rows(t.punches, columns=()), t.public_holidays)
+
+
 def day_credit_basis_diff(spark: SparkSession, root: str) -> DataFrame:
     """Days whose exact-hours credit differs from the rounded-hours credit payroll uses."""
     t = Tables(spark, root)
@@ -188,17 +212,18 @@ def holiday_work_days(spark: SparkSession, root: str) -> DataFrame:
             .select("upload_id", "row_no", "employee_name", "work_date", "holiday_name", "day_credit"))
 
 
+def extract_file_name() -> Column:
+    """The file of a row's employee and month, such as ``Asha_K_June_2025.csv``."""
+    return F.concat(F.replace("employee_name", F.lit(" "), F.lit("_")), F.lit("_"), F.date_format("work_date", "MMMM_yyyy"), F.lit(".csv"))
+
+
 def month_export_extract(spark: SparkSession, root: str, month: str = "2025-06-01") -> DataFrame:
     """Every employee's dashboard-mode daily facts for one month, with the export file name."""
-    d = _dashboard(spark, root)
-    period = F.trunc(F.to_date(F.lit(month)), "month")
-    rows = d.where(F.col("period") == period)
-    file_name = F.concat(F.replace(F.col("employee_name"), F.lit(" "), F.lit("_")), F.lit("_"),
-                         C.month_name("work_date"), F.lit("_"),
-                         F.date_format("work_date", "yyyy"), F.lit(".csv"))
+    t = Tables(spark, root)
+    rows = A.dashboard_facts(A.kept_rows(t.punches, [month[:7] + "-01"]), t.public_holidays, with_row_numbers=False)
     return rows.select("upload_id", "row_no", "employee_name", "work_date", "day_name", "work_time",
                        "clock_in", "clock_out", "absent", "att_hours", "att_rounded", "ot_hours",
-                       "day_credit", file_name.alias("export_file"))
+                       "day_credit", extract_file_name().alias("export_file"))
 
 
 def daily_facts_backfill(spark: SparkSession, root: str) -> DataFrame:
@@ -251,7 +276,7 @@ def unmatched_clock_names(spark: SparkSession, root: str) -> DataFrame:
 def filter_options(spark: SparkSession, root: str) -> DataFrame:
     """Sorted report filter choices: attendance years, employee types, departments."""
     t = Tables(spark, root)
-    years = (A.kept_rows(t.punches).select(F.year("day").alias("_n")).distinct()
+    years = (A.month_owner_index(t.punches).select(F.year("period").alias("_n")).distinct()
              .select(F.lit("year").alias("kind"), F.col("_n").cast("string").alias("value"),
                      F.col("_n").cast("long").alias("_n")))
     text = None

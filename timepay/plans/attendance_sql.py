@@ -409,3 +409,32 @@ SELECT kind, value,
        CAST(row_number() OVER (PARTITION BY kind ORDER BY n, value COLLATE "C") AS INTEGER) AS position
 FROM opts
 """
+
+UNRECORDED_DAYS_SQL = "WITH " + KEPT_ROWS_CTE + r""",
+span AS (SELECT employee_name, min(day) AS first, max(day) AS last FROM kept GROUP BY employee_name),
+days AS (
+    SELECT employee_name, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM span
+),
+months AS (SELECT employee_name, period, count(*) AS month_rows FROM kept GROUP BY employee_name, period)
+SELECT d.employee_name, missing_date, coalesce(month_rows, 0) AS month_rows
+FROM days d LEFT JOIN months m ON m.employee_name = d.employee_name AND m.period = date_trunc('month', missing_date)
+WHERE dayofweek(missing_date) <> 0
+  AND missing_date NOT IN (SELECT holiday_date FROM public_holidays WHERE holiday_date IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM kept k WHERE k.employee_name = d.employee_name AND k.day = missing_date)
+"""
+
+DASHBOARD_MONTH_SUMMARY_SQL = "WITH " + DASHBOARD_CTE + r""",
+shown AS (
+    SELECT *, dayofweek(work_date) = 0 AS sunday, unnest([true, false]) AS include_sundays
+    FROM dashboard WHERE period = DATE '2025-06-01'
+)
+SELECT employee_name, include_sundays, count(*) AS rows, count(*) FILTER (WHERE day_credit > 0) AS worked_days,
+       count(*) FILTER (WHERE day_credit = 1 AND NOT sunday) AS weekday_full,
+       count(*) FILTER (WHERE day_credit = 0.5 AND NOT sunday) AS weekday_half,
+       count(*) FILTER (WHERE day_credit = 1 AND sunday) AS sunday_full,
+       count(*) FILTER (WHERE day_credit = 0.5 AND sunday) AS sunday_half,
+       count(*) FILTER (WHERE absent AND NOT is_holiday) AS absences,
+       CAST(sum(att_rounded) AS BIGINT) AS hours_rounded, CAST(sum(ot_hours) AS BIGINT) AS ot_hours_all
+FROM shown WHERE include_sundays OR NOT sunday
+GROUP BY employee_name, include_sundays
+"""

@@ -186,6 +186,12 @@ def company_total_cost(spark: SparkSession, root: str, month: str = "2024-06-01"
     return CO.company_total(contract_cost_by_group(spark, root, month))
 
 
+def cost_summary_by_type(spark: SparkSession, root: str, month: str = "2024-06-01") -> DataFrame:
+    """Contractual cost of a month by employee type, with the company total."""
+    t = Tables(spark, root)
+    return CO.cost_by_type(t.staff, t.pay_deductions, month)
+
+
 def contract_cost_trend(spark: SparkSession, root: str, first: str = "2024-01-01",
                         last: str = "2025-12-01") -> DataFrame:
     """Contractual cost by department for every month of the range."""

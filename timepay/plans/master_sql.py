@@ -258,6 +258,17 @@ SELECT CAST(coalesce(sum(contract_gross), 0) AS DECIMAL(18,2)) AS contract_gross
 FROM by_group
 """
 
+COST_SUMMARY_BY_TYPE_SQL = "WITH " + COST_CTE + r""",
+typed AS (SELECT * FROM cost WHERE employee_type IS NOT NULL)
+SELECT 'group' AS level, employee_type, sum(contract_gross) AS contract_gross, sum(advance) AS advance, sum(loan) AS loan,
+       sum(epf_8) AS epf_8, sum(etf_3) AS etf_3
+FROM typed GROUP BY employee_type
+UNION ALL
+SELECT 'company', NULL, coalesce(sum(contract_gross), 0), coalesce(sum(advance), 0), coalesce(sum(loan), 0),
+       coalesce(sum(epf_8), 0), coalesce(sum(etf_3), 0)
+FROM typed
+"""
+
 CONTRACT_COST_TREND_SQL = "WITH " + COST_CTE.split("june AS")[0] + r"""
 ded AS (
     SELECT employee_name, make_date(year, list_position([""" + MONTHS + r"""], month), 1) AS period,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from timepay.operators import attendance as A
 from timepay.operators.payroll import PAYROLL_COLUMNS, run_payroll
 from timepay.operators.staff import staff_current
+from timepay.session import stored
 from timepay.sources.tables import Tables
 
 D4 = "decimal(18,4)"
@@ -27,7 +28,7 @@ def payroll(spark: SparkSession, root: str, cutoff: str | None = None,
     punches = t.punches
     if cutoff is not None:
         punches = punches.where(F.col("uploaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
-    monthly = A.monthly_attendance(A.kept_rows(punches, periods), t.public_holidays)
+    monthly = A.monthly_attendance(A.kept_rows(punches, periods, A.WORKED), t.public_holidays)
     return run_payroll(monthly, t.staff, t.staff_types, t.pay_deductions, keep_extra=keep_extra)
 
 
@@ -73,6 +74,26 @@ def payroll_adjustments(spark: SparkSession, root: str,
                     (F.col("net_after") - F.col("net_before")).cast(D4).alias("net_change")))
 
 
+def payroll_month_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's pay in a month beside the month before: who joined, left or is paid differently.
+
+    Each payroll row counts for its own month and, as the row before, for the next one.  So one aggregation pairs
+    the months, and a gap leaves a side empty.
+    """
+    pay = payroll(spark, root).select("employee_name", "period", "gross", "net")
+    pay = stored(pay, "payroll")
+    sides = F.array(F.struct("period", F.lit(True).alias("own")), F.struct(F.add_months("period", 1).alias("period"), F.lit(False).alias("own")))
+    rows = pay.select("employee_name", "gross", "net", F.explode(sides).alias("at")).select("employee_name", "gross", "net", "at.*")
+    months = pay.agg(F.struct(F.min("period").alias("first"), F.max("period").alias("last"))).scalar()
+    own = F.col("own")
+    both = (rows.where((F.col("period") > months["first"]) & (F.col("period") <= months["last"]))
+            .groupBy("employee_name", "period")
+            .agg(F.when(F.every(own), "joined").when(F.every(~own), "left").otherwise("both").alias("status"),
+                 F.max(F.when(~own, F.col("gross"))).alias("gross_before"), F.max(F.when(own, F.col("gross"))).alias("gross_after"),
+                 F.max(F.when(~own, F.col("net"))).alias("net_before"), F.max(F.when(own, F.col("net"))).alias("net_after")))
+    return both.withColumn("net_change", (F.col("net_after") - F.col("net_before")).cast(D4))
+
+
 def _sum0(c: str, t: str) -> F.Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c)
 
@@ -129,7 +150,7 @@ def overtime_by_department(spark: SparkSession, root: str) -> DataFrame:
 def absence_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Absences and attendance rows per department and month, with the absence share."""
     t = Tables(spark, root)
-    days = A.payroll_day_inputs(A.kept_rows(t.punches), t.public_holidays)
+    days = A.payroll_day_inputs(A.kept_rows(t.punches, columns=A.WORKED), t.public_holidays)
     monthly = A.monthly_tallies(days)
     cur = staff_current(t.staff).select("employee_name", "department")
     rows = monthly.join(cur, "employee_name", "inner")
@@ -176,10 +197,8 @@ def payroll_exceptions(spark: SparkSession, root: str) -> DataFrame:
     """People left out of a month's payroll: master names with no attendance and
     clock names with no master row, for every month with attendance."""
     t = Tables(spark, root)
-    report = A.kept_rows(t.punches).select("employee_name", "period").distinct()
-    # Months with attendance: bounded by the calendar, so a short list on the driver.
-    months = sorted(r.period for r in A.clean_rows(t.punches).select("period").distinct().collect())
-    all_months = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<date>")
+    report = A.month_owner_index(t.punches).select("employee_name", "period")
+    all_months = report.agg(F.collect_set("period")).scalar()
     names = t.staff.select("employee_name").distinct()
     attended = report.groupBy("employee_name").agg(F.collect_set("period").alias("_seen"))
     no_attendance = (names.join(attended, "employee_name", "left")

@@ -191,3 +191,17 @@ SELECT coalesce(a.employee_name, b.employee_name) AS employee_name,
 FROM b_payroll b FULL OUTER JOIN payroll a ON a.employee_name = b.employee_name AND a.period = b.period
 WHERE b.gross IS DISTINCT FROM a.gross OR b.net IS DISTINCT FROM a.net
 """)
+
+PAYROLL_MONTH_CHANGES_SQL = "WITH " + PAYROLL_CTE + r""",
+compared AS (
+    SELECT b.gross AS gross_before, b.net AS net_before, a.gross AS gross_after, a.net AS net_after,
+           coalesce(a.employee_name, b.employee_name) AS employee_name,
+           coalesce(a.period, CAST(b.period + INTERVAL 1 MONTH AS DATE)) AS period,
+           CASE WHEN b.period IS NULL THEN 'joined' WHEN a.period IS NULL THEN 'left' ELSE 'both' END AS status
+    FROM payroll a FULL JOIN payroll b ON a.employee_name = b.employee_name AND a.period = b.period + INTERVAL 1 MONTH
+)
+SELECT employee_name, period, status, gross_before, gross_after, net_before, net_after,
+       net_after - net_before AS net_change
+FROM compared
+WHERE period > (SELECT min(period) FROM payroll) AND period <= (SELECT max(period) FROM payroll)
+"""

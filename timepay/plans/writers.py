@@ -16,6 +16,7 @@ from timepay.operators import attendance as A
 from timepay.operators import calendar as K
 from timepay.operators import deductions as D
 from timepay.operators import staff as S
+from timepay.operators.joins import position_in_group
 from timepay.operators.payroll import run_payroll
 from timepay.operators.quality import upload_rejects
 from timepay.plans import attendance_jobs, payroll_jobs
@@ -45,7 +46,7 @@ def load_uploads(spark: SparkSession, root: str, folder: str, after: str | None
         punches = punches.where(F.col("uploaded_at") > F.lit(after).cast("timestamp_ntz"))
     if until is not None:
         punches = punches.where(F.col("uploaded_at") <= F.lit(until).cast("timestamp_ntz"))
-    facts = A.export_facts(A.kept_rows(punches)).select(*A.EXPORT_COLUMNS)
+    facts = A.export_facts(A.kept_rows(punches, columns=A.WORKED)).select(*A.EXPORT_COLUMNS)
     if load is not None:
         facts = facts.withColumn("load", F.lit(load))
     change = VersionedTables(spark, folder).change()
@@ -129,7 +130,7 @@ def month_end_close(spark: SparkSession, root: str, folder: str | None = None) -
     change.replace("staff_rejects", rejected)
     change.replace("pay_deductions", D.upsert_deductions(D.apply_loans(t.pay_deductions, t.loan_requests), t.deduction_changes))
     change.replace("public_holidays", K.apply_holiday_edits(t.public_holidays, t.holiday_edits))
-    monthly = A.monthly_attendance(A.kept_rows(t.punches), change.read("public_holidays"))
+    monthly = A.monthly_attendance(A.kept_rows(t.punches, columns=A.WORKED), change.read("public_holidays"))
     pay = run_payroll(monthly, change.read("staff"), t.staff_types, change.read("pay_deductions"))
     change.replace("payroll", pay, ["period"])
     change.commit()
@@ -141,14 +142,37 @@ def month_end_close(spark: SparkSession, root: str, folder: str | None = None) -
 
 def write_period_payslips(spark: SparkSession, root: str, folder: str, layout: str = "both",
                           company: str = "Company") -> None:
-    """Render every payslip and write them as text, one folder per period."""
-    sinks.write_payslips(payroll_jobs.payslips_render(spark, root, layout, company), folder)
+    """Render every payslip and write one text file per period, in master order."""
+    seqs = S.staff_current(Tables(spark, root).staff).select("employee_name", "seq")
+    slips = payroll_jobs.payslips_render(spark, root, layout, company).join(seqs, "employee_name")
+    sinks.write_payslips(position_in_group(slips, ["period"], ["seq"], "slip_no"), folder)
 
 
-def write_month_files(spark: SparkSession, root: str, month: str, folder: str) -> list[str]:
-    """Write the month's extract as one CSV per employee-month; returns the file names."""
-    extract = attendance_jobs.month_export_extract(spark, root, month)
-    return sinks.write_month_extract(extract, folder)
+def payslip_files(spark: SparkSession, root: str, layout: str = "both", company: str = "Company",
+                  folder: str | None = None) -> DataFrame:
+    """The payslips as read back from the files written for printing, one per period."""
+    folder = folder or new_shared_folder(spark, "payslips")
+    write_period_payslips(spark, root, folder, layout, company)
+    return sinks.read_payslips(spark, folder)
+
+
+def month_extract_files(spark: SparkSession, root: str, month: str = "2025-06-01", folder: str | None = None) -> DataFrame:
+    """A month's daily facts as read back from the CSV files written for each employee, with each row's file name."""
+    folder = folder or new_shared_folder(spark, "extract")
+    sinks.write_month_extract(attendance_jobs.month_export_extract(spark, root, month), folder)
+    return sinks.read_month_extract(spark, folder).withColumn("export_file", attendance_jobs.extract_file_name())
+
+
+def payroll_from_csv(spark: SparkSession, clock: str, staff: str, staff_types: DataFrame, deductions: str,
+                     holidays: str) -> DataFrame:
+    """Payroll from CSV files alone; only the pay presets of the employee types are a table.
+
+    Missing and empty files count as empty tables.
+    """
+    kept = A.kept_rows(csv_files.read_clock_csv(spark, clock), columns=A.WORKED)
+    monthly = A.monthly_attendance(kept, csv_files.read_table_csv(spark, holidays, "public_holidays"))
+    return run_payroll(monthly, csv_files.read_table_csv(spark, staff, "staff"), staff_types,
+                       csv_files.read_table_csv(spark, deductions, "pay_deductions"))
 
 
 def load_csv_tables(spark: SparkSession, root: str, clock: str, staff: str, deductions: str | None = None,

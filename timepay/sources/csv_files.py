@@ -1,13 +1,16 @@
 """CSV sources: time-clock exports and the master tables as a spreadsheet saves them.
 
-Everything is read as text with a header row and selected by header name,
-so extra columns are ignored and ``130`` stays a name.  Files read together
-must share one header; a file whose header differs is an error rather than
-a silent misreading of its columns.
+Everything is read as text, so ``130`` stays a name and outer spaces stay.  Columns are found
+by the header of each file, in any order, and unknown ones are ignored.  An empty field is null, a
+quoted empty one is empty text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,7 @@ CLOCK_HEADERS = {
     "Clock In": "clock_in",
     "Clock Out": "clock_out",
     "Absent": "absent",
+    "terminal": "terminal",
 }
 
 # Header names of the master-table CSV files, per table.
@@ -45,45 +49,58 @@ TABLE_HEADERS = {
 }
 
 
-def _read_text_csv(spark: SparkSession, path: str) -> DataFrame | None:
-    """All columns as strings; None when the path is missing or has no columns."""
+#: Columns that a file may have.
+WIDTH = 48
+FORMAT = {"escape": '"', "multiLine": "true", "nullValue": "\0"}  # so an empty field is null, and "" is empty text
+
+
+def _read_by_header(spark: SparkSession, path: str, headers: dict[str, str], needed: Sequence[str]) -> DataFrame | None:
+    """The known columns of CSV files as text, found by each file's own header; None when there is no such path.
+
+    Each row also has ``_file``, ``_modified`` and ``_scan_order``, which ascends within a file.  A file
+    without the ``needed`` headers is an error.
+    """
+    fields = [f"c{i}" for i in range(WIDTH)]
     try:
-        df = (spark.read.option("header", "true").option("inferSchema", "false")
-              .option("enforceSchema", "false").csv(path))
-    except Exception as err:  # missing path: Spark raises an AnalysisException
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        lines = spark.read.text(path)
+        rows = spark.read.schema(", ".join(f"{c} string" for c in fields)).options(**FORMAT).csv(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return df if df.columns else None
+    is_header = reduce(lambda a, b: a & b, [F.contains("value", F.lit(h)) for h in needed])
+    layouts = (lines.where(is_header).groupBy(F.col("_metadata.file_path").alias("_file"))
+               .agg(F.split(F.regexp_replace(F.min("value"), '["\\uFEFF\r]', ""), ",").alias("_header")))
+    rows = rows.select(F.array(*fields).alias("_values"), F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_modification_time").alias("_modified"), F.monotonically_increasing_id().alias("_scan_order"))
+    rows = rows.join(layouts, "_file", "left")
+    problem = F.raise_error(F.concat(F.lit(f"no header with {', '.join(needed)} in "), F.col("_file"))).cast("array<string>")
+    rows = rows.withColumn("_header", F.coalesce("_header", problem))
+    rows = rows.select("_file", "_modified", "_scan_order",
+                       *[F.get("_values", F.array_position("_header", header) - 1).alias(c) for header, c in headers.items()])
+    first = headers[needed[0]]
+    return rows.where(~F.col(first).eqNullSafe(F.lit(needed[0])))
 
 
 def read_clock_csv(spark: SparkSession, path: str) -> DataFrame:
     """Time-clock export files as punches rows.
 
-    Each file is one upload: ``upload_id`` is a hash of its path, ``uploaded_at``
-    its modification time and ``row_no`` its 1-based line among the data rows,
-    numbered in file order (split offset, then scan order) without sorting a
-    whole file in one task.
+    Each file is one upload, and ``row_no`` is the 1-based line among its data rows.  A file or folder name
+    such as ``20250110093000123456_17`` says when the upload arrived (to the microsecond) and its number.
+    Other files arrived when they were last modified, and are numbered by a hash of their path.
     """
-    raw = _read_text_csv(spark, path)
-    if raw is None:
+    rows = _read_by_header(spark, path, CLOCK_HEADERS, [h for h in CLOCK_HEADERS if h != "terminal"])
+    if rows is None:
         return spark.createDataFrame([], tables.PUNCHES)
-    missing = [h for h in CLOCK_HEADERS if h not in raw.columns]
-    if missing:
-        raise ValueError(f"time-clock file lacks columns {missing}")
-    rows = raw.select(
-        *[F.col(f"`{h}`").alias(c) for h, c in CLOCK_HEADERS.items()],
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").alias("_modified"),
-        F.monotonically_increasing_id().alias("_scan_order"))
-    numbered = position_in_group(rows, ["_file"], ["_block", "_scan_order"], "_line")
+    named = r"(\d{14})(\d{6})_(\d+)"
+    numbered = position_in_group(rows, ["_file", "_modified"], ["_scan_order"], "_line")
+    moment = F.concat_ws(".", F.regexp_extract("_file", named, 1), F.regexp_extract("_file", named, 2))
+    arrived = F.try_to_timestamp(moment, F.lit("yyyyMMddHHmmss.SSSSSS")).cast("timestamp_ntz")
     return numbered.select(
-        F.xxhash64("_file").alias("upload_id"),
+        F.coalesce(F.regexp_extract("_file", named, 3).try_cast("long"), F.xxhash64("_file")).alias("upload_id"),
         F.col("_line").cast("long").alias("row_no"),
-        F.col("_modified").cast("timestamp_ntz").alias("uploaded_at"),
-        F.lit(None).cast("string").alias("terminal"),
-        *CLOCK_HEADERS.values())
+        F.coalesce(arrived, F.col("_modified").cast("timestamp_ntz")).alias("uploaded_at"),
+        *[f.name for f in tables.PUNCHES.fields[3:]])
 
 
 def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -94,22 +111,17 @@ def read_table_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     and holiday dates are read leniently as ISO dates.  ``seq`` is the stored
     row order.
     """
-    schema = tables.SCHEMAS[table]
-    raw = _read_text_csv(spark, path)
+    schema, headers = tables.SCHEMAS[table], TABLE_HEADERS[table]
+    raw = _read_by_header(spark, path, headers, [next(iter(headers))])
     if raw is None:
         return spark.createDataFrame([], schema)
-    headers = TABLE_HEADERS[table]
-    present = {c: F.col(f"`{h}`") for h, c in headers.items() if h in raw.columns}
-    raw = raw.withColumn("_scan_order", F.monotonically_increasing_id())
     cols = []
     for field in schema.fields:
         if field.name == "seq":
             cols.append(F.col("_scan_order").alias("seq"))
             continue
-        src = present.get(field.name)
-        if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        elif isinstance(field.dataType, T.DateType):
+        src = F.col(field.name)
+        if isinstance(field.dataType, T.DateType):
             cols.append(C.parse_iso_date(src).alias(field.name))
         elif isinstance(field.dataType, T.StringType):
             cols.append(src.alias(field.name))

@@ -8,12 +8,22 @@ themselves maintain are in ``timepay.sources.versions``.
 
 from __future__ import annotations
 
-import os
+import csv
+import io
+import re
 import uuid
-
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from hashlib import sha1
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timepay.functions import columns as C
+
 
 def _overwrite_partitions(df: DataFrame, path: str, cols: list[str], fmt: str = "parquet") -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -36,59 +46,76 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("overwrite").parquet(path)
 
 
+#: What ends a slip in a file.  Slips are HTML with escaped text, so it can't occur inside one.
+SLIP_END = "\n<!-- end of slip -->\n"
+SLIP_HEAD = r"(?s)^<!-- (\d+) ([^>]*) -->\n(.*)$"
+
+
 def write_payslips(slips: DataFrame, folder: str) -> None:
-    """Slips as text under ``folder``/period=YYYY-MM-DD/, one line per slip.
+    """One text file per period with all its slips in order of ``slip_no``; a rerun replaces the periods it covers.
 
-    Rows are range-partitioned on (period, employee_name), so a period with
-    many employees is written by several tasks, each a contiguous run of
-    names; reading the period folder returns the slips in name order.
+    Each slip follows a comment with its number and the employee's name.  Slips are rendered and numbered
+    in many tasks; the one task that writes a period's file only sorts and copies text.
     """
-    n = int(slips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (slips.select("period", "employee_name", "slip_html")
-     .repartitionByRange(n, "period", "employee_name")
-     .sortWithinPartitions("period", "employee_name")
-     .select("period", "slip_html")
-     .write.mode("overwrite").partitionBy("period").text(folder))
+    head = F.concat(F.lit("<!-- "), F.col("slip_no"), F.lit(" "), C.html_escape("employee_name"), F.lit(" -->\n"))
+    (slips.select("period", "slip_no", F.concat(head, "slip_html").alias("value"))
+     .repartition("period").sortWithinPartitions("period", "slip_no").drop("slip_no")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", SLIP_END).partitionBy("period").text(folder))
+
+
+def read_payslips(spark: SparkSession, folder: str) -> DataFrame:
+    """The slips in the files of ``write_payslips``: period, slip_no, employee_name and slip_html."""
+    text = spark.read.schema("value string, period date").option("lineSep", SLIP_END).text(folder)
+    part = lambda i: F.regexp_extract("value", SLIP_HEAD, i)
+    return text.select("period", part(1).cast("long").alias("slip_no"), C.html_unescape(part(2)).alias("employee_name"), part(3).alias("slip_html"))
+
+
+#: Headers of the month extract, and the columns below them.
+EXTRACT_COLUMNS = {
+    "Date": "work_date date", "Name": "employee_name string", "Day": "day_name string", "Work Time": "work_time string",
+    "Clock In": "clock_in string", "Clock Out": "clock_out string", "Absent": "absent boolean", "ATT_Time": "att_hours double",
+    "RND(ATT_Time)": "att_rounded int", "OT Time": "ot_hours int", "Real Day": "day_credit double",
+}
 
 
-def _hadoop_fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p.getFileSystem(conf)
+def _storable(name: str) -> str:
+    """The given file name, or a digest and its beginning if file systems can't hold it or Spark would take it for hidden."""
+    if len(name.encode()) <= 240 and not set(name) & set("/\0\\:") and name[0] not in "_.":
+        return name
+    return sha1(name.encode()).hexdigest() + "_" + re.sub(r"[^\w.-]", "_", name, flags=re.ASCII)[:80] + ".csv"
 
 
-def write_month_extract(extract: DataFrame, folder: str) -> list[str]:
-    """Write one CSV with a header row per employee-month, named by ``export_file``.
+def write_month_extract(extract: DataFrame, folder: str) -> int:
+    """Write one CSV with a header row per ``export_file``, under that name, and return the number of files.
 
-    Spark writes one folder per file name (all rows of an employee-month in
-    one task, which is a month of one name), and the part file in each is
-    then renamed to ``folder/<export_file>``; an existing file of that name is
-    an error.  Returns the written names.
+    Each task writes the files of its rows where they are to stay, through the file system that ``folder`` names.  A
+    file appears under its name when it is complete, in place of an earlier one.
     """
-    staging = os.path.join(folder, f"_staging-{uuid.uuid4().hex}")
-    (extract.repartition("export_file").sortWithinPartitions("work_date", "upload_id", "row_no")
-     .write.mode("errorifexists").option("header", "true").partitionBy("export_file")
-     .csv(staging))
-    spark = extract.sparkSession
-    jvm, fs = _hadoop_fs(spark, staging)
-    written = []
-    for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("export_file="):
-            continue
-        target_name = jvm.java.net.URLDecoder.decode(name[len("export_file="):], "UTF-8")
-        parts = [s.getPath() for s in fs.listStatus(status.getPath())
-                 if s.getPath().getName().startswith("part-")]
-        if len(parts) != 1:
-            raise RuntimeError(f"expected one part file for {target_name}, found {len(parts)}")
-        target = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, target_name))
-        if fs.exists(target):
-            raise FileExistsError(f"{target_name} already exists in {folder}")
-        fs.rename(parts[0], target)
-        written.append(target_name)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return sorted(written)
+    names = [column.split()[0] for column in EXTRACT_COLUMNS.values()]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pa.fs.FileSystem.from_uri(folder)
+        system.create_dir(root)
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        count = 0
+        for name, own in groupby(rows, key=itemgetter(-1)):
+            draft = f"{root}/.{uuid.uuid4().hex}"
+            with system.open_output_stream(draft) as raw, io.TextIOWrapper(raw, "utf-8", newline="") as file:
+                csv.writer(file, lineterminator="\n").writerow(EXTRACT_COLUMNS)
+                csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_STRINGS).writerows(row[:-1] for row in own)
+            system.move(draft, f"{root}/{_storable(name)}")
+            count += 1
+        yield pa.record_batch({"files": pa.array([count], pa.int64())})
+
+    order = ["export_file", "work_date", "upload_id", "row_no"]
+    rows = extract.repartition("export_file").sortWithinPartitions(*order).select(*names, "export_file")
+    return rows.mapInArrow(write, "files long").agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
+
+
+def read_month_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all files of ``write_month_extract``; an empty field is null, a quoted empty one is empty text."""
+    options = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}
+    return spark.read.schema(", ".join(EXTRACT_COLUMNS.values())).options(**options).csv(folder)
 
 
 def with_period_columns(df: DataFrame, date_col: str) -> DataFrame:
