@@ -64,6 +64,33 @@ def test_mix_meets_targets(docs):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def reshared(sizes):
+    """Each source's target, by sharing all words by weight and sharing the excess again until none is above its limit."""
+    weights = {source: [5, 2, 1][i % 3] for i, source in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    targets, left, still_open = {}, sum(sizes.values()), set(sizes)
+    while still_open:
+        level = left / sum(weights[s] for s in still_open)
+        full = {s for s in still_open if level * weights[s] > 3 * sizes[s]}
+        targets |= {s: 3 * sizes[s] for s in full} or {s: level * weights[s] for s in still_open}
+        left -= sum(3 * sizes[s] for s in full)
+        still_open = still_open - full if full else set()
+    return targets
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 100, "b": 100, "c": 100, "d": 100}, {"a": 50, "b": 20, "c": 10}, {"a": 10, "b": 4, "c": 2, "d": 900}, {"a": 0, "b": 7, None: 3},
+    {"a": 5}, {"a": 1, "b": 1, "c": 1000, "d": 1, "e": 1}, {chr(97 + i): 3 ** (i % 5) for i in range(12)}])
+def test_targets_equal_step_by_step_resharing(spark, sizes):
+    found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+    assert {r.source: r.target for r in found} == pytest.approx(reshared(sizes)) and all(r.target >= 0 for r in found)
+
+
+def test_mix_of_equal_sources_keeps_words(spark):
+    docs = spark.createDataFrame([(i, sentence("aa", 10), f"s{i % 4}") for i in range(40)], "doc_id long, text string, source string")
+    assert sum(r.taken for r in mixing.mixed_words(docs).collect()) == pytest.approx(400, abs=40)
+    assert mixing.mix(docs).count() == pytest.approx(40, abs=4)
+
+
 def test_token_file_round_trip(spark, docs, scratch):
     from tokenizers import Tokenizer
 
@@ -92,6 +119,18 @@ def test_test_items_are_found(spark):
     assert decontamination.contaminated(docs, halves.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    items = spark.createDataFrame([(i, sentence("aa", 8 + i % 7), sentence("zz", 4 + i % 5)) for i in range(40)], "item_id int, question string, answer string")
+    given = items.collect()
+    texts = [(i, f"{sentence('aa', 20)} {r.question} {r.answer} {sentence('zz', 9)}") for i, r in enumerate(given[:25])]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    one = sorted(decontamination.contaminated(docs, items).collect())
+    monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", 10)
+    several = sorted(decontamination.contaminated(docs, items).collect())
+    assert [r[:2] for r in one] == [r[:2] for r in several] and {(i, i) for i in range(25)} <= {r[:2] for r in one}
+    assert [r.score for r in one] == pytest.approx([r.score for r in several])
+
+
 def test_languages_of_unseen_texts(docs):
     rows = ROWS[9:]
     labelled = docs.where("doc_id >= 9").withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "aa").otherwise("zz"))
@@ -102,6 +141,12 @@ def test_languages_of_unseen_texts(docs):
     assert {r.lang_pred for r in language.predict(docs, {}).collect()} == {"und"}
 
 
+def test_numbers_are_no_letters(spark):
+    texts = spark.createDataFrame([(1, "½ ²"), (2, "①"), (3, "é")], "doc_id long, text string")
+    found = {r.doc_id: r.lang_pred for r in language.predict(texts, {"fr": b"un deux"}).collect()}
+    assert found == {1: "und", 2: "und", 3: "fr"}
+
+
 def test_rare_languages_have_a_dictionary(spark):
     rows = [(i, sentence("aa", 20), "aa") for i in range(300)] + [(1000 + i, f"rare{chr(97 + i)} words", f"r{i}") for i in range(5)]
     found = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 30)

@@ -46,7 +46,7 @@ class Index:
     blocks: np.ndarray
     block_impact: np.ndarray
     common: np.ndarray
-    item_ids: list
+    item_ids: pa.Array
     halves: list[tuple[np.ndarray, np.ndarray]]
 
 
@@ -55,8 +55,41 @@ def runs(hashes: np.ndarray) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(RUN_WORDS, len(hashes)))) if len(hashes) else hashes
 
 
-def build_index(items: pa.Table) -> Index:
-    """Index rows (item_id, question, answer)."""
+@dataclass
+class Statistics:
+    """How many of all test items hold each term, in the terms' order, and the items' number and mean length."""
+
+    terms: np.ndarray
+    spread: np.ndarray
+    items: int
+    mean_size: float
+
+
+def statistics(items: DataFrame) -> Statistics:
+    """Count the terms of all test items (question, answer)."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [words_of(texts_of(batch.column(name), lower=True)) for name in ("question", "answer")]
+            item, term = (np.concatenate([f(p) for p in parts]) for f in (lambda p: p.text_of_word(), lambda p: p.hashes()))
+            once = np.unique(np.rec.fromarrays([term, item]))
+            terms, spread = np.unique(once.f0, return_counts=True)
+            words = int(np.maximum(np.bincount(item, minlength=batch.num_rows), 1).sum())
+            at = np.arange(len(terms) + 1)
+            yield pa.record_batch({"term": pa.array(np.append(terms, np.uint64(0)).view(np.int64), mask=at == len(terms)),
+                                   "items": pa.array(np.append(spread, batch.num_rows)), "words": pa.array(np.where(at == len(terms), words, 0))})
+
+    counts = items.select("question", "answer").mapInArrow(counted, "term long, items long, words long")
+    counts = counts.groupBy("term").agg(F.sum("items").alias("items"), F.sum("words").alias("words"))
+    total = counts.where("term is null").first()
+    table = counts.where("term is not null").select("term", "items").toArrow()
+    terms = table.column("term").to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return Statistics(terms[order], table.column("items").to_numpy()[order], total.items, total.words / total.items)
+
+
+def build_index(items: pa.Table, whole: Statistics) -> Index:
+    """Index some rows (item_id, question, answer); rarity and lengths are judged by all test items."""
     parts = [words_of(texts_of(items.column(name).combine_chunks(), lower=True)) for name in ("question", "answer")]
     hashes = [p.hashes() for p in parts]
     sides = [[h[a:b] for a, b in zip(p.offsets[:-1], p.offsets[1:])] for p, h in zip(parts, hashes)]
@@ -65,9 +98,9 @@ def build_index(items: pa.Table) -> Index:
     item = np.concatenate([p.text_of_word() for p in parts])
     postings, count = np.unique(term.astype(np.int64) * len(items) + item, return_counts=True)
     term, item = postings // max(len(items), 1), postings % max(len(items), 1)
-    spread = np.bincount(term, minlength=len(terms))
-    rarity = np.log1p((len(items) - spread + 0.5) / (spread + 0.5))
-    norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * sizes / sizes.mean()) if len(items) else sizes
+    spread = whole.spread[np.searchsorted(whole.terms, terms)]
+    rarity = np.log1p((whole.items - spread + 0.5) / (spread + 0.5))
+    norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * sizes / whole.mean_size)
     impact = rarity[term] * count * (SATURATION + 1) / (count + norm[item])
     most = np.bincount(item, impact, len(items)) * np.minimum(1, PASSAGE_WORDS / sizes)
     impact = impact / most[item]
@@ -89,7 +122,7 @@ def build_index(items: pa.Table) -> Index:
     np.maximum.at(rest, np.arange(len(items)) // ITEMS_PER_BLOCK, common)
     positions = np.arange(len(terms) + 1)
     return Index(terms, np.searchsorted(term, positions), item, impact, np.searchsorted(pairs // max(blocks, 1), positions),
-                 pairs % max(blocks, 1), block_impact, rest, items.column("item_id").to_pylist(), [(runs(q), runs(a)) for q, a in zip(*sides)])
+                 pairs % max(blocks, 1), block_impact, rest, items.column("item_id").combine_chunks(), [(runs(q), runs(a)) for q, a in zip(*sides)])
 
 
 def expanded(first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,33 +175,35 @@ def leaks(index: Index, column: pa.Array) -> dict[str, np.ndarray]:
         hashes = word_hashes(words.vocabulary)
         place = np.minimum(np.searchsorted(index.terms, hashes), len(index.terms) - 1)
         terms = np.where(index.terms[place] == hashes, place, -1)[words.codes]
+        last, document = -1, hashes[:0]
         for text, item, score in zip(*(x.tolist() for x in retrieve(index, terms, words.offsets))):
-            whole = hashes[words.codes[words.offsets[text] : words.offsets[text + 1]]]
-            overlaps = [overlap(side, whole) for side in index.halves[item]]
+            if text != last:
+                last, document = text, all_runs(hashes[words.codes[words.offsets[text] : words.offsets[text + 1]]])
+            overlaps = [overlap(side, document) for side in index.halves[item]]
             if min(overlaps) >= MIN_OVERLAP:
                 rows.append((text, item, score, *overlaps))
     names = ("text", "item", "score", "question_overlap", "answer_overlap")
     return {n: np.array([r[i] for r in rows], np.int64 if i < 2 else np.float64) for i, n in enumerate(names)}
 
 
-def overlap(side: np.ndarray, document: np.ndarray) -> float:
-    """The share of an item's runs that the document has; an empty side is always there."""
-    if not len(side):
-        return 1.0
-    return float(np.isin(side, np.concatenate([window_hashes(document, w) for w in side_widths(document)])).mean())
+def all_runs(document: np.ndarray) -> np.ndarray:
+    """The runs of up to RUN_WORDS words of a document."""
+    return np.concatenate([window_hashes(document, width) for width in range(1, min(RUN_WORDS, len(document)) + 1)])
 
 
-def side_widths(document: np.ndarray) -> range:
-    return range(1, min(RUN_WORDS, len(document)) + 1)
+def overlap(side: np.ndarray, document: np.ndarray) -> float:
+    """The share of an item's runs that are among the document's; an empty side is always there."""
+    return float(np.isin(side, document).mean()) if len(side) else 1.0
 
 
 def indexes(items: DataFrame) -> Iterator[Index]:
     """Indexes of ITEMS_PER_INDEX items at most on average, which together hold all items (item_id, question, answer)."""
     items = items.where("question is not null or answer is not null").select("item_id", "question", "answer")
     count = -(-items.count() // ITEMS_PER_INDEX)
+    whole = statistics(items) if count else None
     for k in range(count):
         part = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), F.lit(count)) == k)
-        yield build_index(part.toArrow().sort_by([("item_id", "ascending")]))
+        yield build_index(part.toArrow().sort_by([("item_id", "ascending")]), whole)
 
 
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -183,7 +218,7 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
             for batch in batches:
                 for piece in pieces(batch):
                     rows = leaks(shared.value, piece.column("text"))
-                    ids = pa.array([shared.value.item_ids[i] for i in rows["item"]], pa.int64() if kinds[1] == "bigint" else None)
+                    ids = shared.value.item_ids.take(pa.array(rows["item"]))
                     yield pa.record_batch({"doc_id": piece.column("doc_id").take(pa.array(rows["text"])), "item_id": ids,
                                            **{n: pa.array(rows[n]) for n in ("score", "question_overlap", "answer_overlap")}})
 

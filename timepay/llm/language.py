@@ -80,7 +80,7 @@ def predict(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
                 rows = []
                 for text in piece.column("text"):
                     text = text.as_py()
-                    if not langs or text is None or not LETTERS.search(text):
+                    if not langs or text is None or not any(map(str.isalpha, text)):
                         rows.append((UNKNOWN, 0.0, False))
                         continue
                     sizes = compressed_sizes(text, compressors)

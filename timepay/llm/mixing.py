@@ -59,8 +59,8 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     full = F.coalesce(F.sum("source_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) * MAX_EPOCHS
     open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     everyone = Window.partitionBy()
-    levels = weighed.select("*", ((F.sum("source_size").over(everyone) - full) / open_weight).alias("level"))
-    fits = F.when(F.col("level") * F.col("weight") <= MAX_EPOCHS * F.col("source_size"), F.struct(F.expr("source_size / weight"), "level"))
+    levels = weighed.select("*", F.row_number().over(order).alias("place"), ((F.sum("source_size").over(everyone) - full) / open_weight).alias("level"))
+    fits = F.when(F.col("level") * F.col("weight") <= MAX_EPOCHS * F.col("source_size"), F.struct("place", "level"))
     level = F.min(fits).over(everyone)["level"]
     return levels.select("source", "source_size", F.least(level * F.col("weight"), (MAX_EPOCHS * F.col("source_size")).cast("double")).alias("target"))
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,12 +23,11 @@ from pyspark.sql import functions as F
 
 from timepay.llm.packing import pack, unpack
 from timepay.llm.storage import new_folder
+from timepay.llm.word_tokens import FragmentEncoder, Memory, beside_punctuation
 from timepay.llm.words import pieces, texts_of
 
 END = 0
 SEGMENT = 1 << 16
-#: Fragments whose ids a worker remembers; it encodes the others each time.
-REMEMBERED = 500_000
 
 SEGMENT_SCHEMA = ("part int, part_start long, n_ids long, doc_ids array<long>, lengths array<int>, "
                   "block_starts array<int>, blocks binary")
@@ -42,47 +40,24 @@ SOLID[0xE1:0xE4] = False
 
 
 class Encoder:
-    """Encodes texts with a byte-level tokenizer, each distinct fragment once.
+    """Encodes texts with a byte-level tokenizer that keeps white space.
 
-    The tokenizer splits texts at white space first, and a space belongs to the word after it.  Cutting
-    before such a space therefore never changes the ids.
+    A space belongs to the word after it, so a text can be cut before such a space without changing the ids.
     """
 
     def __init__(self, definition: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.memory = Memory(FragmentEncoder(definition))
 
     def ids(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids with an end id after each text, and the number of ids of each text."""
         texts = texts_of(column)
-        cut = np.zeros(len(texts.data), dtype=bool)
-        cut[:-1] = (texts.data[:-1] == 0x20) & SOLID[texts.data[1:]]
+        cut = beside_punctuation(texts.data)
+        cut[:-1] |= (texts.data[:-1] == 0x20) & SOLID[texts.data[1:]]
         cut[texts.offsets[:-1][np.diff(texts.offsets) > 0]] = True
         at = np.flatnonzero(cut)
         ends = np.append(at, len(texts.data)).astype(np.int32)
         coded = pa.StringArray.from_buffers(len(at), pa.py_buffer(ends), pa.py_buffer(texts.data)).dictionary_encode()
-        fragments = self._encoded(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, fragments), np.int64, len(fragments)) // 4
-        values, codes = np.frombuffer(b"".join(fragments), np.uint32), coded.indices.to_numpy()
-        first = np.cumsum(sizes) - sizes
-        each = sizes[codes]
-        before = np.cumsum(each) - each
-        flat = values[np.repeat(first[codes] - before, each) + np.arange(int(each.sum()))]
-        marks = np.append(0, np.cumsum(each))[np.searchsorted(at, texts.offsets)]
-        return np.insert(flat, marks[1:], END), np.diff(marks) + 1
-
-    def _encoded(self, fragments: list[str]) -> list[bytes]:
-        found = list(map(self.known.get, fragments))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        for first in range(0, len(new), 10_000):
-            some = new[first : first + 10_000]
-            for i, encoded in zip(some, self.tokenizer.encode_batch_fast([fragments[i] for i in some], add_special_tokens=False)):
-                found[i] = array("I", encoded.ids).tobytes()
-        room = max(0, REMEMBERED - len(self.known))
-        self.known.update((fragments[i], found[i]) for i in new[:room])
-        return found
+        return self.memory.ids(coded, np.searchsorted(at, texts.offsets), END)
 
 
 @lru_cache(maxsize=1)
