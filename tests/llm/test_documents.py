@@ -221,6 +221,16 @@ def test_pseudonyms_of_cards_in_runs_and_usual_forms(spark):
     assert all(re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(new[:10], texts)) and new[11] == texts[11]
 
 
+def test_ordinary_numbers_stay(spark):
+    # Made-up amounts, versions and orders, and phone numbers of the same form.
+    same = ["700 000 000 euros", "version 10.2.3.4", "v10.2.3.4", "order 0123 456789", "0123456789 items", "1 700 000 000", "3.5.2.1.9", "0612345678", "call 12 000 000"]
+    phones = ["Tel.: 0123 456789", "teléfono 612 345 678", "my phone is 0612345678", "at 10.2.3.4"]
+    docs = spark.createDataFrame(list(enumerate(same + phones)), "doc_id int, text string")
+    rows = [(r.text, r.n_replaced) for r in pseudonyms.pseudonymised(docs, "key1").orderBy("doc_id").collect()]
+    assert rows[: len(same)] == [(text, 0) for text in same]
+    assert all(count == 1 and text != old for (text, count), old in zip(rows[len(same) :], phones))
+
+
 def test_forest_tells_secrets_from_long_words(spark):
     # Made-up credentials among long harmless words.
     secret = lambda: "".join(draw.choice("0123456789abcdef") for _ in range(32))
@@ -243,3 +253,12 @@ def test_short_secrets_with_punctuation(spark):
     assert {(r.start, r.candidate) for r in found.where("doc_id >= 200").collect()} == {(9, "S3cret!2024"), (6, "a b's"), (14, "x;y"), (24, "12#4")}
     labelled = found.where("doc_id < 60").selectExpr("doc_id", "start", "doc_id % 2 = 1 AS secret")
     assert {r.doc_id for r in secret_scan.find_secrets(docs.where("doc_id < 201"), labelled).collect()} == {*range(1, 120, 2), 200}
+
+
+def test_many_candidates_in_one_text(spark):
+    # Made-up settings, far more in one text than a person would write.
+    text = " ".join(f'k="v{i}!"' for i in range(20_000))
+    docs = spark.createDataFrame([(1, text, None), (1, text, None), (2, "a\x01b", None)], "doc_id long, text string, source string")
+    found = secret_scan.candidates(docs).select("start", "candidate").distinct().collect()
+    assert len(found) == 20_000 and all(text[r.start :].startswith(r.candidate + '"') for r in found)
+    assert secret_scan.candidates(docs.limit(0)).count() == 0

@@ -7,7 +7,8 @@ different values of one format never meet.  The name in an e-mail address is no
 
 A card number is found in any run of digits, spaces and dashes, also with an expiry date or another number beside it.
 It may have 13 to 19 digits and begins and ends where a group of digits does; of several at one place the longest counts.
-Phone numbers are read in international form and as usual in English, French, German and Spanish texts; dates as
+Phone numbers are read in international form and as usual in English, French, German and Spanish texts; forms that amounts and
+order numbers also have count only after a word such as "phone".  Four numbers after "version" are no address.  Dates are read as
 yyyy-mm-dd, or day, month and year (or month, day and year, where only that is a date) with dots, slashes or dashes.
 
 Numbers that fail validation stay as they are.  Null texts stay null.
@@ -24,6 +25,17 @@ OPEN, CLOSE = "\ufdd0", "\ufdd1"
 DIGIT_RUN = r"(?<!\d)\d[\d -]{12,}+"
 CARD = r"\d(?:[ -]?\d){12,18}"
 YEAR = r"(?:1[89]|2[01])\d\d"
+#: Words that tell a phone number from an amount or an order number, in the languages of the national forms.
+PHONE_WORDS = "tel|tél|phone|telefon|teléfono|téléphone|mobile|mobil|móvil|portable|handy|fax|call|cell|appel|llam|anruf"
+VERSION_WORDS = "version|versión|release|build|v"
+ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+
+
+def _after_phone_word(form: str) -> str:
+    """A Java pattern for a form that is a phone number only shortly after a word that says so."""
+    return rf"(?<![\d.-]){form}(?![\d-]|\.\d)(?<=(?i:{PHONE_WORDS})[^\d\n]{{0,16}}{form})"
+
+
 #: Java patterns of the values; each match is judged again by ``_pseudonym``.
 PATTERNS = [
     rf"{OPEN}{CARD}{CLOSE}",
@@ -31,14 +43,13 @@ PATTERNS = [
     r"\+\d{1,3}[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]?\d{4}(?!\d)",
     r"\+33[ .-]?(?:\(0\) ?)?[1-9](?:[ .-]?\d\d){4}(?!\d)",
     r"\+\d(?:\)?[ .-]?\(?\d){7,14}(?!\d)",
-    r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+    rf"(?<![\d.]){ADDRESS}(?!\d|\.\d)(?<!\b(?i:{VERSION_WORDS})[ .:]{{0,2}}[\d.]{{7,15}})",
     rf"(?<![\d-]){YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
-    rf"(?<![\d./-])(?:0?[1-9]|[12]\d|3[01])([./-])(?:0?[1-9]|[12]\d|3[01])\1{YEAR}(?![\d/-]|\.\d)",
+    rf"(?<![\d./-])(?:0?[1-9]|[12]\d|3[01])(?<date>[./-])(?:0?[1-9]|[12]\d|3[01])\k<date>{YEAR}(?![\d/-]|\.\d)",
     r"\(\d{2,5}\)[ -]?\d{3,4}[ -]?\d{3,5}(?!\d)",
-    r"(?<![\d.-])0[1-9](?:[ .-]?\d\d){4}(?![\d-]|\.\d)",
-    r"(?<![\d.-])0[1-9]\d{1,3}[ /-]\d{5,8}(?![\d-]|\.\d)",
-    r"(?<![\d.-])\d{3}([.-])\d{3}\2\d{4}(?![\d-]|\.\d)",
-    r"(?<![\d.-])[679]\d\d \d{3} \d{3}(?![\d-]|\.\d)",
+    r"(?<![\d.-])0[1-9](?<pair>[ .-])\d\d(?:\k<pair>\d\d){3}(?![\d-]|\.\d)",
+    r"(?<![\d.-])\d{3}(?<part>[.-])\d{3}\k<part>\d{4}(?![\d-]|\.\d)",
+    *map(_after_phone_word, [r"0[1-9]\d{8}", r"0[1-9]\d{1,3}[ /-]\d{5,8}", r"[679]\d\d \d{3} \d{3}"]),
 ]
 ROUNDS = 8
 #: Days from 1800 to 2199, a whole cycle of the calendar, as a product for the network's two halves.

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepay.llm.storage import sample_by_hash, stored
@@ -30,31 +30,41 @@ CANDIDATE = "|".join([
 ])
 #: Characters before and after a candidate whose words count as its neighbours.
 CONTEXT = 24
-#: Labelled findings used for training, and documents used to find common words, at most about so many.
-TRAINING_ROWS, DICTIONARY_ROWS = 20_000, 2_000
-DICTIONARY_WORDS = 150
+#: Labelled findings used for training, at most about so many.
+TRAINING_ROWS = 20_000
+#: Share of all documents that hold a common word.
+DICTIONARY_SHARE = 0.02
+MARK = "\x01"
 MIN_CHANCE = 0.5
 
 NUMBERS = ["size", "digits", "capitals", "changes", "distinct", "covered"]
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, path, start, candidate, before, after); ``start`` counts characters from 0."""
-    pattern = F.lit(CANDIDATE)
-    found = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("found"), "text")
-    found = found.where(F.size("found") > 0).withColumn("between", F.split("text", pattern, -1)).drop("text")
-    steps = F.expr(f"""aggregate(sequence(0, size(found) - 1), named_struct('at', 0, 'all', cast(array() as array<int>)),
-        (s, i) -> named_struct('at', s.at + length(between[i]) + length(found[i]), 'all', array_append(s.all, s.at + length(between[i]))))""")
-    each = found.withColumn("starts", steps["all"]).select("doc_id", "path", "between", F.posexplode(F.arrays_zip("starts", "found")).alias("i", "one"))
-    return each.select("doc_id", "path", F.col("one.starts").alias("start"), F.col("one.found").alias("candidate"),
-                       F.expr(f"right(between[i], {CONTEXT})").alias("before"), F.expr(f"left(between[i + 1], {CONTEXT})").alias("after"))
+    """Rows (doc_id, path, start, candidate, before, after); ``start`` counts characters from 0.
+
+    The texts are searched once: marks around the candidates cut them into what lies between and, at every
+    second place, the candidates.  The control character that serves as mark counts as a space.
+    """
+    marked = F.regexp_replace(F.replace("text", F.lit(MARK), F.lit(" ")), CANDIDATE, f"{MARK}$0{MARK}")
+    ends = f"named_struct('size', length(p), 'first', left(p, {CONTEXT}), 'last', right(p, {CONTEXT}), 'candidate', if(i % 2 = 1, p, null))"
+    cut = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("path"), F.monotonically_increasing_id().alias("row"), F.split(marked, MARK).alias("parts"))
+    each = cut.where(F.size("parts") > 1).select("doc_id", "path", "row", F.posexplode(F.expr(f"transform(parts, (p, i) -> {ends})")).alias("i", "part"))
+    order = Window.partitionBy("row").orderBy("i")
+    each = each.select("doc_id", "path", (F.sum("part.size").over(order) - F.col("part.size")).cast("int").alias("start"), F.col("part.candidate").alias("candidate"),
+                       F.lag("part.last").over(order).alias("before"), F.lead("part.first").over(order).alias("after"))
+    return each.where("candidate is not null")
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """The most frequent words of three letters or more in a sample of the documents."""
-    sample = sample_by_hash(docs.where("text is not null").select("doc_id", "text"), "doc_id", DICTIONARY_ROWS)
-    words = sample.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0))).alias("word"))
-    return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
+    """The words of three letters or more that at least DICTIONARY_SHARE of all documents with a text have.
+
+    As a document has some hundred different words, these are some ten thousand at most.
+    """
+    texts = docs.where("text is not null")
+    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("[a-z]{3,}"), F.lit(0)))).alias("word"))
+    least = DICTIONARY_SHARE * texts.count()
+    return [r.word for r in words.groupBy("word").count().where(F.col("count") >= least).select("word").collect()]
 
 
 def _with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -74,10 +84,10 @@ def _with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     })
 
 
-def train(docs: DataFrame, labelled: DataFrame, dictionary: list[str]) -> PipelineModel | None:
-    """Fit the forest to the candidates of ``labelled`` (doc_id, start, secret); None without both kinds."""
+def train(found: DataFrame, labelled: DataFrame, dictionary: list[str]) -> PipelineModel | None:
+    """Fit the forest to the candidates that ``labelled`` (doc_id, start, secret) names; None without both kinds."""
     labelled = sample_by_hash(labelled.where("secret is not null").select("doc_id", "start", "secret"), "doc_id", TRAINING_ROWS)
-    found = candidates(docs).join(labelled, ["doc_id", "start"])
+    found = found.join(labelled, ["doc_id", "start"])
     table = stored(_with_features(found, dictionary).select(*NUMBERS, "around", F.col("secret").cast("double").alias("label")), "findings")
     if table.select("label").distinct().count() < 2:
         return None
@@ -91,8 +101,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     Without labelled findings of both kinds nothing can be ruled out, and all candidates stay, with a null chance.
     """
-    dictionary = common_words(docs)
-    model, found = train(docs, labelled, dictionary), candidates(docs)
+    dictionary, found = common_words(docs), stored(candidates(docs), "candidates")
+    model = train(found, labelled, dictionary)
     if model is None:
         return found.select("doc_id", "start", F.length("candidate").alias("length"), F.lit(None).cast("double").alias("chance"))
     scored = model.transform(_with_features(found, dictionary)).withColumn("chance", vector_to_array("probability")[1])
