@@ -7,13 +7,15 @@ memory depends on neither the number nor the length of its texts beyond the long
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -64,7 +66,14 @@ def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         last = max(first + 1, int(np.searchsorted(ends, done + PIECE_BYTES, side="right")))
         yield batch.slice(first, last - first)
         first = last
+    _give_back()
+
+
+def _give_back() -> None:
+    """Return freed memory to the system, since idle workers would keep it from the tasks of later stages."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        getattr(ctypes.CDLL(None), "malloc_trim", int)(0)
 
 
 def _offsets(column: pa.Array) -> np.ndarray:
