@@ -7,7 +7,8 @@ pigeonhole principle they agree on one of the first few segments, and documents
 bands of similar size.  In the second, each shingle flips one bit.  Its Hamming distance is never above the
 number of differing shingles, which clears most of the pairs found.  The rest are verified on the whole sets.
 
-Groups of copies are not expanded into pairs.  Of equal sets, only the first takes part.  Each document is compared with the first of every group it
+Groups of copies are not expanded into pairs.  Of equal sets, only the first takes part, and segments that the same
+documents share count once.  Each document is compared with the first of every group it
 shares a segment with, and components are formed.  Only documents of different components that still share a
 segment are compared with each other, so no link between components is lost.  Passages that many documents
 quote would bring all of these together; segments that hold nothing else therefore come late in the order in
@@ -38,7 +39,7 @@ PERCENT = 80
 BAND_RATIO = 2
 
 #: Documents, on average, whose shingles are counted to find common ones, and in how many of them a common one occurs.
-SAMPLE_DOCUMENTS, COMMON_FROM = 5000, 4
+SAMPLE_DOCUMENTS, COMMON_FROM = 20_000, 4
 #: The most frequent common shingles that are kept, 8 bytes each.
 COMMON_SHINGLES = 100_000
 
@@ -85,7 +86,8 @@ def sketch_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     """
     size = len(shingles)
     keys = []
-    usual = np.isin(shingles, common, assume_unique=True) if size else shingles
+    place = np.searchsorted(common, shingles)
+    usual = common.take(place, mode="clip") == shingles if len(common) else np.zeros(size, bool)
     for band in bands_of(size) if size else []:
         segments = int(0.5 * BAND_RATIO ** (band + 1)) + 2
         wanted = (100 - PERCENT) * size // PERCENT + 1
@@ -101,8 +103,11 @@ def sketch_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def bit_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
-    """A sketch with about four bits for each shingle of the band's largest sets; each shingle flips one."""
-    bits = 64 * max(1, 4 * int(BAND_RATIO ** (band + 1)) // 64)
+    """A sketch with about one bit for each shingle of the band's largest sets; each shingle flips one.
+
+    Sets that share half of their shingles already differ in more bits than linked ones can.
+    """
+    bits = 64 * max(1, int(BAND_RATIO ** (band + 1)) // 64)
     flips = np.bincount((shingles & np.uint64(0xFFFFFFFF)).astype(np.int64) * bits >> 32, minlength=bits)
     return np.packbits(flips & 1).view(np.int64)
 
@@ -196,13 +201,17 @@ def _components(docs: DataFrame) -> DataFrame:
 
     ``docs`` has text and doc_id, an integer that is never null and that no two rows share.
     """
-    rows = _keys_and_outlines(docs).withColumn("documents", F.count("*").over(Window.partitionBy("key")))
-    rows = stored(rows.where("n_shingles is not null or documents > 1").drop("documents"), "shared-keys")
+    same = Window.partitionBy("key")
+    rows = _keys_and_outlines(docs).withColumns({
+        "documents": F.count("*").over(same), "members": F.bit_xor(F.xxhash64("doc_id")).over(same)})
+    rows = stored(rows.where("n_shingles is not null or documents > 1").drop("key", "documents"), "shared-keys")
     documents = rows.where("n_shingles is not null").select("doc_id", "n_shingles", "digest", "sketches")
     sets = documents.where("n_shingles > 0").groupBy("digest").agg(F.min_by(F.struct("doc_id", "n_shingles", "sketches"), "doc_id").alias("set"))
     equal = documents.join(sets, "digest").where("set.doc_id <> doc_id").select(F.col("set.doc_id").alias("a"), F.col("doc_id").alias("b"))
     outline = sets.select("set.doc_id", "set")
-    shared = rows.where("n_shingles is null").select("key", "doc_id").join(outline.select("doc_id"), "doc_id", "left_semi")
+    # Keys with the same members find the same pairs, so one of them will do.
+    shared = rows.where("n_shingles is null").select(F.col("members").alias("key"), "doc_id").distinct()
+    shared = stored(shared.join(outline.select("doc_id"), "doc_id", "left_semi"), "groups")
 
     firsts = shared.groupBy("key").agg(F.min("doc_id").alias("a"))
     to_first = shared.join(firsts, "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
