@@ -9,8 +9,10 @@ number of differing shingles, which clears most of the pairs found.  The rest ar
 
 Groups of copies are not expanded into pairs.  Of equal sets, only the first takes part, and segments that the same
 documents share count once.  Each document is compared with the first of every group it
-shares a segment with, and components are formed.  Only documents of different components that still share a
-segment are compared with each other, so no link between components is lost.  Passages that many documents
+shares a segment with, and components are formed.  Where a group still spans several components, its documents are
+compared with a few more of its members, since one of many loosely similar copies may miss the first but not all others.
+Only documents of different components that share a segment even then are compared with each other, so no
+link between components is lost.  Passages that many documents
 quote would bring all of these together; segments that hold nothing else therefore come late in the order in
 which documents take their first few.  A sample of the documents shows which shingles are common.  Any order
 gives the same links, so the sample bears on the amount of work alone.
@@ -38,6 +40,12 @@ PERCENT = 80
 #: Each size band reaches from its lowest size to this many times it.
 BAND_RATIO = 2
 
+#: The fewest bits of a bit sketch, a multiple of 64.
+SKETCH_BITS = 512
+
+#: Members that a document of a split group is compared with, at most, before all of the group's components are.
+REPRESENTATIVES = 32
+
 #: Documents, on average, whose shingles are counted to find common ones, and in how many of them a common one occurs.
 SAMPLE_DOCUMENTS, COMMON_FROM = 20_000, 4
 #: The most frequent common shingles that are kept, 8 bytes each.
@@ -103,11 +111,12 @@ def sketch_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
 
 
 def bit_sketch(shingles: np.ndarray, band: int) -> np.ndarray:
-    """A sketch with about one bit for each shingle of the band's largest sets; each shingle flips one.
+    """A sketch with about one bit for each shingle of the band's largest sets, SKETCH_BITS at least; each shingle flips one.
 
-    Sets that share half of their shingles already differ in more bits than linked ones can.
+    Sets that share half of their shingles already differ in more bits than linked ones can.  Small sets have bits
+    to spare, so that few of their shingles cancel out.
     """
-    bits = 64 * max(1, int(BAND_RATIO ** (band + 1)) // 64)
+    bits = max(SKETCH_BITS, 64 * (int(BAND_RATIO ** (band + 1)) // 64))
     flips = np.bincount((shingles & np.uint64(0xFFFFFFFF)).astype(np.int64) * bits >> 32, minlength=bits)
     return np.packbits(flips & 1).view(np.int64)
 
@@ -196,6 +205,24 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(checked, "links")
 
 
+def _possible(pairs: DataFrame, outline: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose outlines leave a link possible."""
+    one, two = (outline.toDF(side, name) for side, name in (("a", "one"), ("b", "two")))
+    return pairs.join(one, "a").join(two, "b").where(may_link("one", "two")).select("a", "b")
+
+
+def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows (key, doc_id, component) of the keys whose documents lie in several components."""
+    placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(split, "key", "left_semi")
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links (a, b) are known."""
+    return found if links.isEmpty() else connected_components(links.union(found.toDF("a", "b")))
+
+
 def _components(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id it reaches over links.
 
@@ -215,20 +242,19 @@ def _components(docs: DataFrame) -> DataFrame:
 
     firsts = shared.groupBy("key").agg(F.min("doc_id").alias("a"))
     to_first = shared.join(firsts, "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    one, two = (outline.toDF(side, name) for side, name in (("a", "one"), ("b", "two")))
-    links = _linked(to_first.join(one, "a").join(two, "b").where(may_link("one", "two")).select("a", "b"), docs).union(equal)
-    found = connected_components(links)
+    found = connected_components(_linked(_possible(to_first, outline), docs).union(equal))
+
+    apart = stored(_apart(shared, found), "apart")
+    order = F.xxhash64("doc_id", F.pmod("key", F.lit(REPRESENTATIVES)))
+    picked = apart.groupBy("key").agg(F.min_by(F.struct("doc_id", "component"), order).alias("picked"))
+    to_picked = apart.join(picked, "key").where("component <> picked.component").select(
+        F.least("doc_id", "picked.doc_id").alias("a"), F.greatest("doc_id", "picked.doc_id").alias("b")).distinct()
+    found = _joined(found, _linked(_possible(to_picked, outline), docs))
 
-    placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc_id").alias("first"))
-    apart = placed.join(split.where("low <> high").select("key", "first"), "key").where("doc_id <> first")
-    apart = stored(apart.join(outline, "doc_id").select("key", "component", "set"), "apart")
+    apart = stored(_apart(apart.select("key", "doc_id"), found).join(outline, "doc_id").select("key", "component", "set"), "apart")
     left, right = (apart.select("key", F.col("component").alias(f"component_{side}"), F.col("set").alias(side)) for side in "ab")
     across = left.join(right, (left.key == right.key) & F.expr("component_a < component_b") & may_link("a", "b"))
-    across = across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-    more = _linked(across, docs)
-    if not more.isEmpty():
-        found = connected_components(more.union(found.toDF("a", "b")))
+    found = _joined(found, _linked(across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), docs))
     return documents.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n_shingles").cast("long"), F.coalesce("component", "doc_id").alias("component_id"))
 
