@@ -46,6 +46,23 @@ def test_a_month_without_replaced_groups_only_gains_a_folder(spark, scratch):
     assert len(both) == 2 and first in both
 
 
+def test_a_layer_replaces_its_groups_and_rewrites_nothing(spark, scratch):
+    tables, expected = VersionedTables(spark, scratch), {}
+    for turn, names in enumerate(["abc", "b", "cd", "b"]):
+        new = {(name, year): turn for name in names for year in (2024, 2025 + turn)}
+        change = tables.change()
+        change.layer("t", spark.createDataFrame([(n, v, y) for (n, y), v in new.items()], SCHEMA), ["name"], ["year"])
+        change.commit()
+        assert change.writes == 1
+        expected |= new
+        assert _rows(tables.read("t")) == sorted(repr((n, v, y)) for (n, y), v in expected.items())
+    # A merge into a layered table.
+    change = tables.change()
+    change.merge("t", spark.createDataFrame([("c", 9, 2024)], SCHEMA), ["name"], ["year"])
+    change.commit()
+    assert _rows(tables.read("t")) == sorted(repr((n, v, y)) for (n, y), v in (expected | {("c", 2024): 9}).items())
+
+
 def test_the_second_of_two_changes_at_once_fails(spark, scratch):
     tables = VersionedTables(spark, scratch)
     first, second = tables.change(), tables.change()

@@ -56,13 +56,24 @@ class VersionedTables:
         return table and self.rows(table, table["folders"])
 
     def rows(self, table: dict, folders: dict[str, list[str]]) -> DataFrame:
-        """The rows in the given folders of a table's partitions."""
+        """The rows in the given folders of a table's partitions; where layers overlap, each group's newest."""
+        layered = {partition: all_of for partition, all_of in folders.items() if "group" in table and len(all_of) > 1}
+        if not layered:
+            return self._stored(table, folders).drop(WRITTEN)
+        group = [*table["group"], WRITTEN]
+        newest = self._stored(table, layered).groupBy(*table["group"]).agg(F.max(WRITTEN).alias(WRITTEN))
+        rows = self._stored(table, layered).join(newest, group, "left_semi").drop(WRITTEN)
+        single = {partition: all_of for partition, all_of in folders.items() if partition not in layered}
+        rows = rows.select(*T.StructType.fromJson(table["schema"]).names)
+        return rows.unionByName(self._stored(table, single).drop(WRITTEN)) if single else rows
+
+    def _stored(self, table: dict, folders: dict[str, list[str]]) -> DataFrame:
         schema = T.StructType.fromJson(table["schema"])
         paths = [f"{self.root}/data/{WRITTEN}={folder}/{partition}" for partition, all_of in folders.items() for folder in all_of]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
         with_folder = T.StructType([*schema.fields, T.StructField(WRITTEN, T.StringType())])
-        return self.spark.read.schema(with_folder).option("basePath", f"{self.root}/data").parquet(*paths).select(*schema.names)
+        if not paths:
+            return self.spark.createDataFrame([], with_folder)
+        return self.spark.read.schema(with_folder).option("basePath", f"{self.root}/data").parquet(*paths).select(*with_folder.names)
 
     def change(self) -> Change:
         return Change(self)
@@ -75,6 +86,7 @@ class Change:
         self.tables = tables
         self.base = tables.version()
         self.contents = tables.contents(self.base)
+        self.writes = 0
 
     def read(self, name: str) -> DataFrame:
         """A table as it will be after ``commit``."""
@@ -83,9 +95,10 @@ class Change:
     def _write(self, rows: DataFrame, by: Sequence[str]) -> dict[str, list[str]]:
         """Write rows into a new folder; returns its partitions.
 
-        A partition with many rows is spread over several tasks and files.
+        A partition with many rows is spread over several tasks and files.  Names of folders ascend in the order of writing.
         """
-        folder = uuid.uuid4().hex
+        self.writes += 1
+        folder = f"v{self.base + 1:08}-{self.writes:04}-{uuid.uuid4().hex}"
         path = f"{self.tables.root}/data/{WRITTEN}={folder}"
         if not by:
             rows.write.parquet(path)
@@ -126,6 +139,16 @@ class Change:
             shared |= self._write(old.join(given, group, "left_anti").select(*rows.columns), by)
         stored.update({partition: shared.get(partition, []) + folders for partition, folders in new.items()})
 
+    def layer(self, name: str, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> None:
+        """As ``merge``, but reads and rewrites nothing that is stored: readers leave out groups that a later layer holds.
+
+        For tables that change often, since the work is that of the new rows alone.
+        """
+        table = self._table(name, rows)
+        table["group"] = [*key, *by]
+        for partition, folders in self._write(rows, by).items():
+            table["folders"][partition] = table["folders"].get(partition, []) + folders
+
     def commit(self) -> int:
         """Make the changes visible; an error, and no change, if someone else has committed since this change began."""
         root, number = f"{self.tables.root}/versions", self.base + 1

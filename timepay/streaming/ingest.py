@@ -17,8 +17,9 @@ owner changes (``owners``), the monthly tallies they produced
 state of earlier batches, so replaying a batch after a stop gives the same
 tables, and because ownership is a maximum the result does not depend on
 how uploads are grouped into batches.  The facts are a versioned table
-(``timepay.sources.versions``): a batch adds its rows and replaces the
-employee-months they hold in one step.
+(``timepay.sources.versions``): a batch adds its rows as a layer, which
+replaces the employee-months they hold in one step.  So a batch costs what
+its own uploads cost, however much is stored.
 """
 
 from __future__ import annotations
@@ -123,7 +124,7 @@ class UploadStream:
                          F.count(F.lit(1)).alias("bad_rows")))
         self._write_partition(rejected, "rejects", batch_id)
 
-        clean = (checked.join(rejected.select("upload_id"), "upload_id", "left_anti")
+        clean = (checked.join(F.broadcast(rejected.select("upload_id")), "upload_id", "left_anti")
                  .where(~F.col("date_blank") & F.col("employee_name").isNotNull())
                  .withColumn("period", C.period_of_date("day")))
         clean = A.drop_copies(clean).cache()
@@ -147,7 +148,7 @@ class UploadStream:
         self._write_partition(tallies, "tallies", batch_id)
 
         facts = VersionedTables(self.spark, self.facts_dir).change()
-        facts.merge("facts", A.export_facts(new_rows).select(*A.EXPORT_COLUMNS), ["employee_name"], ["year", "month"])
+        facts.layer("facts", A.export_facts(new_rows).select(*A.EXPORT_COLUMNS), ["employee_name"], ["year", "month"])
         facts.commit()
         self._compact(batch_id)
         clean.unpersist()
