@@ -44,3 +44,16 @@ def test_stream_matches_batch_across_restart(spark, scratch):
     rejected = spark.read.parquet(os.path.join(state, "rejects")).select("upload_id").collect()
     assert [r.upload_id for r in rejected] == [3]
     assert os.path.isdir(os.path.join(state, "owners_snapshot"))
+
+
+def test_waiting_uploads_share_a_batch(spark, scratch):
+    """However many small uploads wait, the number of batches follows their size."""
+    punches = _punches(spark)
+    uploads = sorted(r.upload_id for r in punches.select("upload_id").distinct().collect())
+    _land(spark, punches, os.path.join(scratch, "landing"), uploads)
+    facts, state, ckpt = (os.path.join(scratch, n) for n in ("facts", "state", "ckpt"))
+    holidays = spark.createDataFrame([], PUBLIC_HOLIDAYS)
+    ingest.start_ingest(spark, os.path.join(scratch, "landing", "*"), facts, state, ckpt, holidays).awaitTermination()
+    assert ingest.revisions(spark, state).select("batch_id").distinct().count() == 1
+    batch = A.export_facts(A.kept_rows(punches)).select(*A.EXPORT_COLUMNS)
+    assert Counter(map(tuple, ingest.current_facts(spark, facts).collect())) == Counter(map(tuple, batch.collect()))

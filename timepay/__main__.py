@@ -91,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
     st = sub.add_parser("stream", help="ingest upload files as they arrive")
     for flag in ("--tables", "--landing", "--facts", "--state", "--checkpoint"):
         st.add_argument(flag, required=True)
-    st.add_argument("--files-per-batch", type=int, default=8)
+    st.add_argument("--files-per-batch", type=int, help="by default a batch is limited by its size in bytes")
     st.add_argument("--continuous", action="store_true")
     args = parser.parse_args(argv)
 

@@ -156,12 +156,14 @@ class UploadStream:
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, facts_dir: str, state_dir: str,
-                 checkpoint_dir: str, holidays: DataFrame, files_per_batch: int = 8,
-                 available_now: bool = True, compact_every: int = 20):
-    """Start the streaming query over upload files in ``landing_dir``; returns the query."""
-    stream = (spark.readStream.schema(PUNCHES)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing_dir))
+                 checkpoint_dir: str, holidays: DataFrame, files_per_batch: int | None = None,
+                 available_now: bool = True, compact_every: int = 20, bytes_per_batch: int = 256 << 20):
+    """Start the streaming query over upload files in ``landing_dir``; returns the query.
+
+    A batch takes as many waiting uploads as ``bytes_per_batch`` holds, or ``files_per_batch`` if given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
+    stream = spark.readStream.schema(PUNCHES).option(*limit).parquet(landing_dir)
     sink = UploadStream(spark, facts_dir, state_dir, holidays, compact_every)
     writer = (stream.writeStream.foreachBatch(sink.process)
               .option("checkpointLocation", checkpoint_dir))
