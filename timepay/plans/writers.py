@@ -20,7 +20,7 @@ from timepay.operators.joins import position_in_group
 from timepay.operators.payroll import run_payroll
 from timepay.operators.quality import upload_rejects
 from timepay.plans import attendance_jobs, payroll_jobs
-from timepay.session import new_shared_folder
+from timepay.session import new_shared_folder, stored
 from timepay.sources import csv_files, sinks, tables
 from timepay.sources.tables import Tables
 from timepay.sources.versions import VersionedTables
@@ -167,9 +167,10 @@ def payroll_from_csv(spark: SparkSession, clock: str, staff: str, staff_types: D
                      holidays: str) -> DataFrame:
     """Payroll from CSV files alone; only the pay presets of the employee types are a table.
 
-    Missing and empty files count as empty tables.
+    Missing and empty files count as empty tables.  The clock files are parsed once, into a table in the shared folder.
     """
-    kept = A.kept_rows(csv_files.read_clock_csv(spark, clock), columns=A.WORKED)
+    punches = stored(csv_files.read_clock_csv(spark, clock), "punches")
+    kept = A.kept_rows(punches, columns=A.WORKED)
     monthly = A.monthly_attendance(kept, csv_files.read_table_csv(spark, holidays, "public_holidays"))
     return run_payroll(monthly, csv_files.read_table_csv(spark, staff, "staff"), staff_types,
                        csv_files.read_table_csv(spark, deductions, "pay_deductions"))

@@ -11,12 +11,11 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from timepay.functions import columns as C
-from timepay.operators.joins import position_in_group
 from timepay.sources import tables
 
 # Header names of a time-clock export, and the column each one fills.
@@ -73,7 +72,7 @@ def _read_by_header(spark: SparkSession, path: str, headers: dict[str, str], nee
                .agg(F.split(F.regexp_replace(F.min("value"), '["\\uFEFF\r]', ""), ",").alias("_header")))
     rows = rows.select(F.array(*fields).alias("_values"), F.col("_metadata.file_path").alias("_file"),
                        F.col("_metadata.file_modification_time").alias("_modified"), F.monotonically_increasing_id().alias("_scan_order"))
-    rows = rows.join(layouts, "_file", "left")
+    rows = rows.join(F.broadcast(layouts), "_file", "left")
     problem = F.raise_error(F.concat(F.lit(f"no header with {', '.join(needed)} in "), F.col("_file"))).cast("array<string>")
     rows = rows.withColumn("_header", F.coalesce("_header", problem))
     rows = rows.select("_file", "_modified", "_scan_order",
@@ -93,7 +92,8 @@ def read_clock_csv(spark: SparkSession, path: str) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], tables.PUNCHES)
     named = r"(\d{14})(\d{6})_(\d+)"
-    numbered = position_in_group(rows, ["_file", "_modified"], ["_scan_order"], "_line")
+    # One task reads a whole file, so one task can number it.
+    numbered = rows.withColumn("_line", F.row_number().over(Window.partitionBy("_file").orderBy("_scan_order")))
     moment = F.concat_ws(".", F.regexp_extract("_file", named, 1), F.regexp_extract("_file", named, 2))
     arrived = F.try_to_timestamp(moment, F.lit("yyyyMMddHHmmss.SSSSSS")).cast("timestamp_ntz")
     return numbered.select(
