@@ -46,6 +46,17 @@ def test_a_month_without_replaced_groups_only_gains_a_folder(spark, scratch):
     assert len(both) == 2 and first in both
 
 
+def test_a_month_whose_groups_are_all_replaced_is_not_written_anew(spark, scratch):
+    tables = VersionedTables(spark, scratch)
+    for value in (1, 2):
+        change = tables.change()
+        change.merge("t", spark.createDataFrame([("a", value, 2024), ("b", value, 2024)], SCHEMA), ["name"], ["year"])
+        change.commit()
+        assert change.writes == 1
+    assert len(tables.contents(2)["t"]["folders"]["year=2024"]) == 1
+    assert _rows(tables.read("t")) == ["('a', 2, 2024)", "('b', 2, 2024)"]
+
+
 def test_a_layer_replaces_its_groups_and_rewrites_nothing(spark, scratch):
     tables, expected = VersionedTables(spark, scratch), {}
     for turn, names in enumerate(["abc", "b", "cd", "b"]):

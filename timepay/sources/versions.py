@@ -124,18 +124,26 @@ class Change:
     def merge(self, name: str, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> None:
         """Replace the groups that ``rows`` hold; rows of a group agree in ``key`` and ``by``, which are never null.
 
-        A partition that holds none of the groups yet only gains a folder.  Where some are replaced, the rest of
-        the partition is written anew.
+        A partition that holds none of the groups yet only gains a folder, and one whose groups are all replaced
+        only changes folders.  Where some groups stay, they are written anew.
         """
         table, new = self._table(name, rows), self._write(rows, by)
         stored, group = table["folders"], [*key, *by]
         shared = {partition: folders for partition, folders in stored.items() if partition in new}
-        given = self.tables.rows(table, {partition: new[partition] for partition in shared}).select(*group).distinct()
-        old = self.tables.rows(table, shared)
-        touched = old.select(*group).join(given, group, "left_semi").select(*by, F.lit(1)).distinct().collect() if shared else []
-        names = {"/".join(f"{column}={row[column]}" for column in by) for row in touched}
-        if names:
-            old = self.tables.rows(table, {partition: shared.pop(partition) for partition in names})
+        mixed = set()
+        if shared:
+            given = self.tables.rows(table, {partition: new[partition] for partition in shared}).select(*group, F.lit(True).alias("_given")).distinct()
+            old = self.tables.rows(table, shared).select(*group).distinct().join(given, group, "left")
+            found = old.groupBy(*by).agg(F.count("_given").alias("_replaced"), F.count(F.lit(1)).alias("_all")).where("_replaced > 0").collect()
+            for row in found:
+                partition = "/".join(f"{column}={row[column]}" for column in by)
+                if row["_replaced"] < row["_all"]:
+                    mixed.add(partition)
+                else:
+                    shared[partition] = []
+        if mixed:
+            old = self.tables.rows(table, {partition: shared.pop(partition) for partition in mixed})
+            given = self.tables.rows(table, {partition: new[partition] for partition in mixed}).select(*group).distinct()
             shared |= self._write(old.join(given, group, "left_anti").select(*rows.columns), by)
         stored.update({partition: shared.get(partition, []) + folders for partition, folders in new.items()})
 
