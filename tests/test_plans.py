@@ -34,3 +34,20 @@ def test_cutoff_filter_reaches_the_scan(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     plan = _plan(attendance_jobs.daily_facts_as_of(spark, root))
     assert "PushedFilters: [IsNotNull(uploaded_at), LessThanOrEqual(uploaded_at" in plan
+
+
+def test_rows_are_shuffled_once(spark, data_dir):
+    """Ownership, copies and row numbers share one partitioning; only names and dates are shuffled besides."""
+    exchanges = [line for line in _plan_nodes(attendance_jobs.attendance_dashboard(spark, os.path.join(data_dir, "sf0.001")))
+                 if "Exchange" in line[0] and "clock_in" in line[1]]
+    assert len(exchanges) == 1
+
+
+def _plan_nodes(df):
+    """Name and output columns of each node of the physical plan."""
+    def walk(node):
+        yield node.nodeName(), node.output().mkString(",")
+        children = node.children()
+        for i in range(children.size()):
+            yield from walk(children.apply(i))
+    return list(walk(df._jdf.queryExecution().executedPlan().initialPlan()))
