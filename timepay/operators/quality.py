@@ -11,14 +11,14 @@ from timepay.operators import attendance as A
 
 def upload_rejects(punches: DataFrame) -> DataFrame:
     """Uploads holding a malformed work date: distinct rows, bad rows, first bad text."""
-    rows = A.drop_copies(A.check_dates(punches))
+    checked = A.check_dates(punches.select(*A.DELIVERY_KEY, "uploaded_at", "work_date"))
+    rows = A.drop_copies(checked.join(F.broadcast(A.rejected_uploads(checked)), "upload_id", "left_semi"))
     per_upload = rows.groupBy("upload_id").agg(
         F.max("uploaded_at").alias("uploaded_at"),
         F.count(F.lit(1)).alias("rows_total"),
         F.count_if("date_bad").alias("bad_rows"),
         F.min_by("work_date", F.when(F.col("date_bad"), F.col("row_no"))).alias("first_bad_value"))
-    return (per_upload.where(F.col("bad_rows") > 0)
-            .select("upload_id", "uploaded_at", "rows_total", "bad_rows", "first_bad_value"))
+    return per_upload.select("upload_id", "uploaded_at", "rows_total", "bad_rows", "first_bad_value")
 
 
 def quality_report(punches: DataFrame, staff: DataFrame) -> DataFrame:
