@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from timepay.llm import near_duplicates
 from timepay.llm.near_duplicates import keep_one_of_each, near_duplicate_components
 
 
@@ -76,3 +77,31 @@ def test_repeated_rows_shared_and_missing_ids(spark):
     assert found == Counter([(1, 1), (1, 1), (2, 1), (2, 2), (None, 7), (None, 7), (7, 7), (None, None), (None, None)])
     kept = Counter(map(tuple, keep_one_of_each(docs).collect()))
     assert kept == Counter([(1, first), (2, second), (7, third), (None, "alone"), (None, None)])
+
+
+def test_crowd_of_loose_copies_takes_few_comparisons(spark, monkeypatch):
+    """Invented copies of one text, about half of them too far from it to link, and texts that quote one passage."""
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choice("abcde") for _ in range(7))
+    base, rows = [word() for _ in range(150)], []
+    for i in range(400):
+        copy = list(base)
+        for at in draw.sample(range(150), 1 + i % 6):
+            copy[at] = word()
+        if i % 50 == 5:
+            copy[:3] = []
+        rows.append((i, " ".join(copy)))
+        if i % 20 == 5:  # links with the copy before it alone
+            rows.append((1000 + i, " ".join([*copy[:-1], word()])))
+        if i % 4 == 0:
+            rows.append((2000 + i, " ".join(base[:60] + [word() for _ in range(60)])))
+    compared, linked = [], near_duplicates._linked
+
+    def counted(pairs, docs):
+        compared.append(pairs.distinct().count())
+        return linked(pairs, docs)
+
+    monkeypatch.setattr(near_duplicates, "_linked", counted)
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == expected(rows)
+    assert sum(compared) < 8 * len(rows)

@@ -9,13 +9,19 @@ number of differing shingles, which clears most of the pairs found.  The rest ar
 
 Groups of copies are not expanded into pairs.  Of equal sets, only the first takes part, and segments that the same
 documents share count once.  Each document is compared with the first of every group it
-shares a segment with, and components are formed.  Where a group still spans several components, its documents are
-compared with a few more of its members, since one of many loosely similar copies may miss the first but not all others.
-Only documents of different components that share a segment even then are compared with each other, so no
-link between components is lost.  Passages that many documents
+shares a segment with, and components are formed.  Where a small group still spans several components, documents of
+different components are compared with each other, so no link between components is lost.
+
+In a large group that would take far too many comparisons, as in a crowd of loose copies of one text.  Such a group
+has a core, the shingles that most of its members have.  Two linked documents either share a shingle outside
+the core, or both have nearly all of their shingles in it.  Those of the second kind are compared with the one closest to the
+core, and with each other if they are still in different components.  Those of the first kind meet again in smaller groups, one for each
+shingle outside the core, and large ones among these have cores of their own.
+
+Passages that many documents
 quote would bring all of these together; segments that hold nothing else therefore come late in the order in
-which documents take their first few.  A sample of the documents shows which shingles are common.  Any order
-gives the same links, so the sample bears on the amount of work alone.
+which documents take their first few.  A sample of the documents shows which shingles are common.  Any order and any core
+give the same links, so samples bear on the amount of work alone.
 
 Null, empty and blank texts have no shingles and link with nothing.  A text of fewer than five words
 counts as one shingle.
@@ -24,9 +30,11 @@ counts as one shingle.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +48,9 @@ PERCENT = 80
 #: Each size band reaches from its lowest size to this many times it.
 BAND_RATIO = 2
 
-#: Members that a document of a split group is compared with, at most, before all of the group's components are.
+#: Groups with more members are divided around their cores, as often as ROUNDS at most; what is left is compared as it is.
+MEMBERS, ROUNDS = 64, 6
+#: Members, at most, whose shingles decide on a group's core.
 REPRESENTATIVES = 32
 
 #: Documents, on average, whose shingles are counted to find common ones, and in how many of them a common one occurs.
@@ -70,6 +80,11 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])]
 
 
+def among(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Marks the values that the sorted array ``ordered`` has."""
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values if len(ordered) else np.zeros(len(values), bool)
+
+
 def bands_of(size: int) -> list[int]:
     """The size bands a set takes part in.
 
@@ -91,8 +106,7 @@ def sketch_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     """
     size = len(shingles)
     keys = []
-    place = np.searchsorted(common, shingles)
-    usual = common.take(place, mode="clip") == shingles if len(common) else np.zeros(size, bool)
+    usual = among(common, shingles)
     for band in bands_of(size) if size else []:
         segments = int(0.5 * BAND_RATIO ** (band + 1)) + 2
         wanted = (100 - PERCENT) * size // PERCENT + 1
@@ -160,9 +174,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(often.select("shingle").toArrow().column("shingle").to_numpy().view(np.uint64))
 
 
-def _keys_and_outlines(docs: DataFrame) -> DataFrame:
+def _keys_and_outlines(docs: DataFrame, common: Broadcast[np.ndarray]) -> DataFrame:
     """One row (key, doc_id) for each sketch key, and one with the outline of each document."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,9 +191,8 @@ def _keys_and_outlines(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, f"key long, doc_id long, {OUTLINE}")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    pairs = stored(pairs.distinct(), "candidates")
+def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows (doc_id, shingles) with the sets of the documents in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,14 +200,20 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 whole = pa.array([s.tobytes() for s in shingle_sets(piece.column("text"))], pa.binary())
                 yield pa.record_batch({"doc_id": piece.column("doc_id"), "shingles": whole})
 
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    return stored(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough."""
+    pairs = stored(pairs.distinct(), "candidates")
+
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = batch.column("one").to_pylist(), batch.column("two").to_pylist()
             yield batch.select(["a", "b"]).filter(pa.array([similar(*sides) for sides in zip(one, two)], pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-    whole = stored(texts.mapInArrow(sets, "doc_id long, shingles binary"), "shingles")
+    whole = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     one, two = (whole.select(F.col("doc_id").alias(side), F.col("shingles").alias(name)) for side, name in (("a", "one"), ("b", "two")))
     checked = pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verified, "a long, b long")
     return stored(checked, "links")
@@ -219,13 +237,80 @@ def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
     return found if links.isEmpty() else connected_components(links.union(found.toDF("a", "b")))
 
 
+def core_of(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+    """The shingles that more than half of a group's chosen members have, and a hash of them all."""
+    sets = [np.frombuffer(s, np.uint64) for s in members.column("shingles").to_pylist()]
+    values, count = np.unique(np.concatenate(sets), return_counts=True)
+    core = values[2 * count > len(sets)]
+    digest = mix(core).sum(dtype=np.uint64).view(np.int64)
+    return pa.table({"key": pa.array([key[0].as_py()], pa.int64()), "core": pa.array([digest], pa.int64()), "core_shingles": pa.array([core.tobytes()], pa.binary())})
+
+
+def outside_keys(shingles: np.ndarray, core: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The shingles outside a core of which a linked document must share one, unless both lie in the core.
+
+    Linked sets share at least PERCENT of the shingles of either, so in one fixed order a few more than the rest will do.
+    Common shingles come last.
+    """
+    outside = shingles[~among(core, shingles)]
+    return outside[np.argsort(among(common, outside), kind="stable")][: (100 - PERCENT) * len(shingles) // 100 + 1]
+
+
+def _around_cores(groups: DataFrame, docs: DataFrame, common: Broadcast[np.ndarray]) -> DataFrame:
+    """Rows (core, doc_id, n_shingles, inside, outside): how many shingles lie in the core, and the keys of those outside."""
+    sets = _sets(docs, groups.select("doc_id").distinct())
+    chosen = groups.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(REPRESENTATIVES)).alias("slot")).agg(F.min("doc_id").alias("doc_id"))
+    cores = chosen.join(sets, "doc_id").select("key", "shingles").groupBy("key").applyInArrow(core_of, "key long, core long, core_shingles binary")
+    cores = stored(cores, "cores")
+    members = groups.join(cores.select("key", "core"), "key").select("core", "doc_id").distinct()
+
+    def divided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size, inside, outside = [], [], []
+            for digest, one, two in zip(*(batch.column(name).to_pylist() for name in ("core", "shingles", "core_shingles"))):
+                shingles, core = np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)
+                size.append(len(shingles))
+                inside.append(int(among(core, shingles).sum()))
+                outside.append(mix(outside_keys(shingles, core, common.value) ^ np.int64(digest).view(np.uint64)).view(np.int64))
+            yield pa.record_batch({"core": batch.column("core"), "doc_id": batch.column("doc_id"), "n_shingles": pa.array(size, pa.int32()),
+                                   "inside": pa.array(inside, pa.int32()), "outside": pa.array(outside, pa.list_(pa.int64()))})
+
+    whole = members.join(cores.groupBy("core").agg(F.first("core_shingles").alias("core_shingles")), "core").join(sets, "doc_id")
+    return stored(whole.select("core", "doc_id", "shingles", "core_shingles").mapInArrow(
+        divided, "core long, doc_id long, n_shingles int, inside int, outside array<long>"), "around-cores")
+
+
+def _to_centres(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the document closest to each core and every other one that may lie in it."""
+    near = members.where(f"100 * inside >= {PERCENT} * n_shingles")
+    centres = near.groupBy("core").agg(F.min_by("doc_id", F.struct(F.expr("n_shingles - 2 * inside"), "doc_id")).alias("centre"))
+    return near.join(centres, "core").where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+
+
+def _within_cores(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components that may share enough shingles of a core alone.
+
+    Those of a core's largest component are never compared with each other.
+    """
+    near = members.where(f"100 * inside >= {PERCENT} * n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    near = near.select("core", "doc_id", "n_shingles", "inside", F.coalesce("component", "doc_id").alias("component"))
+    enough = lambda inside, sizes: f"{100 + PERCENT} * {inside} >= {PERCENT} * ({sizes})"
+    near = near.join(near.groupBy("core").agg(F.min("n_shingles").alias("least")), "core").where(enough("inside", "n_shingles + least"))
+    largest = near.groupBy("core", "component").count().groupBy("core").agg(F.max_by("component", "count").alias("largest"))
+    one, two = (near.select("core", F.struct("doc_id", "n_shingles", "inside", "component").alias(side)) for side in ("one", "two"))
+    pairs = one.join(largest, "core").where("one.component <> largest").join(two, "core").where(
+        "one.component <> two.component and " + enough("least(one.inside, two.inside)", "one.n_shingles + two.n_shingles"))
+    return pairs.select(F.least("one.doc_id", "two.doc_id").alias("a"), F.greatest("one.doc_id", "two.doc_id").alias("b")).distinct()
+
+
 def _components(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id it reaches over links.
 
     ``docs`` has text and doc_id, an integer that is never null and that no two rows share.
     """
     same = Window.partitionBy("key")
-    rows = _keys_and_outlines(docs).withColumns({
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+    rows = _keys_and_outlines(docs, common).withColumns({
         "documents": F.count("*").over(same), "members": F.bit_xor(F.xxhash64("doc_id")).over(same)})
     rows = stored(rows.where("n_shingles is not null or documents > 1").drop("key", "documents"), "shared-keys")
     documents = rows.where("n_shingles is not null").select("doc_id", "n_shingles", "digest", "sketches")
@@ -240,17 +325,23 @@ def _components(docs: DataFrame) -> DataFrame:
     to_first = shared.join(firsts, "key").where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     found = connected_components(_linked(_possible(to_first, outline), docs).union(equal))
 
-    apart = stored(_apart(shared, found), "apart")
-    order = F.xxhash64("doc_id", F.pmod("key", F.lit(REPRESENTATIVES)))
-    picked = apart.groupBy("key").agg(F.min_by(F.struct("doc_id", "component"), order).alias("picked"))
-    to_picked = apart.join(picked, "key").where("component <> picked.component").select(
-        F.least("doc_id", "picked.doc_id").alias("a"), F.greatest("doc_id", "picked.doc_id").alias("b")).distinct()
-    found = _joined(found, _linked(_possible(to_picked, outline), docs))
-
-    apart = stored(_apart(apart.select("key", "doc_id"), found).join(outline, "doc_id").select("key", "component", "set"), "apart")
+    apart, small, within = stored(_apart(shared, found), "apart"), [], []
+    for _ in range(ROUNDS):
+        large = apart.groupBy("key").count().where(F.col("count") > MEMBERS)
+        if large.isEmpty():
+            break
+        small.append(apart.join(large, "key", "left_anti"))
+        members = _around_cores(apart.join(large, "key", "left_semi"), docs, common)
+        found = _joined(found, _linked(_possible(_to_centres(members), outline), docs))
+        within.append(_possible(_within_cores(members, found), outline))
+        apart = stored(_apart(members.select(F.explode("outside").alias("key"), "doc_id"), found), "apart")
+
+    apart = reduce(DataFrame.union, small, apart).select("key", "doc_id")
+    apart = stored(_apart(apart, found).join(outline, "doc_id").select("key", "component", "set"), "apart")
     left, right = (apart.select("key", F.col("component").alias(f"component_{side}"), F.col("set").alias(side)) for side in "ab")
     across = left.join(right, (left.key == right.key) & F.expr("component_a < component_b") & may_link("a", "b"))
-    found = _joined(found, _linked(across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), docs))
+    across = across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
+    found = _joined(found, _linked(reduce(DataFrame.union, within, across), docs))
     return documents.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.col("n_shingles").cast("long"), F.coalesce("component", "doc_id").alias("component_id"))
 
