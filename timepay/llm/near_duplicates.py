@@ -48,7 +48,7 @@ PERCENT = 80
 #: Each size band reaches from its lowest size to this many times it.
 BAND_RATIO = 2
 
-#: Groups with more members are divided around their cores, as often as ROUNDS at most; what is left is compared as it is.
+#: Groups with more members are divided around their cores, ROUNDS times at most, until few pairs are left to compare.
 MEMBERS, ROUNDS = 64, 6
 #: Members, at most, whose shingles decide on a group's core.
 REPRESENTATIVES = 32
@@ -328,7 +328,8 @@ def _components(docs: DataFrame) -> DataFrame:
     apart, small, within = stored(_apart(shared, found), "apart"), [], []
     for _ in range(ROUNDS):
         large = apart.groupBy("key").count().where(F.col("count") > MEMBERS)
-        if large.isEmpty():
+        pairs = large.agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+        if not pairs or small and pairs <= MEMBERS * apart.count():  # another round would take longer than comparing them
             break
         small.append(apart.join(large, "key", "left_anti"))
         members = _around_cores(apart.join(large, "key", "left_semi"), docs, common)
