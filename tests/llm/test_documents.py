@@ -181,6 +181,31 @@ def test_lookup_in_memory_and_join_give_equal_scores(docs, monkeypatch):
         assert tuple(r) == pytest.approx(want[r.doc_id])
 
 
+@pytest.mark.parametrize("frequent", [4_000_000, 20, 0])
+def test_words_and_pairs_equal_a_plain_count(docs, monkeypatch, frequent):
+    monkeypatch.setattr(lm_scoring, "FREQUENT", frequent)
+    words, pairs = lm_scoring.frequencies(docs, docs.where("doc_id % 2 = 1"))
+    singles, doubles = Counter(), Counter()
+    for doc_id, text, *_ in ROWS:
+        if found := WORD.findall(text or ""):
+            for side in {"background", "target"} if doc_id % 2 else {"background"}:
+                singles.update((side, w) for w in [*found, None])
+                doubles.update((side, *pair) for pair in zip(found, [*found[1:], None]))
+    of = lambda counts: sorted((n, counts["target", *key]) for (side, *key), n in counts.items() if side == "background" and n >= lm_scoring.LEAST)
+    assert sorted((r.background, r.target) for r in words.where("word is not null").collect()) == of(singles)
+    assert sorted((r.background, r.target) for r in pairs.collect()) == of(doubles)
+    total = words.where("word is null").first()
+    assert [total.background, total.target] == [sum(n for (s, *_), n in singles.items() if s == side) for side in ("background", "target")]
+
+
+def test_pairs_take_few_bytes_on_their_way(spark, docs):
+    texts = docs.where("doc_id = 8").select("text", F.lit(False).alias("target"))
+    tables = spark.sparkContext.broadcast(lm_scoring.word_tables(lm_scoring.word_counts(texts)))
+    blocks = lm_scoring.pair_blocks(texts, tables, 4).collect()
+    words = WORD.findall(TEXTS[8])
+    assert sum(len(zlib.compress(r.pairs, 1)) for r in blocks) < 6 * len(set(zip(words, words[1:])))
+
+
 def test_url_rules_and_regression(spark):
     pages = spark.createDataFrame([(1, "https://A.example.com/en/x?q=/es/"), (2, "http://www.example.com/en/"), (3, "http://b.net/es/1"), (4, "x.com/"),
                                    (5, None), (6, "http://bad.org/spam/9#top"), (7, "http://fine.org/news/9"), (8, "http://c.com?x")], "page_id int, url string")

@@ -66,10 +66,10 @@ def pieces(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBat
         last = max(first + 1, int(np.searchsorted(ends, done + PIECE_BYTES, side="right")))
         yield batch.slice(first, last - first)
         first = last
-    _give_back()
+    give_back()
 
 
-def _give_back() -> None:
+def give_back() -> None:
     """Return freed memory to the system, since idle workers would keep it from the tasks of later stages."""
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux":
